@@ -33,11 +33,13 @@ window's exchange on that key; later aggregates and joins reuse it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from math import comb
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +54,11 @@ LONG_ORDER = 10
 # singular and the minimum-norm solution is used.
 RCOND = 1e-12
 
+# The per-series solve and the forecast recursion run in Python workers.
+# Pickling this module by value ships that code with each task, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATUS_OK = "ok"
 STATUS_RANK = "rank_deficient"
 STATUS_FEW = "too_few_rows"

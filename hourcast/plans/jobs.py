@@ -268,7 +268,7 @@ def arima_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.na.drop(subset=["ar_1", "ar_2", "ma_1", "target"])
 
 
-def _model_columns(models: DataFrame) -> DataFrame:
+def _model_columns(models: DataFrame, *extra: str) -> DataFrame:
     return models.select(
         KEY,
         "p",
@@ -279,6 +279,7 @@ def _model_columns(models: DataFrame) -> DataFrame:
         "ma",
         F.col("n_obs").cast("bigint").alias("n_obs"),
         "status",
+        *extra,
     )
 
 
@@ -319,7 +320,7 @@ def refit_best(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_arima(spark: SparkSession, base_dir: str) -> DataFrame:
     models = arima.fit_forecasting_models(_model(spark, base_dir), [ORDER_211])
-    return _model_columns(models).join(models.select(KEY, "last_ts"), KEY)
+    return _model_columns(models, "last_ts")
 
 
 def forecast(spark: SparkSession, base_dir: str) -> DataFrame:
