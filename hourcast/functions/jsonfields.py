@@ -1,4 +1,4 @@
-"""Typed access to the fields of one JSON line, without a per-row Python codec.
+"""Typed access to the fields of JSON lines, without a per-row Python codec.
 
 Each line is parsed twice on the JVM: into a VARIANT, whose
 ``schema_of_variant`` tells the JSON type of every field (string, integer,
@@ -6,60 +6,54 @@ null, absent, object, ...), and by ``from_json`` into text fields, which keeps
 the literal form of numbers (``5`` against ``5.0`` or ``1e3``), since the
 variant stores ``5.0`` as a whole decimal.  A field is a JSON integer when its
 variant type is numeric and its literal is a plain run of digits.
+
+``typed_fields`` works in stages of projections: parse once, type each field
+once, then decide.  Written as one expression, every test of a field would
+re-parse the line, since Spark does not share work between branches of a
+conditional.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OBSERVATION_FIELDS = ("ID", "DateTime", "Junction", "Vehicles")
 _TEXT_SCHEMA = "ID string, DateTime string, Junction string, Vehicles string"
-
-
-class JsonLine:
-    """Column expressions over a column of JSON text."""
-
-    def __init__(self, value: Column | str = "value"):
-        text = F.col(value) if isinstance(value, str) else value
-        self.text = text
-        self.variant = F.try_parse_json(text)
-        self.literal = F.from_json(text, _TEXT_SCHEMA)
-
-    @property
-    def valid_json(self) -> Column:
-        return self.variant.isNotNull()
-
-    @property
-    def is_object(self) -> Column:
-        return F.coalesce(F.schema_of_variant(self.variant).startswith("OBJECT"), F.lit(False))
-
-    def kind(self, name: str) -> Column:
-        """JSON type of a field: null when absent, 'VOID' for JSON null, else e.g. 'STRING'."""
-        return F.schema_of_variant(F.variant_get(self.variant, f"$.{name}", "variant"))
-
-    def present(self, name: str) -> Column:
-        return self.kind(name).isNotNull()
-
-    def is_null_or_absent(self, name: str) -> Column:
-        k = self.kind(name)
-        return k.isNull() | (k == "VOID")
-
-    def is_string(self, name: str) -> Column:
-        return F.coalesce(self.kind(name) == "STRING", F.lit(False))
-
-    def _integer_literal(self, name: str) -> Column:
-        k = self.kind(name)
-        numeric = (k == "BIGINT") | k.startswith("DECIMAL")
-        return F.coalesce(numeric & self.literal[name].rlike(r"^-?[0-9]+$"), F.lit(False))
-
-    def integer(self, name: str, sql_type: str = "bigint") -> Column:
-        """The field as ``sql_type`` when it is a JSON integer that fits; else null."""
-        return F.when(self._integer_literal(name), self.literal[name].try_cast(sql_type))
-
-    def is_integer(self, name: str, sql_type: str = "bigint") -> Column:
-        return self.integer(name, sql_type).isNotNull()
-
-    def string(self, name: str) -> Column:
-        """The field as text when it is a JSON string; else null."""
-        return F.when(self.is_string(name), F.variant_get(self.variant, f"$.{name}", "string"))
+_INTEGER_LITERAL = r"^-?[0-9]+$"
+
+
+def typed_fields(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add, per observation field, its JSON kind and typed value.
+
+    Added columns: ``_object`` (the line is a JSON object), ``_valid`` (the
+    line is valid JSON), and for each field ``f``: ``f_kind`` (null when
+    absent, 'VOID' for JSON null, else e.g. 'STRING' or 'BIGINT'), and the
+    typed value ``f_str`` (strings) or ``f_int`` (integers that fit).
+    """
+    parsed = lines.select("*", F.try_parse_json(value).alias("_v"), F.from_json(value, _TEXT_SCHEMA).alias("_lit"))
+    kinds = [F.schema_of_variant(F.variant_get("_v", f"$.{f}", "variant")).alias(f"{f}_kind") for f in OBSERVATION_FIELDS]
+    typed = parsed.select(
+        "*",
+        F.col("_v").isNotNull().alias("_valid"),
+        F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_object"),
+        *kinds,
+    )
+    out = []
+    for f in ("ID", "DateTime"):
+        out.append(F.when(F.col(f"{f}_kind") == "STRING", F.variant_get("_v", f"$.{f}", "string")).alias(f"{f}_str"))
+    for f, sql_type in (("Junction", "bigint"), ("Vehicles", "int")):
+        kind = F.col(f"{f}_kind")
+        numeric = (kind == "BIGINT") | kind.startswith("DECIMAL")
+        literal = F.col("_lit")[f]
+        out.append(F.when(numeric & literal.rlike(_INTEGER_LITERAL), literal.try_cast(sql_type)).alias(f"{f}_int"))
+    return typed.select("*", *out).drop("_v", "_lit")
+
+
+def null_or_absent(field: str) -> Column:
+    kind = F.col(f"{field}_kind")
+    return kind.isNull() | (kind == "VOID")
+
+
+def present(field: str) -> Column:
+    return F.col(f"{field}_kind").isNotNull()

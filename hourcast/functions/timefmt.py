@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# White space removed around texts: space, tab, newline, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 # The only accepted shape: a date, a space or upper-case T, then a time.
 _WALL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -22,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -38,8 +40,9 @@ def parse_wall_time(c: Column | str) -> Column:
     ``2024-02-30 10:00:00`` and hour 25 give null.  Never raises.
     """
     s = strip_space(c)
-    parsed = F.try_to_timestamp(F.regexp_replace(s, "T", " "), F.lit(WALL_TIME_FORMAT))
-    return F.when(s.rlike(_WALL_TIME_SHAPE), parsed).cast("timestamp")
+    # Once the shape is checked, Spark's own cast reads both separators and
+    # returns null for dates or times that do not exist.
+    return F.when(s.rlike(_WALL_TIME_SHAPE), s.try_cast("timestamp")).cast("timestamp")
 
 
 def format_wall_time(c: Column | str, fmt: str = WALL_TIME_FORMAT) -> Column:

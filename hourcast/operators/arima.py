@@ -15,14 +15,14 @@ How it runs on Spark:
    ``ys = [y_0, y_1, ..., y_D]`` of every row.  Lags count rows and never
    reach into the warm-up rows.  Differences of any order and every lag of z
    are then plain expressions of ``ys``.
-2. Candidate orders are attached to the rows (a literal list is exploded in
-   place; per-series orders are joined on the series key).
-3. ``fit_orders``: one grouped aggregation collects, per series and
-   candidate, the count, means and population covariances (Spark's
-   numerically stable ``covar_pop``) of z_0..z_K over the stage-1 and stage-2
-   row sets.  A stage-2 regressor e[t-j] = z_j - c1 - sum_i a_i z_{i+j} is
-   linear in those columns, so its moments follow from the same table and no
-   second pass over the rows is needed.
+2. ``level_moments``: one grouped aggregation per series collects shifted
+   sums and cross-products of the level lags over the training rows.  Every
+   z column of every candidate is a fixed combination of level lags, and a
+   stage-2 regressor e[t-j] = z_j - c1 - sum_i a_i z_{i+j} is linear in the z
+   lags, so the moments of all candidates and both stages follow from that
+   one small table; no candidate needs its own pass over the rows.
+3. Candidate orders are a literal list, or per-series orders joined to the
+   aggregated table (one row per series), never to the rows.
 4. The small systems are solved per aggregated row with NumPy inside
    ``mapInPandas``; the solve cost does not grow with series length.
 5. Scoring joins the fitted coefficients back to the validation rows.
@@ -97,6 +97,7 @@ def model_frame(
         y.alias("y"),
         F.row_number().over(w).alias("_position"),
         F.count(F.lit(1)).over(whole).alias("_count"),
+        F.first(value).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).cast("double").alias("shift"),
         *[F.lag(value, k).over(w).cast("double").alias(f"_lag{k}") for k in range(1, depth + 1)],
     )
     pos = F.col("_position") - warmup
@@ -108,6 +109,7 @@ def model_frame(
         pos.cast("bigint").alias("pos"),
         (F.col("_count") - warmup).cast("bigint").alias("n"),
         ys.alias("ys"),
+        "shift",
     )
     if with_split:
         return with_train_share(framed, F.lit(float(train_share)))
@@ -140,69 +142,69 @@ def z_at(k: int | Column, d: Column | int, ys: Column | None = None) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Candidate orders
+# Candidate orders and level moments
 
 
-def stage_orders(p: Column, d: Column, q: Column, long_order: int | None, intercept: str) -> list[Column]:
-    """Columns s (stage-1 order), K (stage-2 lag depth) and fit_intercept for an order.
+def order_plan(p: int, d: int, q: int, long_order: int | None = None, intercept: str = "always") -> tuple[int, int, bool]:
+    """Stage-1 order s, stage-2 lag depth K and whether stage 2 has an intercept.
 
     ``long_order=None`` gives the holdout rule s = p; a number gives the long
     first stage max(long_order, p + q).  ``intercept`` is "always" or
-    "when_undifferenced" (stage 2 has an intercept only when d = 0).
+    "when_undifferenced" (an intercept only when d = 0).
     """
-    if long_order is None:
-        s = p
-    else:
-        s = F.greatest(F.lit(long_order), p + q)
-    k = F.when(q > 0, F.greatest(p, s + q)).otherwise(p)
-    fit_intercept = F.lit(True) if intercept == "always" else (d == 0)
-    return [s.cast("int").alias("s"), k.cast("int").alias("K"), fit_intercept.alias("fit_intercept")]
+    s = p if long_order is None else max(long_order, p + q)
+    k = max(p, s + q) if q > 0 else p
+    return s, k, (True if intercept == "always" else d == 0)
 
 
-def attach_orders(frame: DataFrame, orders: Iterable[tuple[int, int, int]] | DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Give every frame row its candidate orders: explode a literal list, or join per-key orders."""
-    if isinstance(orders, DataFrame):
-        return frame.join(orders.select(*keys, "p", "d", "q"), list(keys))
-    cands = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(q).alias("q")) for p, d, q in orders])
-    return frame.withColumn("_cand", F.explode(cands)).select("*", "_cand.p", "_cand.d", "_cand.q").drop("_cand")
-
-
-def _moment_aggs(prefix: str, cond: Column, level: Column, d: Column, width: int) -> list[Column]:
-    xs = [F.when(cond & (F.lit(k) <= level), z_at(k, d)) for k in range(width + 1)]
-    covs = [F.covar_pop(xs[i], xs[j]) for i in range(width + 1) for j in range(i, width + 1)]
-    return [
-        F.count(F.when(cond, 1)).alias(f"{prefix}_n"),
-        F.array(*[F.avg(x) for x in xs]).alias(f"{prefix}_mu"),
-        F.array(*covs).alias(f"{prefix}_cov"),
-    ]
+def max_lag(orders: Iterable[tuple[int, int, int]], long_order: int | None = None) -> int:
+    """The deepest z lag K any of these orders uses."""
+    return max(order_plan(p, d, q, long_order)[1] for p, d, q in orders)
 
 
-def stage_moments(
-    framed: DataFrame,
-    keys: Sequence[str],
-    s_max: int,
-    k_max: int,
-    long_order: int | None,
-    intercept: str,
-    with_tail: bool = False,
-) -> DataFrame:
-    """One row per key and order with the stage-1 and stage-2 moments (and optionally the tail)."""
-    p, d, q = F.col("p"), F.col("d"), F.col("q")
-    rows = framed.select("*", *stage_orders(p, d, q, long_order, intercept))
-    s, k = F.col("s"), F.col("K")
+def frame_depth(orders: Iterable[tuple[int, int, int]], long_order: int | None = None) -> int:
+    """Level lags a frame needs for these orders: K plus the difference order d."""
+    return max(order_plan(p, d, q, long_order)[1] + d for p, d, q in orders)
+
+
+def level_moments(frame: DataFrame, keys: Sequence[str], depth: int, with_tail: bool = False) -> DataFrame:
+    """Per key, the sums that give the moments of every candidate's regressions.
+
+    For a difference order d and lag depth K a regression reads the training
+    rows that have level lag m = K + d, and its z columns are fixed linear
+    combinations of y_0..y_m.  Those row sets are nested (row position > m),
+    so one pass suffices: count, sums and cross-products of y_0..y_depth
+    (shifted by the key's first value, which keeps the sums well conditioned)
+    over the rows with every lag, plus the few training rows that lack some
+    lags (``edge``, at most ``depth`` per key), from which the solver adds
+    back what each shallower set needs.
+    """
     ys = F.col("ys")
-    cond1 = F.col("is_train") & (q > 0) & ys[s + d].isNotNull()
-    cond2 = F.col("is_train") & ys[k + d].isNotNull()
-    aggs = _moment_aggs("m1", cond1, s, d, s_max) + _moment_aggs("m2", cond2, k, d, k_max)
+    shifted = [ys[i] - F.col("shift") for i in range(depth + 1)]
+    deep = F.col("is_train") & ys[depth].isNotNull()
+    edge = F.col("is_train") & ys[depth].isNull()
+    aggs = [
+        F.count(F.when(deep, 1)).alias("n"),
+        F.array(*[F.sum(F.when(deep, v)) for v in shifted]).alias("s1"),
+        F.array(*[F.sum(F.when(deep, shifted[i] * shifted[j])) for i in range(depth + 1) for j in range(i, depth + 1)]).alias("s2"),
+        F.max("shift").alias("shift"),
+        F.collect_list(F.when(edge, F.struct(F.col("pos").alias("pos"), ys.alias("ys")))).alias("edge"),
+    ]
     if with_tail:
         aggs += [F.max("ts").alias("last_ts"), F.max_by("ys", "ts").alias("tail")]
-    return rows.groupBy(*keys, "p", "d", "q", "s", "K", "fit_intercept").agg(*aggs)
+    return frame.groupBy(*keys).agg(*aggs)
 
 
 # ---------------------------------------------------------------------------
 # The per-series solve (NumPy over aggregated rows)
 
 
+def _floats(values, size: int) -> np.ndarray:
+    if values is None:
+        return np.zeros(size)
+    return np.asarray([0.0 if v is None else v for v in values], dtype=float)
+
+
 def _symmetric(flat: np.ndarray, width: int) -> np.ndarray:
     out = np.empty((width, width))
     idx = 0
@@ -213,6 +215,48 @@ def _symmetric(flat: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def _difference_matrix(d: int, k: int) -> np.ndarray:
+    """Rows z_0..z_k of the d-th difference as combinations of y_0..y_{k+d}."""
+    mat = np.zeros((k + 1, k + 1 + d))
+    for row in range(k + 1):
+        for m in range(d + 1):
+            mat[row, row + m] = (-1) ** m * comb(d, m)
+    return mat
+
+
+class _Levels:
+    """The moment sums of one key, answering moments of z_0..z_k for any d and k."""
+
+    def __init__(self, row, depth: int):
+        width = depth + 1
+        self.n = int(row["n"])
+        self.shift = 0.0 if row["shift"] is None or pd.isna(row["shift"]) else float(row["shift"])
+        self.s1 = _floats(row["s1"], width)
+        self.s2 = _symmetric(_floats(row["s2"], width * (width + 1) // 2), width)
+        edges = row["edge"] if row["edge"] is not None else []
+        self.edge = [(int(e["pos"]), _floats(e["ys"], len(e["ys"]))) for e in edges]
+
+    def y_stats(self, m: int):
+        n, s1, s2 = self.n, self.s1[: m + 1].copy(), self.s2[: m + 1, : m + 1].copy()
+        for pos, ys in self.edge:
+            if pos > m:
+                v = ys[: m + 1] - self.shift
+                n += 1
+                s1 += v
+                s2 += np.outer(v, v)
+        if n == 0:
+            return 0, None, None
+        mean = s1 / n
+        return n, mean + self.shift, s2 / n - np.outer(mean, mean)
+
+    def z_stats(self, d: int, k: int):
+        n, mean, cov = self.y_stats(k + d)
+        if n == 0:
+            return 0, None, None
+        dm = _difference_matrix(d, k)
+        return n, dm @ mean, dm @ cov @ dm.T
+
+
 def _min_norm_solve(gram: np.ndarray, rhs: np.ndarray) -> tuple[np.ndarray, bool]:
     """Minimum-norm solution of gram @ x = rhs for a symmetric PSD gram; flags singularity."""
     if gram.size == 0:
@@ -226,45 +270,35 @@ def _min_norm_solve(gram: np.ndarray, rhs: np.ndarray) -> tuple[np.ndarray, bool
     return coef, bool(not keep.all())
 
 
-def _moments(row, prefix: str, level: int, width: int):
-    n = int(row[f"{prefix}_n"])
-    mu = row[f"{prefix}_mu"]
-    cov = row[f"{prefix}_cov"]
-    if n == 0 or mu is None or cov is None:
-        return n, None, None
-    mu = np.asarray([np.nan if v is None else v for v in mu], dtype=float)[: level + 1]
-    full = _symmetric(np.asarray([np.nan if v is None else v for v in cov], dtype=float), width + 1)
-    return n, mu, full[: level + 1, : level + 1]
+def _finite(*arrays) -> bool:
+    return all(a is not None and np.all(np.isfinite(a)) for a in arrays)
 
 
-def _fit_row(row, s_max: int, k_max: int) -> dict:
-    p, d, q, s, k = (int(row[c]) for c in ("p", "d", "q", "s", "K"))
-    fit_intercept = bool(row["fit_intercept"])
+def _fit(levels: _Levels, p: int, d: int, q: int, s: int, k: int, fit_intercept: bool) -> dict:
     result = {"intercept": None, "ar": None, "ma": None, "status": STATUS_OK, "c1": None, "a1": None, "b0": None, "beta": None}
-    n2, mu2, cov2 = _moments(row, "m2", k, k_max)
+    n2, mu2, cov2 = levels.z_stats(d, k)
     result["n_obs"] = n2
     singular = False
     c1, a1 = 0.0, np.zeros(0)
     if q > 0:
-        n1, mu1, cov1 = _moments(row, "m1", s, s_max)
+        n1, mu1, cov1 = levels.z_stats(d, s)
         if n1 <= s + 1:
             result["status"] = STATUS_FEW
             return result
-        if not (np.all(np.isfinite(mu1)) and np.all(np.isfinite(cov1))):
+        if not _finite(mu1, cov1):
             result["status"] = STATUS_NONFINITE
             return result
         a1, sing1 = _min_norm_solve(cov1[1:, 1:], cov1[1:, 0])
         c1 = float(mu1[0] - a1 @ mu1[1:])
-        if not (np.isfinite(c1) and np.all(np.isfinite(a1))):
+        if not _finite(a1, np.array([c1])):
             result["status"] = STATUS_NONFINITE
             return result
         result.update(c1=c1, a1=[float(v) for v in a1])
         singular |= sing1
-    n_coef = p + q + (1 if fit_intercept else 0)
-    if n2 <= n_coef:
+    if n2 <= p + q + (1 if fit_intercept else 0):
         result["status"] = STATUS_FEW
         return result
-    if not (np.all(np.isfinite(mu2)) and np.all(np.isfinite(cov2))):
+    if not _finite(mu2, cov2):
         result["status"] = STATUS_NONFINITE
         return result
     # Regressors x = tmat @ [z_0..z_K] + const: p lags of z, then q lags of e.
@@ -278,21 +312,16 @@ def _fit_row(row, s_max: int, k_max: int) -> dict:
             tmat[p + j - 1, i + j] -= a1[i - 1]
         const[p + j - 1] = -c1
     if fit_intercept:
-        gram = tmat @ cov2 @ tmat.T
-        rhs = tmat @ cov2[:, 0]
-        b, sing2 = _min_norm_solve(gram, rhs)
-        mean_x = tmat @ mu2 + const
-        c2 = float(mu2[0] - b @ mean_x)
+        b, sing2 = _min_norm_solve(tmat @ cov2 @ tmat.T, tmat @ cov2[:, 0])
+        c2 = float(mu2[0] - b @ (tmat @ mu2 + const))
     else:
         second = cov2 + np.outer(mu2, mu2)
         tm = tmat @ mu2
         gram = tmat @ second @ tmat.T + np.outer(tm, const) + np.outer(const, tm) + np.outer(const, const)
-        rhs = tmat @ second[:, 0] + const * mu2[0]
-        b, sing2 = _min_norm_solve(gram, rhs)
+        b, sing2 = _min_norm_solve(gram, tmat @ second[:, 0] + const * mu2[0])
         c2 = 0.0
     singular |= sing2
-    coefs = np.concatenate([b, [c2, c1], a1])
-    if not np.all(np.isfinite(coefs)):
+    if not _finite(b, np.array([c2])):
         result["status"] = STATUS_NONFINITE
         return result
     result.update(
@@ -300,20 +329,16 @@ def _fit_row(row, s_max: int, k_max: int) -> dict:
         ar=[float(v) for v in b[:p]],
         ma=[float(v) for v in b[p:]],
         status=STATUS_RANK if singular else STATUS_OK,
-        c1=c1 if q > 0 else None,
-        a1=[float(v) for v in a1] if q > 0 else None,
         b0=float(c2 + b @ const),
         beta=[float(v) for v in (b @ tmat)[1:]],
     )
     return result
 
 
-def _forecast_state(row, fit: dict) -> dict:
+def _forecast_state(tail, fit: dict, p: int, d: int, q: int, s: int) -> dict:
     """The recent z, recent residuals and integration anchors a forecast starts from."""
-    tail = row.get("tail")
     if fit["ar"] is None or tail is None:
         return {"z_recent": None, "e_recent": None, "anchors": None}
-    p, d, q, s = (int(row[c]) for c in ("p", "d", "q", "s"))
     y = np.asarray([np.nan if v is None else v for v in tail], dtype=float)
     diffs = [y]
     for _ in range(d):
@@ -351,21 +376,26 @@ STATE_FIELDS = [
 ]
 
 
-def _solver(key_names: list[str], s_max: int, k_max: int, with_tail: bool):
+def _solver(key_names: list[str], depth: int, orders, long_order: int | None, intercept: str, with_state: bool):
+    columns = key_names + [f.name for f in MODEL_FIELDS] + ([f.name for f in STATE_FIELDS] if with_state else [])
+
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for row in pdf.to_dict("records"):
-                fit = _fit_row(row, s_max, k_max)
-                rec = {kname: row[kname] for kname in key_names}
-                rec.update(p=int(row["p"]), d=int(row["d"]), q=int(row["q"]))
-                rec.update({f.name: fit[f.name] for f in MODEL_FIELDS if f.name not in ("p", "d", "q")})
-                if with_tail:
-                    rec["last_ts"] = row["last_ts"]
-                    rec.update(_forecast_state(row, fit))
-                out.append(rec)
-            cols = key_names + [f.name for f in MODEL_FIELDS] + ([f.name for f in STATE_FIELDS] if with_tail else [])
-            yield pd.DataFrame(out, columns=cols)
+                levels = _Levels(row, depth)
+                todo = orders if orders is not None else [(int(row["p"]), int(row["d"]), int(row["q"]))]
+                for p, d, q in todo:
+                    s, k, fit_intercept = order_plan(p, d, q, long_order, intercept)
+                    fit = _fit(levels, p, d, q, s, k, fit_intercept)
+                    rec = {name: row[name] for name in key_names}
+                    rec.update(p=p, d=d, q=q)
+                    rec.update({f.name: fit[f.name] for f in MODEL_FIELDS if f.name not in ("p", "d", "q")})
+                    if with_state:
+                        rec["last_ts"] = row["last_ts"]
+                        rec.update(_forecast_state(row["tail"], fit, p, d, q, s))
+                    out.append(rec)
+            yield pd.DataFrame(out, columns=columns)
 
     return solve
 
@@ -377,42 +407,31 @@ def fit_orders(
     long_order: int | None = None,
     intercept: str = "always",
     with_state: bool = False,
-    max_order: tuple[int, int] | None = None,
+    max_order: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Fit the two-stage regression for every key and candidate order.
 
-    Returns one model row per key and order: p, d, q, intercept, ar, ma,
-    n_obs (stage-2 training rows), status, and the internal columns c1, a1
-    (stage 1), b0 and beta (the one-step predictor as a constant plus weights
-    on z lags 1..K).  With ``with_state`` it adds last_ts and the state a
-    forecast starts from.
+    ``orders`` is a list of (p, d, q) fitted for every key, or a DataFrame of
+    keys with p, d, q (then ``max_order`` bounds them).  ``frame`` comes from
+    ``model_frame`` with at least ``frame_depth`` lags.  Returns one model row
+    per key and order: p, d, q, intercept, ar, ma, n_obs (stage-2 training
+    rows), status, and the internal columns c1, a1 (stage 1), b0 and beta
+    (the one-step predictor: a constant plus weights on z lags 1..K).  With
+    ``with_state`` it adds last_ts and the state a forecast starts from.
     """
     keys = list(keys)
     if isinstance(orders, DataFrame):
         if max_order is None:
-            raise ValueError("max_order=(p_max, q_max) is required with per-key orders")
-        p_max, q_max = max_order
+            raise ValueError("max_order=(p, d, q) bounds are required with per-key orders")
+        depth = frame_depth([max_order], long_order)
+        moments = level_moments(frame, keys, depth, with_state).join(orders.select(*keys, "p", "d", "q"), keys)
+        plan = None
     else:
-        orders = list(orders)
-        p_max = max(o[0] for o in orders)
-        q_max = max(o[2] for o in orders)
-    s_max = p_max if long_order is None else max(long_order, p_max + q_max)
-    k_max = max(p_max, s_max + q_max) if q_max > 0 else p_max
-    framed = attach_orders(frame, orders, keys)
-    moments = stage_moments(framed, keys, s_max, k_max, long_order, intercept, with_tail=with_state)
-    key_fields = [moments.schema[k] for k in keys]
-    schema = T.StructType(key_fields + MODEL_FIELDS + (STATE_FIELDS if with_state else []))
-    return moments.mapInPandas(_solver(keys, s_max, k_max, with_state), schema)
-
-
-def frame_depth(orders: Iterable[tuple[int, int, int]], long_order: int | None = None, d_max: int = 2) -> int:
-    """Level lags a frame needs for these orders (z lags up to K plus d for differencing)."""
-    orders = list(orders)
-    p_max = max(o[0] for o in orders)
-    q_max = max(o[2] for o in orders)
-    s_max = p_max if long_order is None else max(long_order, p_max + q_max)
-    k_max = max(p_max, s_max + q_max) if q_max > 0 else p_max
-    return k_max + d_max
+        plan = list(orders)
+        depth = frame_depth(plan, long_order)
+        moments = level_moments(frame, keys, depth, with_state)
+    schema = T.StructType([moments.schema[k] for k in keys] + MODEL_FIELDS + (STATE_FIELDS if with_state else []))
+    return moments.mapInPandas(_solver(keys, depth, plan, long_order, intercept, with_state), schema)
 
 
 # ---------------------------------------------------------------------------
@@ -558,8 +577,7 @@ def holdout_scores(
     orders = list(orders)
     frame = model_frame(series, frame_depth(orders), warmup, keys, train_share=train_share)
     models = fit_orders(frame, orders, keys)
-    k_max = frame_depth(orders) - 2
-    return score_models(frame, models, keys, k_max)
+    return score_models(frame, models, keys, max_lag(orders))
 
 
 def fit_forecasting_models(
@@ -571,8 +589,7 @@ def fit_forecasting_models(
 ) -> DataFrame:
     """Hannan–Rissanen fit on each whole series, with the state needed to forecast."""
     if isinstance(orders, DataFrame):
-        p_max, q_max = max_order
-        depth = frame_depth([(p_max, 2, q_max)], long_order)
+        depth = frame_depth([max_order], long_order)
     else:
         orders = list(orders)
         depth = frame_depth(orders, long_order)

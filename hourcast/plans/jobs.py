@@ -314,7 +314,7 @@ def refit_best(spark: SparkSession, base_dir: str) -> DataFrame:
     winners = arima.best_order(arima.holdout_scores(model, arima.GRID)).filter(F.col("p").isNotNull())
     depth = arima.frame_depth(arima.GRID)
     frame = arima.model_frame(model, depth, warmup=0, with_split=False)
-    models = arima.fit_orders(frame, winners, max_order=(3, 2))
+    models = arima.fit_orders(frame, winners, max_order=(3, 1, 2))
     return _model_columns(models)
 
 

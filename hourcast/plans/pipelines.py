@@ -23,7 +23,7 @@ from hourcast.sources.observations import usable_rows
 from hourcast.sources.tables import read_table
 from hourcast.streaming import ingest as st
 
-GRID_MAX = (3, 2)  # largest p and q of the order search
+GRID_MAX = (3, 1, 2)  # largest p, d and q of the order search
 
 
 # ---------------------------------------------------------------------------
@@ -148,7 +148,7 @@ def land(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
 def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the feed as a stream and return the accepted records table."""
     accepted, _ = land(spark, base_dir, "stream_ingest")
-    return spark.read.parquet(accepted)
+    return st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
 
 
 def _run_keyed(spark: SparkSession, base_dir: str, name: str, updates, keys: list[str], schema: str) -> DataFrame:
@@ -173,7 +173,8 @@ def stream_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_when_complete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain the feed, then release the records of sessions that closed cleanly."""
     accepted, _ = land(spark, base_dir, "train_when_complete")
-    return fr.train_when_complete(spark.read.parquet(accepted), read_table(spark, base_dir, "feed_sessions"))
+    records = st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
+    return fr.train_when_complete(records, read_table(spark, base_dir, "feed_sessions"))
 
 
 def ingest_and_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,7 +187,8 @@ def ingest_and_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "ingest_and_forecast")
     accepted, rejected = f"{out}/accepted", f"{out}/quarantine"
     st.drain(st.land_feed(_feed_stream(spark, base_dir), accepted, rejected, f"{out}/_checkpoints"))
-    released = fr.train_when_complete(spark.read.parquet(accepted), read_table(spark, base_dir, "feed_sessions"))
+    records = st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
+    released = fr.train_when_complete(records, read_table(spark, base_dir, "feed_sessions"))
     reports.profile(released.select(KEY, "ts", "Vehicles").distinct()).write.mode("overwrite").parquet(f"{out}/profile")
     hourly = fr.feed_series(released)
     model = cut_lineage(series.model_series(hourly))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.jsonfields import JsonLine
+from hourcast.functions.jsonfields import null_or_absent, present, typed_fields
 from hourcast.functions.timefmt import is_blank, parse_wall_time
 
 LINE_COLUMNS = ["session_id", "line_no", "received_at"]
@@ -30,47 +30,47 @@ LINE_COLUMNS = ["session_id", "line_no", "received_at"]
 
 def json_decode(lines: DataFrame) -> DataFrame:
     """Each line's four observation fields, typed but not validated."""
-    j = JsonLine("value")
-    obj = j.is_object
-    return lines.select(
+    t = typed_fields(lines)
+    obj = F.col("_object")
+    return t.select(
         "session_id",
         "line_no",
         obj.alias("parsed"),
-        F.when(obj, j.string("ID")).alias("ID"),
-        F.when(obj, j.string("DateTime")).alias("DateTime"),
-        F.when(obj, j.integer("Junction", "bigint")).alias("Junction"),
-        F.when(obj, j.integer("Vehicles", "int")).alias("Vehicles"),
+        F.when(obj, F.col("ID_str")).alias("ID"),
+        F.when(obj, F.col("DateTime_str")).alias("DateTime"),
+        F.when(obj, F.col("Junction_int")).alias("Junction"),
+        F.when(obj, F.col("Vehicles_int")).alias("Vehicles"),
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its verdict: ``state`` blank/accepted/rejected, ``reason`` and the typed fields."""
-    j = JsonLine("value")
+    t = typed_fields(lines).withColumn("ts", parse_wall_time("DateTime_str"))
     blank = is_blank("value")
-    ts = parse_wall_time(j.string("DateTime"))
     bad_type = (
-        (j.present("ID") & ~(j.is_string("ID") | j.is_null_or_absent("ID")))
-        | (j.present("Junction") & ~(j.is_integer("Junction") | j.is_null_or_absent("Junction")))
-        | (j.present("Vehicles") & ~(j.is_integer("Vehicles", "int") | j.is_null_or_absent("Vehicles")))
+        (present("ID") & F.col("ID_str").isNull() & ~null_or_absent("ID"))
+        | (present("Junction") & F.col("Junction_int").isNull() & ~null_or_absent("Junction"))
+        | (present("Vehicles") & F.col("Vehicles_int").isNull() & ~null_or_absent("Vehicles"))
     )
     reason = (
         F.when(blank, F.lit(None))
-        .when(~j.valid_json, F.lit("not_json"))
-        .when(~j.is_object, F.lit("not_object"))
+        .when(~F.col("_valid"), F.lit("not_json"))
+        .when(~F.col("_object"), F.lit("not_object"))
         .when(bad_type, F.lit("bad_type"))
-        .when(j.is_null_or_absent("Junction"), F.lit("no_key"))
-        .when(ts.isNull(), F.lit("no_time"))
+        .when(null_or_absent("Junction"), F.lit("no_key"))
+        .when(F.col("ts").isNull(), F.lit("no_time"))
     )
-    state = F.when(blank, F.lit("blank")).when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    return lines.select(
+    decided = t.select(*LINE_COLUMNS, "value", "ID_str", "ts", "Junction_int", "Vehicles_int", blank.alias("_blank"), reason.alias("reason"))
+    state = F.when(F.col("_blank"), F.lit("blank")).when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    return decided.select(
         *LINE_COLUMNS,
         "value",
         state.alias("state"),
-        reason.alias("reason"),
-        j.string("ID").alias("ID"),
-        ts.alias("ts"),
-        j.integer("Junction", "bigint").alias("Junction"),
-        j.integer("Vehicles", "int").alias("Vehicles"),
+        "reason",
+        F.col("ID_str").alias("ID"),
+        "ts",
+        F.col("Junction_int").alias("Junction"),
+        F.col("Vehicles_int").alias("Vehicles"),
     )
 
 

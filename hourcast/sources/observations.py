@@ -16,19 +16,25 @@ from hourcast.functions.timefmt import format_wall_time, parse_wall_time, strip_
 
 def load_observations(raw: DataFrame) -> DataFrame:
     """Every export row with its parsed time and a ``usable`` flag; repeats kept."""
-    ts = parse_wall_time("DateTime")
-    return raw.select(
+    parsed = raw.select(
         F.col("ID").cast("string").alias("ID"),
-        ts.alias("ts"),
+        parse_wall_time("DateTime").alias("ts"),
         F.col("Junction").cast("bigint").alias("Junction"),
         F.col("Vehicles").cast("int").alias("Vehicles"),
-        (ts.isNotNull() & F.col("Junction").isNotNull()).alias("usable"),
     )
+    # A second projection, so the parse is evaluated once per row.
+    return parsed.select("*", (F.col("ts").isNotNull() & F.col("Junction").isNotNull()).alias("usable"))
 
 
 def usable_rows(raw: DataFrame) -> DataFrame:
     """Rows with a known junction and a parsable time, copies not yet merged."""
-    return load_observations(raw).filter("usable").drop("usable")
+    parsed = raw.select(
+        F.col("ID").cast("string").alias("ID"),
+        parse_wall_time("DateTime").alias("ts"),
+        F.col("Junction").cast("bigint").alias("Junction"),
+        F.col("Vehicles").cast("int").alias("Vehicles"),
+    )
+    return parsed.filter(F.col("ts").isNotNull() & F.col("Junction").isNotNull())
 
 
 def distinct_readings(raw: DataFrame) -> DataFrame:

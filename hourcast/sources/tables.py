@@ -95,13 +95,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     the rest of the library uses.
     """
     schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
+    df = spread_small_scan(spark.read.schema(schema).parquet(table_path(base_dir, name)))
     for field in schema.fields:
         if isinstance(field.dataType, T.TimestampNTZType):
             df = df.withColumn(field.name, df[field.name].cast("timestamp"))
     return df
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A file with a single row group scans in one task, which would then parse
+    every row alone.  Large inputs have many splits already and pass
+    unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export with a header and a declared schema."""
     return spark.read.option("header", True).schema(schema).csv(path)
