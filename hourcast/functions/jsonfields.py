@@ -7,10 +7,12 @@ the literal form of numbers (``5`` against ``5.0`` or ``1e3``), since the
 variant stores ``5.0`` as a whole decimal.  A field is a JSON integer when its
 variant type is numeric and its literal is a plain run of digits.
 
-``typed_fields`` works in stages of projections: parse once, type each field
-once, then decide.  Written as one expression, every test of a field would
-re-parse the line, since Spark does not share work between branches of a
-conditional.
+``typed_fields`` works in two stages, parse then type, and emits each stage
+through a one-row generator (``inline`` of a one-element array).  Spark does
+not push a filter below a generator's output or inline that output into the
+filter, so each line is parsed once even when a later filter keeps only
+accepted or rejected lines; written as plain projections, every test of a
+field in such a filter would re-parse the line.
 """
 
 from __future__ import annotations
@@ -31,23 +33,30 @@ def typed_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     absent, 'VOID' for JSON null, else e.g. 'STRING' or 'BIGINT'), and the
     typed value ``f_str`` (strings) or ``f_int`` (integers that fit).
     """
-    parsed = lines.select("*", F.try_parse_json(value).alias("_v"), F.from_json(value, _TEXT_SCHEMA).alias("_lit"))
-    kinds = [F.schema_of_variant(F.variant_get("_v", f"$.{f}", "variant")).alias(f"{f}_kind") for f in OBSERVATION_FIELDS]
-    typed = parsed.select(
-        "*",
+    parsed = _once(lines, F.try_parse_json(value).alias("_v"), F.from_json(value, _TEXT_SCHEMA).alias("_lit"))
+    stage = [
         F.col("_v").isNotNull().alias("_valid"),
         F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_object"),
-        *kinds,
-    )
+    ]
+    for f in OBSERVATION_FIELDS:
+        stage.append(F.schema_of_variant(F.variant_get("_v", f"$.{f}", "variant")).alias(f"{f}_kind"))
+    for f in ("ID", "DateTime"):
+        stage.append(F.try_variant_get("_v", f"$.{f}", "string").alias(f"_{f}_text"))
+    kinds = _once(parsed, *stage)
     out = []
     for f in ("ID", "DateTime"):
-        out.append(F.when(F.col(f"{f}_kind") == "STRING", F.variant_get("_v", f"$.{f}", "string")).alias(f"{f}_str"))
+        out.append(F.when(F.col(f"{f}_kind") == "STRING", F.col(f"_{f}_text")).alias(f"{f}_str"))
     for f, sql_type in (("Junction", "bigint"), ("Vehicles", "int")):
         kind = F.col(f"{f}_kind")
         numeric = (kind == "BIGINT") | kind.startswith("DECIMAL")
         literal = F.col("_lit")[f]
         out.append(F.when(numeric & literal.rlike(_INTEGER_LITERAL), literal.try_cast(sql_type)).alias(f"{f}_int"))
-    return typed.select("*", *out).drop("_v", "_lit")
+    return kinds.select("*", *out).drop("_v", "_lit", "_ID_text", "_DateTime_text")
+
+
+def _once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add ``columns`` as generator output, computed once per row and never inlined downstream."""
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def null_or_absent(field: str) -> Column:
