@@ -46,6 +46,7 @@ from pyspark.sql import types as T
 
 from hourcast.functions.timefmt import plus_hours
 from hourcast.operators.series import KEY, TRAIN_SHARE, WARMUP_ROWS
+from hourcast.session import cut_lineage
 
 # The 18 candidate orders of the order search: p 1..3, d 0..1, q 0..2.
 GRID = [(p, d, q) for p in (1, 2, 3) for d in (0, 1) for q in (0, 1, 2)]
@@ -576,7 +577,9 @@ def holdout_scores(
     """Fit every order on each series' training rows and score the validation rows."""
     orders = list(orders)
     frame = model_frame(series, frame_depth(orders), warmup, keys, train_share=train_share)
-    models = fit_orders(frame, orders, keys)
+    # The model table (one row per key and order) is written once: scoring
+    # reads it twice and must not repeat the fit.
+    models = cut_lineage(fit_orders(frame, orders, keys))
     return score_models(frame, models, keys, max_lag(orders))
 
 

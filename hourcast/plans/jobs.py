@@ -18,6 +18,7 @@ from hourcast.sources import events as ev
 from hourcast.sources import feed
 from hourcast.sources import observations as obs
 from hourcast.sources import requests as rq
+from hourcast.session import cut_lineage
 from hourcast.sources.tables import read_table
 
 ORDER_211 = (2, 1, 1)
@@ -40,6 +41,11 @@ def _model(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.model_series(_hourly(spark, base_dir))
 
 
+def _model_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model series written once, for jobs that read it several times."""
+    return cut_lineage(_model(spark, base_dir))
+
+
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return obs.usable_rows(_raw(spark, base_dir)).select(KEY, "ts", "Vehicles").distinct()
 
@@ -229,7 +235,7 @@ def _fit_211(frame: DataFrame) -> DataFrame:
 
 def ar_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage-1 residuals of AR(2) on first differences, for every row with two earlier differences."""
-    frame = _frame_211(_model(spark, base_dir))
+    frame = _frame_211(_model_written(spark, base_dir))
     models = _fit_211(frame).filter(F.col("c1").isNotNull())
     rows = frame.filter(F.col("pos") >= 1).join(models.select(KEY, "c1", "a1"), KEY)
     return rows.select(KEY, "ts", arima.stage1_residual(0, 2, 1).alias("e")).filter(F.col("e").isNotNull())
@@ -237,7 +243,7 @@ def ar_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ma_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Residuals e and their lags ma_1, ma_2 for order (2,1,2), no row seeing its own residual."""
-    model = _model(spark, base_dir)
+    model = _model_written(spark, base_dir)
     order = (2, 1, 2)
     frame = arima.model_frame(model, arima.frame_depth([order]))
     models = arima.fit_orders(frame, [order]).filter(F.col("c1").isNotNull())
@@ -253,7 +259,7 @@ def ma_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arima_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    frame = _frame_211(_model(spark, base_dir))
+    frame = _frame_211(_model_written(spark, base_dir))
     models = _fit_211(frame).filter(F.col("c1").isNotNull())
     rows = frame.filter(F.col("pos") >= 1).join(models.select(KEY, "c1", "a1"), KEY)
     out = rows.select(
@@ -288,7 +294,7 @@ def fit_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_one_step(spark: SparkSession, base_dir: str) -> DataFrame:
-    frame = _frame_211(_model(spark, base_dir))
+    frame = _frame_211(_model_written(spark, base_dir))
     models = _fit_211(frame).filter(F.col("status").isin(*arima.USABLE))
     rows = frame.filter("is_val").join(models.select(KEY, "d", "b0", "beta"), KEY)
     pred = arima.one_step_prediction(3)
@@ -297,20 +303,20 @@ def predict_one_step(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def holdout_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return arima.holdout_scores(_model(spark, base_dir), [ORDER_211])
+    return arima.holdout_scores(_model_written(spark, base_dir), [ORDER_211])
 
 
 def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return arima.holdout_scores(_model(spark, base_dir), arima.GRID)
+    return arima.holdout_scores(_model_written(spark, base_dir), arima.GRID)
 
 
 def best_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    return arima.best_order(arima.holdout_scores(_model(spark, base_dir), arima.GRID))
+    return arima.best_order(arima.holdout_scores(_model_written(spark, base_dir), arima.GRID))
 
 
 def refit_best(spark: SparkSession, base_dir: str) -> DataFrame:
     """The winning order refitted on each whole series by the two-stage regression."""
-    model = _model(spark, base_dir)
+    model = _model_written(spark, base_dir)
     winners = arima.best_order(arima.holdout_scores(model, arima.GRID)).filter(F.col("p").isNotNull())
     depth = arima.frame_depth(arima.GRID)
     frame = arima.model_frame(model, depth, warmup=0, with_split=False)
@@ -329,7 +335,7 @@ def forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_with_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = _model(spark, base_dir)
+    model = _model_written(spark, base_dir)
     models = arima.fit_forecasting_models(model, [ORDER_211])
     return arima_history_with_forecast(model, arima.forecast(models, HORIZON))
 
@@ -342,7 +348,7 @@ def arima_history_with_forecast(model: DataFrame, forecasts: DataFrame) -> DataF
 
 
 def attach_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = _model(spark, base_dir)
+    model = _model_written(spark, base_dir)
     parsed = rq.parse_requests(read_table(spark, base_dir, "forecast_requests"))
     steps = rq.request_steps(parsed, series.series_end(model))
     models = arima.fit_forecasting_models(model, [ORDER_211])
@@ -352,7 +358,7 @@ def attach_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def naive_baseline_mae(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = _model(spark, base_dir)
+    model = _model_written(spark, base_dir)
     split = series.chronological_split(model)
     return arima_naive_baselines(model, split, arima.holdout_scores(model, [ORDER_211]))
 
@@ -378,7 +384,7 @@ def arima_naive_baselines(model: DataFrame, split: DataFrame, scores: DataFrame)
 
 def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """ARIMA(2,1,1) holdout error at train shares 0.5..0.9, one fit per junction and share."""
-    model = _model(spark, base_dir)
+    model = _model_written(spark, base_dir)
     shares = [0.5, 0.6, 0.7, 0.8, 0.9]
     keys = [KEY, "train_share"]
     frame = arima.model_frame(model, arima.frame_depth([ORDER_211]), with_split=False)

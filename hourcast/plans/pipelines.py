@@ -37,7 +37,7 @@ def forecast_requests_with_orders(model: DataFrame, requests: DataFrame, orders:
     its furthest usable request needs.
     """
     steps = rq.request_steps(rq.parse_requests(requests), series.series_end(model))
-    models = arima.fit_forecasting_models(model, orders, max_order=GRID_MAX)
+    models = cut_lineage(arima.fit_forecasting_models(model, orders, max_order=GRID_MAX))
     horizons = rq.needed_horizons(steps)
     forecasts = arima.forecast(models.join(horizons, KEY), F.col("horizon"))
     return rq.attach_forecasts(steps, forecasts), models
@@ -54,7 +54,7 @@ def auto_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     out = run_dir(spark, "auto_forecast")
     model = cut_lineage(jobs._model(spark, base_dir))
-    winners = arima.best_order(arima.holdout_scores(model, arima.GRID)).filter(F.col("p").isNotNull())
+    winners = cut_lineage(arima.best_order(arima.holdout_scores(model, arima.GRID)).filter(F.col("p").isNotNull()))
     requests = read_table(spark, base_dir, "forecast_requests")
     attached, models = forecast_requests_with_orders(model, requests, winners)
     predictions = cut_lineage(attached.select("ID", F.col("forecast").alias("Vehicles")))
@@ -193,7 +193,7 @@ def ingest_and_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     hourly = fr.feed_series(released)
     model = cut_lineage(series.model_series(hourly))
     scores = arima.holdout_scores(model, [jobs.ORDER_211]).select(KEY, "mae")
-    models = arima.fit_forecasting_models(model, [jobs.ORDER_211])
+    models = cut_lineage(arima.fit_forecasting_models(model, [jobs.ORDER_211]))
     result = arima.forecast(models, jobs.HORIZON).join(scores, KEY, "left")
     result = cut_lineage(result.select(KEY, "step", "ts", "forecast", "mae"))
     stamp = spark.range(1).select(sinks.run_stamp().alias("s")).first()["s"]
