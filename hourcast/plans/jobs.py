@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.operators import arima, reports, series
+from hourcast.operators import arima, likelihood, reports, series
 from hourcast.operators import feed_reports as fr
 from hourcast.operators.series import KEY
 from hourcast.sources import events as ev
@@ -329,6 +329,11 @@ def fit_arima(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model_columns(models, "last_ts")
 
 
+def fit_arima_mle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ARIMA(2,1,1) per junction by exact maximum likelihood, with 24 hourly forecasts."""
+    return likelihood.fit_arima_mle(_model(spark, base_dir), ORDER_211, HORIZON)
+
+
 def forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     models = arima.fit_forecasting_models(_model(spark, base_dir), [ORDER_211])
     return arima.forecast(models, HORIZON)
