@@ -111,17 +111,24 @@ def model_frame(
         (F.col("_count") - warmup).cast("bigint").alias("n"),
         ys.alias("ys"),
         "shift",
+        (F.col("_position") == 1).alias("first_row"),
     )
     if with_split:
         return with_train_share(framed, F.lit(float(train_share)))
-    return framed.withColumn("is_train", F.col("pos") >= 1).withColumn("is_val", F.lit(False))
+    return (
+        framed.withColumn("is_train", F.col("pos") >= 1)
+        .withColumn("is_val", F.lit(False))
+        .withColumn("n_train", F.greatest(F.col("n"), F.lit(0)).cast("bigint"))
+    )
 
 
 def with_train_share(frame: DataFrame, share: Column) -> DataFrame:
     """Mark the first floor(share * n) post-warm-up rows as training, later ones as validation."""
-    n_train = F.floor(share.cast("double") * F.col("n"))
-    return frame.withColumn("is_train", (F.col("pos") >= 1) & (F.col("pos") <= n_train)).withColumn(
-        "is_val", (F.col("pos") >= 1) & (F.col("pos") > n_train)
+    n_train = F.greatest(F.floor(share.cast("double") * F.col("n")), F.lit(0)).cast("bigint")
+    return (
+        frame.withColumn("n_train", n_train)
+        .withColumn("is_train", (F.col("pos") >= 1) & (F.col("pos") <= F.col("n_train")))
+        .withColumn("is_val", (F.col("pos") >= 1) & (F.col("pos") > F.col("n_train")))
     )
 
 
@@ -169,31 +176,56 @@ def frame_depth(orders: Iterable[tuple[int, int, int]], long_order: int | None =
 
 
 def level_moments(frame: DataFrame, keys: Sequence[str], depth: int, with_tail: bool = False) -> DataFrame:
-    """Per key, the sums that give the moments of every candidate's regressions.
-
-    For a difference order d and lag depth K a regression reads the training
-    rows that have level lag m = K + d, and its z columns are fixed linear
-    combinations of y_0..y_m.  Those row sets are nested (row position > m),
-    so one pass suffices: count, sums and cross-products of y_0..y_depth
-    (shifted by the key's first value, which keeps the sums well conditioned)
-    over the rows with every lag, plus the few training rows that lack some
-    lags (``edge``, at most ``depth`` per key), from which the solver adds
-    back what each shallower set needs.
+    """Per key, the few sums from which the solver rebuilds every regression's moments.
+
+    A regression for difference order d and lag depth K reads the training
+    rows at positions m+1..N (m = K + d, N the last training position), and
+    its z columns are fixed combinations of the level lags y_0..y_m.  With
+    w = y minus the key's first value (a shift that keeps sums well
+    conditioned), a cross-product sum over those rows,
+
+        sum_t w[t-i] w[t-j] = sum_u w[u] w[u-h],  h = j - i,
+
+    differs from the lag-h sum S_h over all training rows only by terms at
+    the two ends of the range.  So one aggregation keeps O(depth) plain sums
+    per key: S_0..S_depth, the total of w, w at the first ``depth`` and last
+    ``depth + 1`` training positions, and N.  With ``with_tail`` the last
+    ``depth + 1`` values of the whole series and its last time come along,
+    which is where a forecast starts.  Every value is a plain sum, so the
+    aggregation stays in Spark's generated code.
     """
     ys = F.col("ys")
-    shifted = [ys[i] - F.col("shift") for i in range(depth + 1)]
-    deep = F.col("is_train") & ys[depth].isNotNull()
-    edge = F.col("is_train") & ys[depth].isNull()
-    aggs = [
-        F.count(F.when(deep, 1)).alias("n"),
-        F.array(*[F.sum(F.when(deep, v)) for v in shifted]).alias("s1"),
-        F.array(*[F.sum(F.when(deep, shifted[i] * shifted[j])) for i in range(depth + 1) for j in range(i, depth + 1)]).alias("s2"),
-        F.max("shift").alias("shift"),
-        F.collect_list(F.when(edge, F.struct(F.col("pos").alias("pos"), ys.alias("ys")))).alias("edge"),
+    pos = F.col("pos")
+    train = F.col("is_train")
+    w = [ys[i] - F.col("shift") for i in range(depth + 1)]
+    values: list[tuple[str, Column]] = [
+        ("shift", F.when(F.col("first_row"), F.col("shift"))),
+        ("n_train", F.when(pos == 1, F.col("n_train"))),
+        ("total", F.when(train, w[0])),
+    ]
+    values += [(f"lagsum_{h}", F.when(train & ys[h].isNotNull(), w[0] * w[h])) for h in range(depth + 1)]
+    values += [(f"head_{e}", F.when(train & (pos == e), w[0])) for e in range(1, depth + 1)]
+    values += [(f"tail_{k}", F.when(train & (pos == F.col("n_train") - k), w[0])) for k in range(depth + 1)]
+    if with_tail:
+        last = pos == F.col("n")
+        values += [(f"last_{k}", F.when(last, ys[k])) for k in range(depth + 1)]
+        values += [("last_epoch", F.when(last, F.unix_micros("ts")))]
+    sums = frame.groupBy(*keys).agg(*[F.sum(v).alias(name) for name, v in values])
+    cols = [
+        *keys,
+        "shift",
+        F.coalesce(F.col("n_train"), F.lit(0)).cast("bigint").alias("n_train"),
+        "total",
+        F.array(*[F.col(f"lagsum_{h}") for h in range(depth + 1)]).alias("lagsum"),
+        F.array(*[F.col(f"head_{e}") for e in range(1, depth + 1)]).alias("head"),
+        F.array(*[F.col(f"tail_{k}") for k in range(depth + 1)]).alias("tail_w"),
     ]
     if with_tail:
-        aggs += [F.max("ts").alias("last_ts"), F.max_by("ys", "ts").alias("tail")]
-    return frame.groupBy(*keys).agg(*aggs)
+        cols += [
+            F.timestamp_micros(F.col("last_epoch")).cast("timestamp").alias("last_ts"),
+            F.array(*[F.col(f"last_{k}") for k in range(depth + 1)]).alias("tail"),
+        ]
+    return sums.select(*cols)
 
 
 # ---------------------------------------------------------------------------
@@ -229,26 +261,42 @@ class _Levels:
     """The moment sums of one key, answering moments of z_0..z_k for any d and k."""
 
     def __init__(self, row, depth: int):
-        width = depth + 1
-        self.n = int(row["n"])
+        self.depth = depth
         self.shift = 0.0 if row["shift"] is None or pd.isna(row["shift"]) else float(row["shift"])
-        self.s1 = _floats(row["s1"], width)
-        self.s2 = _symmetric(_floats(row["s2"], width * (width + 1) // 2), width)
-        edges = row["edge"] if row["edge"] is not None else []
-        self.edge = [(int(e["pos"]), _floats(e["ys"], len(e["ys"]))) for e in edges]
+        self.n_train = int(row["n_train"]) if row["n_train"] is not None and not pd.isna(row["n_train"]) else 0
+        self.total = 0.0 if row["total"] is None or pd.isna(row["total"]) else float(row["total"])
+        self.lagsum = _floats(row["lagsum"], depth + 1)
+        self.w = {}
+        head = row["head"] if row["head"] is not None else []
+        for e, v in enumerate(head, start=1):
+            if v is not None and not pd.isna(v):
+                self.w[e] = float(v)
+        tail = row["tail_w"] if row["tail_w"] is not None else []
+        for k, v in enumerate(tail):
+            if v is not None and not pd.isna(v):
+                self.w[self.n_train - k] = float(v)
+
+    def _sum_w(self, lo: int, hi: int) -> float:
+        return sum(self.w[u] for u in range(lo, hi + 1))
+
+    def _sum_ww(self, lo: int, hi: int, h: int) -> float:
+        return sum(self.w[u] * self.w[u - h] for u in range(lo, hi + 1))
 
     def y_stats(self, m: int):
-        n, s1, s2 = self.n, self.s1[: m + 1].copy(), self.s2[: m + 1, : m + 1].copy()
-        for pos, ys in self.edge:
-            if pos > m:
-                v = ys[: m + 1] - self.shift
-                n += 1
-                s1 += v
-                s2 += np.outer(v, v)
-        if n == 0:
+        """Count, means and covariances of y_0..y_m over training rows m+1..N."""
+        big_n = self.n_train
+        count = big_n - m
+        if count <= 0:
             return 0, None, None
-        mean = s1 / n
-        return n, mean + self.shift, s2 / n - np.outer(mean, mean)
+        s1 = np.empty(m + 1)
+        s2 = np.empty((m + 1, m + 1))
+        for i in range(m + 1):
+            s1[i] = self.total - self._sum_w(1, m - i) - self._sum_w(big_n - i + 1, big_n)
+            for j in range(i, m + 1):
+                h = j - i
+                s2[i, j] = s2[j, i] = self.lagsum[h] - self._sum_ww(h + 1, m - i, h) - self._sum_ww(big_n - i + 1, big_n, h)
+        mean = s1 / count
+        return count, mean + self.shift, s2 / count - np.outer(mean, mean)
 
     def z_stats(self, d: int, k: int):
         n, mean, cov = self.y_stats(k + d)
