@@ -1,6 +1,7 @@
 """Jobs compared with their DuckDB reference SQL on the sf0.01 tables."""
 
 import math
+import os
 from datetime import datetime
 
 import duckdb
@@ -30,19 +31,25 @@ def _rows(records):
     return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+FOLDERS = ["sf0.01", "odd"]
+
+
+def _duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, data_dir, duck, name):
-    result = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+def test_job_matches_reference_sql(spark, data_dir, name, folder):
+    path = f"{data_dir}/{folder}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    result = getattr(jobs, name)(spark, path)
     got = _rows(tuple(r) for r in result.collect())
-    rel = duck.sql(reference_sql()[name])
+    rel = _duck(path).sql(reference_sql()[name])
     expected = _rows(rel.fetchall())
     assert list(result.columns) == list(rel.columns)
     assert len(got) == len(expected)
