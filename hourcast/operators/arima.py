@@ -175,7 +175,7 @@ def frame_depth(orders: Iterable[tuple[int, int, int]], long_order: int | None =
     return max(order_plan(p, d, q, long_order)[1] + d for p, d, q in orders)
 
 
-def level_moments(frame: DataFrame, keys: Sequence[str], depth: int, with_tail: bool = False) -> DataFrame:
+def level_moments(frame: DataFrame, keys: Sequence[str], depth: int, with_tail: bool = False, tail_at: str = "end") -> DataFrame:
     """Per key, the few sums from which the solver rebuilds every regression's moments.
 
     A regression for difference order d and lag depth K reads the training
@@ -190,9 +190,10 @@ def level_moments(frame: DataFrame, keys: Sequence[str], depth: int, with_tail:
     the two ends of the range.  So one aggregation keeps O(depth) plain sums
     per key: S_0..S_depth, the total of w, w at the first ``depth`` and last
     ``depth + 1`` training positions, and N.  With ``with_tail`` the last
-    ``depth + 1`` values of the whole series and its last time come along,
-    which is where a forecast starts.  Every value is a plain sum, so the
-    aggregation stays in Spark's generated code.
+    ``depth + 1`` values and the time a forecast starts from come along: the
+    end of the series (``tail_at="end"``) or the last training row
+    (``tail_at="train_end"``, for forecasts from a backtest origin).  Every
+    value is a plain sum, so the aggregation stays in Spark's generated code.
     """
     ys = F.col("ys")
     pos = F.col("pos")
@@ -207,7 +208,7 @@ def level_moments(frame: DataFrame, keys: Sequence[str], depth: int, with_tail:
     values += [(f"head_{e}", F.when(train & (pos == e), w[0])) for e in range(1, depth + 1)]
     values += [(f"tail_{k}", F.when(train & (pos == F.col("n_train") - k), w[0])) for k in range(depth + 1)]
     if with_tail:
-        last = pos == F.col("n")
+        last = pos == (F.col("n") if tail_at == "end" else F.col("n_train"))
         values += [(f"last_{k}", F.when(last, ys[k])) for k in range(depth + 1)]
         values += [("last_epoch", F.when(last, F.unix_micros("ts")))]
     sums = frame.groupBy(*keys).agg(*[F.sum(v).alias(name) for name, v in values])
@@ -238,16 +239,6 @@ def _floats(values, size: int) -> np.ndarray:
     return np.asarray([0.0 if v is None else v for v in values], dtype=float)
 
 
-def _symmetric(flat: np.ndarray, width: int) -> np.ndarray:
-    out = np.empty((width, width))
-    idx = 0
-    for i in range(width):
-        for j in range(i, width):
-            out[i, j] = out[j, i] = flat[idx]
-            idx += 1
-    return out
-
-
 def _difference_matrix(d: int, k: int) -> np.ndarray:
     """Rows z_0..z_k of the d-th difference as combinations of y_0..y_{k+d}."""
     mat = np.zeros((k + 1, k + 1 + d))
@@ -457,6 +448,7 @@ def fit_orders(
     intercept: str = "always",
     with_state: bool = False,
     max_order: tuple[int, int, int] | None = None,
+    tail_at: str = "end",
 ) -> DataFrame:
     """Fit the two-stage regression for every key and candidate order.
 
@@ -473,12 +465,12 @@ def fit_orders(
         if max_order is None:
             raise ValueError("max_order=(p, d, q) bounds are required with per-key orders")
         depth = frame_depth([max_order], long_order)
-        moments = level_moments(frame, keys, depth, with_state).join(orders.select(*keys, "p", "d", "q"), keys)
+        moments = level_moments(frame, keys, depth, with_state, tail_at).join(orders.select(*keys, "p", "d", "q"), keys)
         plan = None
     else:
         plan = list(orders)
         depth = frame_depth(plan, long_order)
-        moments = level_moments(frame, keys, depth, with_state)
+        moments = level_moments(frame, keys, depth, with_state, tail_at)
     schema = T.StructType([moments.schema[k] for k in keys] + MODEL_FIELDS + (STATE_FIELDS if with_state else []))
     return moments.mapInPandas(_solver(keys, depth, plan, long_order, intercept, with_state), schema)
 

@@ -400,6 +400,30 @@ def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.select(KEY, "train_share", "mae", "n_val", "status")
 
 
+def horizon_error(spark: SparkSession, base_dir: str, shares=(0.5, 0.6, 0.7, 0.8, 0.9), horizon: int = HORIZON) -> DataFrame:
+    """Forecast error by lead time: ARIMA(2,1,1) forecasts from rolling origins against actuals.
+
+    For each junction and each origin (the first share of its model series),
+    the Hannan–Rissanen model is fitted on the rows up to the origin and
+    forecasts ``horizon`` hours from it.  Each step is compared with the
+    actual count of that hour where the hour is in the series.  One row per
+    junction and step: origins (forecasts with an actual), mae.
+    """
+    model = _model_written(spark, base_dir)
+    keys = [KEY, "origin_share"]
+    depth = arima.frame_depth([ORDER_211], arima.LONG_ORDER)
+    frame = arima.model_frame(model, depth, warmup=0, with_split=False)
+    frame = frame.withColumn("origin_share", F.explode(F.array(*[F.lit(float(r)) for r in shares])))
+    frame = arima.with_train_share(frame, F.col("origin_share")).withColumn("is_val", F.lit(False))
+    models = arima.fit_orders(
+        frame, [ORDER_211], keys, long_order=arima.LONG_ORDER, intercept="when_undifferenced", with_state=True, tail_at="train_end"
+    )
+    paths = arima.forecast(models, horizon, keys)
+    actual = model.select(KEY, "ts", F.col("Vehicles").cast("double").alias("actual"))
+    errors = paths.join(actual, [KEY, "ts"]).select(KEY, "step", F.abs(F.col("forecast") - F.col("actual")).alias("_err"))
+    return errors.groupBy(KEY, "step").agg(F.count(F.lit(1)).alias("origins"), F.avg("_err").alias("mae"))
+
+
 def residual_anomalies(spark: SparkSession, base_dir: str, k: float = 4.0) -> DataFrame:
     preds = predict_one_step(spark, base_dir)
     scores = holdout_evaluate(spark, base_dir).select(KEY, "mae")

@@ -140,3 +140,20 @@ def test_events_forecast_211(spark, data_dir):
         a1, a2, m1, s1, s2, s24 = FORECAST_211[r["Junction"]]
         assert (r["ar_1"], r["ar_2"], r["ma_1"]) == pytest.approx((a1, a2, m1), abs=2e-6)
         assert r["forecast"] == pytest.approx({1: s1, 2: s2, 24: s24}[r["step"]], abs=2e-6)
+
+
+def test_forecast_from_an_origin_equals_fit_on_truncated_series(spark):
+    values = list(100 + np.cumsum(np.random.default_rng(11).normal(size=300)))
+    series = hourly(spark, {1: values})
+    keys = ["Junction", "share"]
+    depth = arima.frame_depth([(2, 1, 1)], arima.LONG_ORDER)
+    frame = arima.model_frame(series, depth, warmup=0, with_split=False).withColumn("share", F.lit(0.7))
+    frame = arima.with_train_share(frame, F.col("share"))
+    models = arima.fit_orders(
+        frame, [(2, 1, 1)], keys, long_order=arima.LONG_ORDER, intercept="when_undifferenced", with_state=True, tail_at="train_end"
+    )
+    from_origin = [r["forecast"] for r in arima.forecast(models, 5, keys).orderBy("step").collect()]
+    cut = int(np.floor(0.7 * 300))
+    truncated = arima.fit_forecasting_models(hourly(spark, {1: values[:cut]}), [(2, 1, 1)])
+    direct = [r["forecast"] for r in arima.forecast(truncated, 5).orderBy("step").collect()]
+    assert from_origin == pytest.approx(direct, abs=1e-9)
