@@ -2,8 +2,10 @@
 
 Jobs that cut lineage or land a stream write under the shared folder the
 session names in ``spark.checkpoint.dir`` (or the SparkContext checkpoint
-folder).  Only when neither is set, as in a local test session, a fresh
-temporary folder is made and registered as the checkpoint folder.
+folder).  Only when neither is set and the session runs in local mode, as in
+a test, a fresh temporary folder is made and registered; a cluster session
+without a shared folder is an error, since a machine-local folder would not
+survive the loss of that machine.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="hourcast-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

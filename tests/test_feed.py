@@ -130,3 +130,41 @@ def test_stream_hourly_counts_count_resent_records_once(spark, scratch_dir):
 
 def test_feed_schema_is_the_table_schema():
     assert [f.name for f in FEED_LINES.fields] == ["session_id", "line_no", "received_at", "value"]
+
+
+def _land_in_two_runs(spark, scratch_dir, updates, keys, schema):
+    source = f"{scratch_dir}/feed"
+    log, ck = f"{scratch_dir}/log", f"{scratch_dir}/ck"
+
+    def run():
+        records = st.feed_records_stream(st.read_feed_stream(spark, f"{source}/*", "*.parquet"))
+        st.drain([st.run_changelog(updates(records), log, ck)])
+
+    lines_df(spark, DIRTY, session=1).coalesce(1).write.parquet(f"{source}/a")
+    run()
+    # A restarted sender resends its last lines, received later in a new session.
+    resent = [(2, 1, datetime(2024, 1, 3), DIRTY[7]), (2, 2, datetime(2024, 1, 3), DIRTY[0])]
+    spark.createDataFrame(resent, "session_id bigint, line_no bigint, received_at timestamp, value string").coalesce(1).write.parquet(f"{source}/b")
+    run()
+    run()
+    return st.latest_version(spark, log, keys, schema)
+
+
+def test_stream_dedupe_keeps_the_latest_receipt_across_restarts(spark, scratch_dir):
+    table = by_key(_land_in_two_runs(spark, scratch_dir, st.latest_record_updates, ["Junction", "ts"], st.LATEST_SCHEMA), "ts")
+    assert [(r["ts"].hour, r["session_id"], r["line_no"]) for r in table] == [(0, 1, 2), (1, 2, 2), (4, 1, 6), (6, 2, 1)]
+
+
+def test_stream_profile_counts_nothing_twice(spark, scratch_dir):
+    row = _land_in_two_runs(spark, scratch_dir, st.profile_updates, [], st.PROFILE_SCHEMA).first()
+    assert (row["records"], row["junctions_approx"], row["min_vehicles"], row["max_vehicles"]) == (6, 1, 10, 20)
+    assert row["first_ts"] == datetime(2024, 1, 1, 0) and row["last_ts"] == datetime(2024, 1, 1, 6)
+
+
+def test_no_complete_session_releases_nothing(spark):
+    classified = feed.classify_lines(lines_df(spark, DIRTY, session=1))
+    sessions = spark.createDataFrame(
+        [(1, "h", datetime(2024, 1, 1), None, "interrupted", None)],
+        "session_id bigint, sender_host string, started_at timestamp, ended_at timestamp, end_state string, lines_sent bigint",
+    )
+    assert fr.train_when_complete(feed.accepted_records(classified), sessions).count() == 0
