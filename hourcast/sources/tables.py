@@ -107,13 +107,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
     A file with a single row group scans in one task, which would then parse
     every row alone.  Large inputs have many splits already and pass
-    unchanged, so this adds no shuffle at scale.  Rows are hashed on all
-    columns: unlike a round-robin split this needs no sort, and identical
-    rows land together.
+    unchanged, so this adds no shuffle at scale.  The split is round robin,
+    which names no column, so column pruning still reaches the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *df.columns)
+        return df.repartition(cores)
     return df
 
 
