@@ -8,7 +8,7 @@ and ``hourcast.sources``; they never collect row data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.operators import arima, likelihood, reports, series
@@ -370,8 +370,6 @@ def naive_baseline_mae(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def arima_naive_baselines(model: DataFrame, split: DataFrame, scores: DataFrame) -> DataFrame:
     """Validation MAE of last-value and same-hour-yesterday forecasts beside the ARIMA score."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(KEY).orderBy("ts")
     framed = split.select(KEY, "ts", "Vehicles", "is_train", F.lag("Vehicles", 1).over(w).alias("_prev"))
     val = framed.filter(~F.col("is_train"))
