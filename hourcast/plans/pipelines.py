@@ -43,16 +43,17 @@ def forecast_requests_with_orders(model: DataFrame, requests: DataFrame, orders:
     return rq.attach_forecasts(steps, forecasts), models
 
 
-def auto_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def auto_forecast(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose each junction's order from 18 candidates, refit it, forecast every request.
 
     Steps: hourly model series (written once and reused), holdout scores of
     all candidates, the winner per junction, the winner's Hannan–Rissanen fit
     on the whole series, forecasts for each request row.  Writes the
     predictions as CSV (header ID,Vehicles) and history plus forecasts for
-    charts, and returns (ID, Vehicles) per request row, repeats kept.
+    charts under ``output_dir`` (a fresh run folder in the checkpoint folder
+    when not given), and returns (ID, Vehicles) per request row, repeats kept.
     """
-    out = run_dir(spark, "auto_forecast")
+    out = output_dir or run_dir(spark, "auto_forecast")
     model = cut_lineage(jobs._model(spark, base_dir))
     winners = cut_lineage(arima.best_order(arima.holdout_scores(model, arima.GRID)).filter(F.col("p").isNotNull()))
     requests = read_table(spark, base_dir, "forecast_requests")
@@ -120,12 +121,15 @@ def global_lag_model(spark: SparkSession, base_dir: str) -> DataFrame:
 # Replay
 
 
-def replay_feed(spark: SparkSession, base_dir: str, batch_size: int = 1000) -> DataFrame:
-    """Readings in send order as JSON lines in batches of ``batch_size``, one folder per batch."""
+def replay_feed(spark: SparkSession, base_dir: str, batch_size: int = 1000, output_dir: str | None = None) -> DataFrame:
+    """Readings in send order as JSON lines in batches of ``batch_size``, one folder per batch.
+
+    The batches go to ``output_dir/batches`` (a fresh run folder when not given).
+    """
     raw = read_table(spark, base_dir, "traffic_counts")
     sendable = usable_rows(raw).filter(F.col("Vehicles").isNotNull())
     lines = cut_lineage(sinks.replay_lines(sendable, batch_size))
-    sinks.write_replay_batches(lines, f"{run_dir(spark, 'replay_feed')}/batches")
+    sinks.write_replay_batches(lines, f"{output_dir or run_dir(spark, 'replay_feed')}/batches")
     return lines
 
 
@@ -177,14 +181,15 @@ def train_when_complete(spark: SparkSession, base_dir: str) -> DataFrame:
     return fr.train_when_complete(records, read_table(spark, base_dir, "feed_sessions"))
 
 
-def ingest_and_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_and_forecast(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the feed, keep complete sessions, profile, score (2,1,1) and forecast 24 hours.
 
     Writes the landed records, the quarantine, the profile of the released
     records and the forecasts (CSV under ``run_id=yyyyMMdd_HHmmss``) in the
-    run folder.  Returns Junction, step, ts, forecast, mae.
+    run folder (``output_dir``, or a fresh one in the checkpoint folder).
+    Returns Junction, step, ts, forecast, mae.
     """
-    out = run_dir(spark, "ingest_and_forecast")
+    out = output_dir or run_dir(spark, "ingest_and_forecast")
     accepted, rejected = f"{out}/accepted", f"{out}/quarantine"
     st.drain(st.land_feed(_feed_stream(spark, base_dir), accepted, rejected, f"{out}/_checkpoints"))
     records = st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
