@@ -45,7 +45,10 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
     aggregation combines map-side, so a junction that sends a large share of
     all rows is spread over its (ts, Vehicles) keys, not sent to one task.
     """
-    rows = usable_rows(raw)
+    return _merge_copies(usable_rows(raw))
+
+
+def _merge_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy("Junction", "ts", "Vehicles").agg(
         F.min(F.when(F.col("ID").isNotNull(), strip_space("ID"))).alias("ID"),
         F.count(F.lit(1)).alias("copies"),
@@ -56,11 +59,12 @@ def dedupe_observations(raw: DataFrame) -> DataFrame:
     """Distinct readings with their copy count and a conflict flag.
 
     ``conflict`` is true when another distinct reading has the same junction
-    and time but a different count.  Readings are grouped by (Junction, ts) for
-    that test; the window is keyed by the reading time, so one busy junction
-    still spreads over many tasks.
+    and time but a different count.  Rows are hash-partitioned once by
+    (Junction, ts): that placement serves both the merge of copies and the
+    conflict window, so the readings cross the network once, and a busy
+    junction still spreads over its many reading times.
     """
-    readings = distinct_readings(raw)
+    readings = _merge_copies(usable_rows(raw).repartition("Junction", "ts"))
     same_instant = Window.partitionBy("Junction", "ts")
     n_at_instant = F.count(F.lit(1)).over(same_instant)
     return readings.select(
