@@ -8,7 +8,9 @@ count rows of the model series, not hours, so gaps in time are not filled.
 Partitioning: the model series of one junction has at most one row per hour
 of its reporting period, so windows keyed by junction stay small however many
 raw readings a busy junction sends.  Raw readings are never windowed per
-junction; ``positions`` numbers them in time buckets and adds bucket offsets.
+junction; ``positions`` numbers them in hour buckets and adds bucket offsets,
+so one window task sorts one junction-hour and the offset table holds one row
+per junction-hour.
 """
 
 from __future__ import annotations
@@ -76,7 +78,7 @@ def time_sort(raw: DataFrame) -> DataFrame:
         readings,
         KEY,
         [F.col("ts").asc(), F.col("Vehicles").asc_nulls_first()],
-        F.to_date("ts"),
+        hour_floor("ts"),
         name="row_id",
     )
     return numbered.select(KEY, "row_id", "ts", "ID", "Vehicles")
