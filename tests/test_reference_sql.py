@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from hourcast.plans import jobs, reference_sql
+from hourcast.plans import jobs, pipelines, reference_sql
 
 TABLES = ["traffic_counts", "junctions", "forecast_requests", "feed_lines", "feed_sessions", "events"]
 
@@ -47,7 +47,8 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
     path = f"{data_dir}/{folder}"
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
-    result = getattr(jobs, name)(spark, path)
+    job = getattr(jobs, name, None) or getattr(pipelines, name)
+    result = job(spark, path)
     got = _rows(tuple(r) for r in result.collect())
     rel = _duck(path).sql(reference_sql()[name])
     expected = _rows(rel.fetchall())
