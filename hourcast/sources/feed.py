@@ -44,7 +44,7 @@ def json_decode(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its verdict: ``state`` blank/accepted/rejected, ``reason`` and the typed fields."""
+    """Every line with its outcome: ``state`` blank/accepted/rejected, ``reason`` and the typed fields."""
     t = typed_fields(lines).withColumn("ts", parse_wall_time("DateTime_str"))
     blank = is_blank("value")
     bad_type = (

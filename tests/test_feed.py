@@ -55,8 +55,8 @@ def test_dirty_feed(spark):
 
 def test_json_typing_rules(spark):
     classified = by_key(feed.classify_lines(lines_df(spark, ODD)), "line_no")
-    verdict = [(r["state"], r["reason"]) for r in classified]
-    assert verdict == [
+    outcome = [(r["state"], r["reason"]) for r in classified]
+    assert outcome == [
         ("accepted", None),
         ("rejected", "bad_type"),
         ("rejected", "bad_type"),
