@@ -156,9 +156,14 @@ def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _run_keyed(spark: SparkSession, base_dir: str, name: str, updates, keys: list[str], schema: str) -> DataFrame:
+    """Land the feed, then keep a keyed running table over the landed records."""
     out = run_dir(spark, name)
-    records = st.feed_records_stream(_feed_stream(spark, base_dir))
-    st.drain([st.run_changelog(updates(records), f"{out}/changelog", f"{out}/_checkpoint")])
+    accepted = f"{out}/accepted"
+    st.drain(st.land_feed(_feed_stream(spark, base_dir), accepted, f"{out}/quarantine", f"{out}/_checkpoints"))
+    if st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA).isEmpty():
+        return spark.createDataFrame([], schema)
+    records = st.read_landed_stream(spark, accepted)
+    st.drain([st.run_changelog(updates(records), f"{out}/changelog", f"{out}/_checkpoints/table")])
     return st.latest_version(spark, f"{out}/changelog", keys, schema)
 
 
