@@ -110,8 +110,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     unchanged, so this adds no shuffle at scale.  The split is round robin,
     which names no column, so column pruning still reaches the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
