@@ -154,3 +154,38 @@ def city_hourly_totals(hourly: DataFrame, registry: DataFrame) -> DataFrame:
         F.sum("Vehicles").cast("bigint").alias("vehicles"),
         F.count(F.lit(1)).cast("bigint").alias("junctions"),
     )
+
+
+def export_quality(loaded: DataFrame) -> DataFrame:
+    """Per junction (null junction as its own row): what cleaning the export removes.
+
+    ``loaded`` is ``load_observations`` output.  Columns: rows, bad_time (no
+    usable reading time), null_vehicles, readings (distinct usable readings),
+    copy_rows (usable rows merged into another reading) and conflict_instants
+    (junction-times with readings of different counts).  Everything is
+    aggregated per junction, or per junction and time, before the small
+    per-junction tables are joined.
+    """
+    per_row = loaded.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("ts").isNull(), 1)).alias("bad_time"),
+        F.count(F.when(F.col("Vehicles").isNull(), 1)).alias("null_vehicles"),
+        F.count(F.when(F.col("usable"), 1)).alias("_usable"),
+    )
+    readings = loaded.filter("usable").select(KEY, "ts", "Vehicles").distinct()
+    per_instant = readings.groupBy(KEY, "ts").agg(F.count(F.lit(1)).alias("_n"))
+    per_junction = per_instant.groupBy(KEY).agg(
+        F.sum("_n").alias("readings"),
+        F.count(F.when(F.col("_n") > 1, 1)).alias("conflict_instants"),
+    )
+    joined = per_row.join(per_junction, per_row[KEY].eqNullSafe(per_junction[KEY]), "left").drop(per_junction[KEY])
+    readings_n = F.coalesce(F.col("readings"), F.lit(0)).cast("bigint")
+    return joined.select(
+        KEY,
+        "rows",
+        "bad_time",
+        "null_vehicles",
+        readings_n.alias("readings"),
+        (F.col("_usable") - readings_n).cast("bigint").alias("copy_rows"),
+        F.coalesce(F.col("conflict_instants"), F.lit(0)).cast("bigint").alias("conflict_instants"),
+    )

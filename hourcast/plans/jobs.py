@@ -173,6 +173,11 @@ def city_hourly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.city_hourly_totals(_hourly(spark, base_dir), read_table(spark, base_dir, "junctions"))
 
 
+def export_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per junction: rows, unusable times, missing counts, readings, merged copies and conflicts."""
+    return reports.export_quality(obs.load_observations(_raw(spark, base_dir)))
+
+
 def request_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = rq.parse_requests(read_table(spark, base_dir, "forecast_requests"))
     return rq.request_coverage(parsed, series.series_end(_model(spark, base_dir)))
