@@ -15,12 +15,14 @@ How it runs on Spark:
    ``ys = [y_0, y_1, ..., y_D]`` of every row.  Lags count rows and never
    reach into the warm-up rows.  Differences of any order and every lag of z
    are then plain expressions of ``ys``.
-2. ``level_moments``: one grouped aggregation per series collects shifted
-   sums and cross-products of the level lags over the training rows.  Every
-   z column of every candidate is a fixed combination of level lags, and a
-   stage-2 regressor e[t-j] = z_j - c1 - sum_i a_i z_{i+j} is linear in the z
-   lags, so the moments of all candidates and both stages follow from that
-   one small table; no candidate needs its own pass over the rows.
+2. ``level_moments``: one grouped aggregation per series keeps O(depth)
+   plain sums: lag sums sum_u w[u] w[u-h], the total, and the values at the
+   first and last training positions (w = y shifted by the series' first
+   value).  Every cross-product over a run of rows is a lag sum minus a few
+   end terms, every z column of every candidate is a fixed combination of
+   level lags, and a stage-2 regressor e[t-j] = z_j - c1 - sum_i a_i z_{i+j}
+   is linear in the z lags, so the moments of all candidates and both stages
+   follow exactly from that one small table.
 3. Candidate orders are a literal list, or per-series orders joined to the
    aggregated table (one row per series), never to the rows.
 4. The small systems are solved per aggregated row with NumPy inside
