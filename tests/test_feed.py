@@ -168,3 +168,20 @@ def test_no_complete_session_releases_nothing(spark):
         "session_id bigint, sender_host string, started_at timestamp, ended_at timestamp, end_state string, lines_sent bigint",
     )
     assert fr.train_when_complete(feed.accepted_records(classified), sessions).count() == 0
+
+
+def test_late_arrivals_use_whole_seconds(spark):
+    rows = [
+        (1, 1, datetime(2024, 1, 1, 2, 0, 0, 900000), DIRTY[1]),  # 7200.9 s after 00:00 -> 7200, not late
+        (1, 2, datetime(2024, 1, 1, 3, 0, 1, 500000), DIRTY[0]),  # 7201.5 s after 01:00 -> 7201, late
+    ]
+    lines = spark.createDataFrame(rows, "session_id bigint, line_no bigint, received_at timestamp, value string")
+    late = fr.late_arrivals(feed.accepted_records(feed.classify_lines(lines))).collect()
+    assert [(r["line_no"], r["delay_seconds"]) for r in late] == [(2, 7201)]
+
+
+def test_rate_is_null_for_a_zero_length_session(spark):
+    rows = [(5, 1, datetime(2024, 1, 2), DIRTY[0]), (5, 2, datetime(2024, 1, 2), DIRTY[1])]
+    lines = spark.createDataFrame(rows, "session_id bigint, line_no bigint, received_at timestamp, value string")
+    m = fr.ingest_metrics(feed.classify_lines(lines)).first()
+    assert (m["lines"], m["accepted"], m["rate"]) == (2, 2, None)
