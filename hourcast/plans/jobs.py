@@ -428,8 +428,17 @@ def horizon_error(spark: SparkSession, base_dir: str, shares=(0.5, 0.6, 0.7, 0.8
 
 
 def residual_anomalies(spark: SparkSession, base_dir: str, k: float = 4.0) -> DataFrame:
-    preds = predict_one_step(spark, base_dir)
-    scores = holdout_evaluate(spark, base_dir).select(KEY, "mae")
+    """Validation hours whose one-step ARIMA(2,1,1) error exceeds k times the junction's MAE.
+
+    The series, the fit and the scores are built once and shared by the
+    predictions and the per-junction MAE.
+    """
+    frame = _frame_211(_model_written(spark, base_dir))
+    models = cut_lineage(_fit_211(frame))
+    scores = arima.score_models(frame, models, [KEY], 3).select(KEY, "mae")
+    rows = frame.filter("is_val").join(models.filter(F.col("status").isin(*arima.USABLE)).select(KEY, "d", "b0", "beta"), KEY)
+    preds = rows.select(KEY, "ts", F.col("y").cast("bigint").alias("actual"), arima.one_step_prediction(3).alias("prediction"))
+    preds = preds.filter(F.col("prediction").isNotNull())
     err = F.abs(F.col("actual") - F.col("prediction"))
     joined = preds.join(scores, KEY).select(KEY, "ts", "actual", "prediction", err.alias("abs_error"), "mae")
     flagged = joined.filter(F.col("mae").isNotNull() & (F.col("mae") > 0) & (F.col("abs_error") > k * F.col("mae")))
