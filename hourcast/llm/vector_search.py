@@ -33,7 +33,7 @@ CELL_ROWS, MOST_CELLS = 2048, 4096
 #: Projections that the tree is fitted on, about.  Every vector is put into its cell, in this sample or not.
 SAMPLED = 50_000
 #: Candidates verified between two tests.
-STEP = 64
+STEP = 128
 
 
 def chi_square_quantile(p: float, freedom: int) -> float:
@@ -104,25 +104,24 @@ def search_cell(
     projected_queries, projected_vectors = unit_queries @ projector, unit_vectors @ projector
     for i, query in enumerate(queries):
         away = ((projected_vectors - projected_queries[i]) ** 2).sum(1)
-        order = np.argsort(away, kind="stable")
-        reach, found, best = bounds[i], [], np.zeros(0)
+        near = np.flatnonzero(away <= quantile * bounds[i])
+        order = near[np.argsort(away[near], kind="stable")]
+        reach, best, at = bounds[i], np.zeros(0), np.zeros(0, dtype=np.int64)
         for start in range(0, len(order), STEP):
             if away[order[start]] > quantile * reach:
                 break  # with the chance asked for, none of the rest is nearer than what is known
             step = order[start : start + STEP]
-            found.append(step)
-            distance = ((unit_vectors[step] - unit_queries[i]) ** 2).sum(1)
-            best = np.sort(np.concatenate((best, distance)))[:k]
+            at, distance = np.append(at, step), np.append(best, 2 - 2 * (unit_vectors[step] @ unit_queries[i]))
+            least = np.argsort(distance, kind="stable")[:k]
+            at, best = at[least], distance[least]
             if len(best) == k:
                 reach = min(reach, best[-1])
-        if found:
-            at = np.concatenate(found)
+        if len(at):
             # One row at a time, so equal vectors get equal cosines whatever lies around them.
             cosine = (vectors[at] * query).sum(1) / np.sqrt((vectors[at] ** 2).sum(1) * (query**2).sum())
-            top = np.lexsort((at, -cosine))[: k + 1]
-            of_query.append(np.full(len(top), i))
-            of_vector.append(at[top])
-            cosines.append(cosine[top])
+            of_query.append(np.full(len(at), i))
+            of_vector.append(at)
+            cosines.append(cosine)
     if not of_query:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     return np.concatenate(of_query), np.concatenate(of_vector), np.concatenate(cosines)
