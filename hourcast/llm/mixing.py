@@ -22,6 +22,9 @@ WEIGHTS = (5, 2, 1)
 #: Evenly spaced offsets, all moved by one random number, of which a source takes the one that comes nearest its target.
 OFFSETS = 16
 
+#: Tasks that share the rows of one source in a join.
+SPREAD = 32
+
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
@@ -91,7 +94,9 @@ def draw_copies(
     ordered = global_positions(sized.orderBy(F.col("source").asc_nulls_last(), "size", F.xxhash64("id"), "id", "key"))
     starts = ordered.groupBy("source").agg((F.min("position") - 1).alias("start"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    sources = cut_lineage(_match_source(targets, starts).withColumn("rate", rate))
+    sources = cut_lineage(
+        targets.join(starts, targets["source"].eqNullSafe(starts["source"])).drop(starts["source"]).withColumn("rate", rate)
+    )
     rank = F.col("position") - F.col("start")
     placed = _match_source(ordered, sources).withColumn("line_end", rank * F.col("rate"))
 
@@ -110,9 +115,12 @@ def draw_copies(
     )
 
 
-def _match_source(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join on ``source``, where null matches null."""
-    return left.join(right, left["source"].eqNullSafe(right["source"])).drop(right["source"])
+def _match_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join one row for each ``source`` to many, where null matches null; a source's rows go to ``SPREAD`` tasks."""
+    rows = rows.withColumn("salt", F.pmod(F.col("position"), F.lit(SPREAD)).cast("int"))
+    salted = sources.select("*", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("salt"))
+    same = rows["source"].eqNullSafe(salted["source"]) & (rows["salt"] == salted["salt"])
+    return rows.join(salted, same).drop(salted["source"]).drop("salt")
 
 
 def row_key(text_col: str, source_col: str) -> Column:
