@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from hourcast.llm.rows import free_names
-from hourcast.llm.words import hash_words
+from hourcast.llm.words import hash_words, slices
 
 DIMENSIONS, BITS = 4, 8
 
@@ -31,7 +31,7 @@ DIMENSIONS, BITS = 4, 8
 SAMPLED = 20_000
 
 #: Words whose ids a Python worker remembers; beyond that it starts afresh.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 150_000
 
 #: Characters up to this one have a single normal form and the same lower case everywhere.
 LAST_SIMPLE = "\u024f"
@@ -65,23 +65,33 @@ def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def curve_key(text: Column) -> Column:
-    """The document's place on the curve; texts without words lie in the middle cell."""
+def curve_place(text: Column, tie: Column, bounds: np.ndarray) -> Column:
+    """The document's place on the curve and the stretch between ``bounds`` that it falls into, ``place`` and ``part``.
 
-    @F.arrow_udf("bigint")
-    def place(texts: pa.Array) -> pa.Array:
-        words, starts = hash_words(texts)
-        n = np.maximum(np.diff(starts), 1)
-        cells = np.empty((len(texts), DIMENSIONS), dtype=np.int64)
-        for axis in range(DIMENSIONS):
-            # Each bit of the hashes is a random sign for every word: a random projection of the word counts.
-            sums = np.concatenate(([0], np.cumsum(words >> np.uint64(40 + axis) & np.uint64(1), dtype=np.int64)))
-            mean = np.where(np.diff(starts), 2 * np.diff(sums[starts]) / n - 1, 0)
-            # The square root spreads out the middle, where most long texts lie.
-            cells[:, axis] = np.minimum((np.sign(mean) * np.sqrt(np.abs(mean)) + 1) * (1 << (BITS - 1)), (1 << BITS) - 1)
-        return pa.array(hilbert_keys(cells))
+    Texts without words lie in the middle cell.  ``tie``, a number of 30 bits,
+    orders documents of one cell, so texts with very many copies spread too.
+    """
+
+    @F.arrow_udf("place bigint, part int")
+    def placed(texts: pa.Array, ties: pa.Array) -> pa.Array:
+        places = np.concatenate([hilbert_keys(_cells(part)) for part in slices(texts)]) << 30 | np.asarray(ties)
+        parts = np.searchsorted(bounds, places, side="right").astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(places), pa.array(parts)], names=["place", "part"])
+
+    return placed(text, tie)
 
-    return place(text)
+
+def _cells(texts: pa.Array) -> np.ndarray:
+    words, starts = hash_words(texts)
+    n = np.maximum(np.diff(starts), 1)
+    cells = np.empty((len(texts), DIMENSIONS), dtype=np.int64)
+    for axis in range(DIMENSIONS):
+        # Each bit of the hashes is a random sign for every word: a random projection of the word counts.
+        sums = np.concatenate(([0], np.cumsum(words >> np.uint64(40 + axis) & np.uint64(1), dtype=np.int64)))
+        mean = np.where(np.diff(starts), 2 * np.diff(sums[starts]) / n - 1, 0)
+        # The square root spreads out the middle, where most long texts lie.
+        cells[:, axis] = np.minimum((np.sign(mean) * np.sqrt(np.abs(mean)) + 1) * (1 << (BITS - 1)), (1 << BITS) - 1)
+    return cells
 
 
 class WordTokenizer(dict):
@@ -133,7 +143,14 @@ def _tokenizer(definition: str) -> WordTokenizer:
 
 
 def pack(
-    docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str, partitions: int, length: int = 2048, end_id: int = 1
+    docs: DataFrame,
+    id_col: str,
+    text_col: str,
+    tokenizer_file: str,
+    partitions: int,
+    length: int = 2048,
+    end_id: int = 1,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Pack all rows of ``docs`` into sequences of ``length`` tokens, a power of two.
 
@@ -143,7 +160,7 @@ def pack(
     two, so nothing needs padding.  Returns one row for each piece: the id
     column, ``start`` (the document's tokens before it), ``length``,
     ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` (place in the
-    sequence) and ``ids`` (little-endian 32-bit).
+    sequence) and, if ``with_ids``, ``ids`` (little-endian 32-bit).
 
     Every row is packed, whatever the sample that partitions are cut by.
     """
@@ -162,7 +179,7 @@ def pack(
             nonlocal sequence, filled
             offset = 0
             for doc, start, ids, total in waiting:
-                out.append((doc, start, len(ids) // 4, zlib.crc32(ids), total, sequence, offset, ids))
+                out.append((doc, start, len(ids) // 4, zlib.crc32(ids), total, sequence, offset, *[ids] * with_ids))
                 offset += len(ids) // 4
             waiting.clear()
             sequence, filled = sequence + 1, 0
@@ -200,35 +217,30 @@ def pack(
 
     counts = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)])
-    schema = T.StructType(schema.fields + [T.StructField(name, T.LongType()) for name in counts]).add("ids", "binary")
+    schema = T.StructType(schema.fields + [T.StructField(name, T.LongType()) for name in counts])
+    if with_ids:
+        schema = schema.add("ids", "binary")
 
     def record(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
         columns = list(zip(*rows)) or [()] * len(schema.names)
-        types = [id_type, *[pa.int64()] * len(counts), pa.binary()]
+        types = [id_type, *[pa.int64()] * len(counts), *[pa.binary()] * with_ids]
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=schema.names)
 
-    place, part = free_names(docs, "place", "part")
-    # Below the key comes a hash of the id, so texts with very many copies can be spread too.
+    (at,) = free_names(docs.select(id_col, text_col), "at")
     tie = F.pmod(F.xxhash64(id_col), F.lit(1 << 30))
-    placed = docs.select(id_col, text_col, (F.shiftleft(curve_key(F.col(text_col)), 30) + tie).alias(place))
-    bounds = _even_bounds(docs, placed, id_col, text_col, place, partitions)
-
-    @F.arrow_udf("int")
-    def partition_of(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, np.asarray(places), side="right").astype(np.int32))
-
-    spread = placed.withColumn(part, partition_of(place)).repartitionById(partitions, F.col(part))
-    return spread.sortWithinPartitions(place, id_col).select(id_col, text_col).mapInArrow(pieces, schema)
+    bounds = _even_bounds(docs, id_col, text_col, tie, partitions)
+    placed = docs.select(id_col, text_col, curve_place(F.col(text_col), tie, bounds).alias(at))
+    spread = placed.repartitionById(partitions, F.col(f"{at}.part"))
+    return spread.sortWithinPartitions(f"{at}.place", id_col).select(id_col, text_col).mapInArrow(pieces, schema)
 
 
-def _even_bounds(
-    docs: DataFrame, placed: DataFrame, id_col: str, text_col: str, place: str, partitions: int
-) -> np.ndarray:
+def _even_bounds(docs: DataFrame, id_col: str, text_col: str, tie: Column, partitions: int) -> np.ndarray:
     """Places that cut the curve into stretches of about equal bytes, from about ``SAMPLED`` documents."""
     share = min(1.0, SAMPLED / max(1, docs.count()))
-    some = placed.filter(F.pmod(F.xxhash64(F.lit(1), id_col), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = some.select(place, (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("bigint")).toArrow()
-    places, sizes = (np.asarray(column, dtype=np.int64) for column in rows.columns)
+    some = docs.filter(F.pmod(F.xxhash64(F.lit(1), id_col), F.lit(1 << 20)) < int(share * (1 << 20)))
+    size = (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("bigint")
+    place = curve_place(F.col(text_col), tie, np.zeros(0, dtype=np.int64))["place"]
+    places, sizes = (np.asarray(column, dtype=np.int64) for column in some.select(place, size).toArrow().columns)
     order = np.argsort(places)
     ends = np.cumsum(sizes[order])
     if not len(ends):

@@ -88,7 +88,7 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str |
     """
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(docs, "doc_id", "text", file, shuffle_width(spark)).drop("ids")
+    return packing.pack(docs, "doc_id", "text", file, shuffle_width(spark), with_ids=False)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed at a time; temporary arrays take about 40 times as much.
 WINDOW = 1 << 20
@@ -42,6 +43,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return joined[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(texts: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
+    """Cut a column into stretches of about ``most`` bytes, a longer text being a stretch of its own; at least one."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
+    start = 0
+    while start < len(texts) or not start:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
 def _windows(letters: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut the bytes between words into windows; a longer word is cut, alike in every text."""
     start = 0
