@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourcast.llm.words import hash_words
+from hourcast.llm.words import hash_words, slices
 
 #: Words are told apart by this many bits of their hash.
 WORD_BITS = 18
@@ -74,7 +74,8 @@ def count_all(docs: DataFrame, text_col: str, numbers: Callable[[pa.Array], np.n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            total += np.bincount(numbers(batch.column(0)), minlength=size)
+            for part in slices(batch.column(0)):
+                total += np.bincount(numbers(part), minlength=size)
         found = np.flatnonzero(total)
         yield pa.record_batch({"number": found, "n": total[found]})
 
@@ -151,7 +152,7 @@ def score(docs: DataFrame, id_col: str, text_col: str, model: PseudoLikelihood)
 
     @F.arrow_udf(T.StructType().add("n_words", "long").add("log_likelihood", "double"))
     def scored(texts: pa.Array) -> pa.Array:
-        n_words, total = model.score(texts)
+        n_words, total = (np.concatenate(own) for own in zip(*[model.score(part) for part in slices(texts)]))
         return pa.StructArray.from_arrays([pa.array(n_words), pa.array(total)], names=["n_words", "log_likelihood"])
 
     rows = docs.select(F.col(id_col), scored(F.col(text_col)).alias("own")).select(id_col, "own.*")

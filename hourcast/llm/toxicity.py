@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.words import hash_words, mixed
+from hourcast.llm.words import hash_words, mixed, slices
 
 #: Labelled texts that a model is trained on, about; of more, a hash of the id picks that many.
 TRAINING_ROWS = 20_000
@@ -65,7 +65,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(self.scores(texts))
+            return pa.array(np.concatenate([self.scores(part) for part in slices(texts)]))
 
         return toxicity(text)
 
@@ -120,10 +120,13 @@ def train(
 
     @F.arrow_udf("binary")
     def distinct_features(texts: pa.Array) -> pa.Array:
-        found, text = features(*hash_words(texts))
-        order = np.argsort(text, kind="stable")
-        ends = np.searchsorted(text[order], np.arange(1, len(texts)))
-        return pa.array([np.unique(own).tobytes() for own in np.split(found[order], ends)], pa.binary())
+        out = []
+        for part in slices(texts):
+            found, text = features(*hash_words(part))
+            order = np.argsort(text, kind="stable")
+            ends = np.searchsorted(text[order], np.arange(1, len(part)))
+            out += [np.unique(own).tobytes() for own in np.split(found[order], ends)][: len(part)]
+        return pa.array(out, pa.binary())
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, labels = [], []
