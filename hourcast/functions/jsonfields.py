@@ -33,15 +33,25 @@ def typed_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     absent, 'VOID' for JSON null, else e.g. 'STRING' or 'BIGINT'), and the
     typed value ``f_str`` (strings) or ``f_int`` (integers that fit).
     """
-    parsed = _once(lines, F.try_parse_json(value).alias("_v"), F.from_json(value, _TEXT_SCHEMA).alias("_lit"))
+    # The parser stops after the first value.  Text behind it shows when the line is put in brackets or in braces:
+    # whatever would close the one early is an error in the other.
+    line = F.col(value)
+    parsed = _once(
+        lines,
+        F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).alias("_list"),
+        F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).alias("_field"),
+        F.from_json(value, _TEXT_SCHEMA).alias("_lit"),
+    )
+    alone = F.col("_list").isNotNull() & F.try_variant_get("_list", "$[1]", "variant").isNull()
+    whole = F.when(alone, F.col("_field"))
     stage = [
-        F.col("_v").isNotNull().alias("_valid"),
-        F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_object"),
+        whole.isNotNull().alias("_valid"),
+        F.coalesce(F.schema_of_variant(F.try_variant_get(whole, "$.v", "variant")).startswith("OBJECT"), F.lit(False)).alias("_object"),
     ]
     for f in OBSERVATION_FIELDS:
-        stage.append(F.schema_of_variant(F.variant_get("_v", f"$.{f}", "variant")).alias(f"{f}_kind"))
+        stage.append(F.schema_of_variant(F.try_variant_get(whole, f"$.v.{f}", "variant")).alias(f"{f}_kind"))
     for f in ("ID", "DateTime"):
-        stage.append(F.try_variant_get("_v", f"$.{f}", "string").alias(f"_{f}_text"))
+        stage.append(F.try_variant_get(whole, f"$.v.{f}", "string").alias(f"_{f}_text"))
     kinds = _once(parsed, *stage)
     out = []
     for f in ("ID", "DateTime"):
@@ -51,7 +61,7 @@ def typed_fields(lines: DataFrame, value: str = "value") -> DataFrame:
         numeric = (kind == "BIGINT") | kind.startswith("DECIMAL")
         literal = F.col("_lit")[f]
         out.append(F.when(numeric & literal.rlike(_INTEGER_LITERAL), literal.try_cast(sql_type)).alias(f"{f}_int"))
-    return kinds.select("*", *out).drop("_v", "_lit", "_ID_text", "_DateTime_text")
+    return kinds.select("*", *out).drop("_list", "_field", "_lit", "_ID_text", "_DateTime_text")
 
 
 def _once(df: DataFrame, *columns: Column) -> DataFrame:

@@ -55,6 +55,8 @@ GRID = [(p, d, q) for p in (1, 2, 3) for d in (0, 1) for q in (0, 1, 2)]
 LONG_ORDER = 10
 # Eigenvalues below this share of the largest one count as zero: the system is
 # singular and the minimum-norm solution is used.
+#: Rounding error of a mean of squares, relative to it.
+ROUNDING = 1e-12
 RCOND = 1e-12
 
 # The per-series solve and the forecast recursion run in Python workers.
@@ -299,15 +301,18 @@ class _Levels:
         return n, dm @ mean, dm @ cov @ dm.T
 
 
-def _min_norm_solve(gram: np.ndarray, rhs: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Minimum-norm solution of gram @ x = rhs for a symmetric PSD gram; flags singularity."""
+def _min_norm_solve(gram: np.ndarray, rhs: np.ndarray, noise: float = 0.0) -> tuple[np.ndarray, bool]:
+    """Minimum-norm solution of gram @ x = rhs for a symmetric PSD gram; flags singularity.
+
+    Eigenvalues up to ``noise``, the rounding error of the moments, count as zero.
+    """
     if gram.size == 0:
         return np.zeros(0), False
     w, v = np.linalg.eigh(gram)
     top = float(w.max())
-    if top <= 0.0:
+    if top <= noise:
         return np.zeros(len(rhs)), True
-    keep = w > top * RCOND
+    keep = w > max(top * RCOND, noise)
     coef = v[:, keep] @ ((v[:, keep].T @ rhs) / w[keep])
     return coef, bool(not keep.all())
 
@@ -321,19 +326,21 @@ def _fit(levels: _Levels, p: int, d: int, q: int, s: int, k: int, fit_intercept:
     n2, mu2, cov2 = levels.z_stats(d, k)
     result["n_obs"] = n2
     singular = False
+    # Moments of differences come from sums over levels, so they carry the rounding error of those.
+    noise = ROUNDING * levels.lagsum[0] / max(levels.n_train, 1) if len(levels.lagsum) else 0.0
     c1, a1 = 0.0, np.zeros(0)
     if q > 0:
         n1, mu1, cov1 = levels.z_stats(d, s)
         if n1 <= s + 1:
-            result["status"] = STATUS_FEW
+            result.update(status=STATUS_FEW, n_obs=0)
             return result
         if not _finite(mu1, cov1):
-            result["status"] = STATUS_NONFINITE
+            result.update(status=STATUS_NONFINITE, n_obs=0)
             return result
-        a1, sing1 = _min_norm_solve(cov1[1:, 1:], cov1[1:, 0])
+        a1, sing1 = _min_norm_solve(cov1[1:, 1:], cov1[1:, 0], noise)
         c1 = float(mu1[0] - a1 @ mu1[1:])
         if not _finite(a1, np.array([c1])):
-            result["status"] = STATUS_NONFINITE
+            result.update(status=STATUS_NONFINITE, n_obs=0)
             return result
         result.update(c1=c1, a1=[float(v) for v in a1])
         singular |= sing1
@@ -354,13 +361,13 @@ def _fit(levels: _Levels, p: int, d: int, q: int, s: int, k: int, fit_intercept:
             tmat[p + j - 1, i + j] -= a1[i - 1]
         const[p + j - 1] = -c1
     if fit_intercept:
-        b, sing2 = _min_norm_solve(tmat @ cov2 @ tmat.T, tmat @ cov2[:, 0])
+        b, sing2 = _min_norm_solve(tmat @ cov2 @ tmat.T, tmat @ cov2[:, 0], noise)
         c2 = float(mu2[0] - b @ (tmat @ mu2 + const))
     else:
         second = cov2 + np.outer(mu2, mu2)
         tm = tmat @ mu2
         gram = tmat @ second @ tmat.T + np.outer(tm, const) + np.outer(const, tm) + np.outer(const, const)
-        b, sing2 = _min_norm_solve(gram, tmat @ second[:, 0] + const * mu2[0])
+        b, sing2 = _min_norm_solve(gram, tmat @ second[:, 0] + const * mu2[0], noise)
         c2 = 0.0
     singular |= sing2
     if not _finite(b, np.array([c2])):
@@ -553,56 +560,70 @@ def best_order(scores: DataFrame, keys: Sequence[str] = (KEY,), digits: int = 6)
 # Forecasting
 
 
+def _one_hour_ahead(ar: np.ndarray, ma: np.ndarray, constant: float, d: int) -> np.ndarray:
+    """The matrix that moves a forecast's state on by one hour.
+
+    The state holds the last p differences, the last q shocks, a one, and the
+    d levels that undo the differencing, each a running sum of the one before.
+    """
+    p, q = len(ar), len(ma)
+    one = p + q
+    move = np.zeros((one + 1 + d, one + 1 + d))
+    move[0, :p], move[0, p:one], move[0, one] = ar, ma, constant
+    for i in range(1, p):
+        move[i, i - 1] = 1.0
+    for j in range(1, q):
+        move[p + j, p + j - 1] = 1.0
+    move[one, one] = 1.0
+    for level in range(one + 1, one + 1 + d):
+        move[level] = move[0] if level == one + 1 else move[level - 1]
+        move[level, level] += 1.0
+    return move
+
+
 def _forecast_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         paths = []
         for row in pdf.itertuples(index=False):
-            horizon = int(row.horizon) if row.horizon is not None and not pd.isna(row.horizon) else 0
-            if row.ar is None or row.z_recent is None or horizon <= 0:
+            if row.ar is None or row.z_recent is None or row.steps is None:
                 paths.append(None)
                 continue
             ar = np.asarray(row.ar, dtype=float)
             ma = np.asarray(row.ma, dtype=float) if row.ma is not None else np.zeros(0)
-            c = 0.0 if row.intercept is None or pd.isna(row.intercept) else float(row.intercept)
-            z_hist = list(row.z_recent)  # most recent first
-            e_hist = list(row.e_recent) if row.e_recent is not None else []
-            out = np.empty(horizon)
-            for step in range(horizon):
-                z_hat = c
-                for i in range(len(ar)):
-                    z_hat += ar[i] * z_hist[i]
-                for j in range(len(ma)):
-                    z_hat += ma[j] * e_hist[j]
-                out[step] = z_hat
-                z_hist.insert(0, z_hat)
-                e_hist.insert(0, 0.0)
-                del z_hist[len(ar) :]
-                del e_hist[len(ma) :]
-            for anchor in row.anchors:
-                out = anchor + np.cumsum(out)
-            paths.append([float(v) for v in out])
+            constant = 0.0 if row.intercept is None or pd.isna(row.intercept) else float(row.intercept)
+            shocks = row.e_recent if row.e_recent is not None else []
+            move = _one_hour_ahead(ar, ma, constant, len(row.anchors))
+            state = np.concatenate((row.z_recent[: len(ar)], shocks[: len(ma)], [1.0], row.anchors)).astype(float)
+            path, at = [], 0
+            for step in row.steps:
+                # A gap of n hours takes about log2(n) products, so a far hour costs no more than a near one.
+                state = (move if step == at + 1 else np.linalg.matrix_power(move, int(step) - at)) @ state
+                path.append(float(state[-1] if len(row.anchors) else state[0]))
+                at = int(step)
+            paths.append(path)
         yield pd.DataFrame({"_path": paths}).assign(**{c: pdf[c].values for c in pdf.columns if c != "_path"})
 
 
 def forecast(models: DataFrame, horizon: int | Column = 24, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Point forecasts per key for steps 1..horizon, future shocks zero, levels integrated.
+    """Point forecasts per key, future shocks zero, levels integrated.
 
     ``models`` come from ``fit_orders(..., with_state=True)``; only usable
-    models forecast.  ``horizon`` may be a column, so each series can have its
-    own.  Output: keys, step, ts (last_ts + step hours), forecast.
+    models forecast.  ``horizon`` is a number of hours, or a column with the
+    hours ahead that each series is asked for, in ascending order; only those
+    are returned.  Output: keys, step, ts (last_ts + step hours), forecast.
     """
     keys = list(keys)
-    h = horizon if isinstance(horizon, Column) else F.lit(horizon)
+    steps = horizon if isinstance(horizon, Column) else F.sequence(F.lit(1), F.lit(horizon))
     usable = models.filter(F.col("status").isin(*USABLE)).select(
-        *keys, "last_ts", "intercept", "ar", "ma", "z_recent", "e_recent", "anchors", h.cast("int").alias("horizon")
+        *keys, "last_ts", "intercept", "ar", "ma", "z_recent", "e_recent", "anchors", steps.alias("steps")
     )
     schema = T.StructType(
         [T.StructField("_path", T.ArrayType(T.DoubleType()))] + [usable.schema[c] for c in usable.columns]
     )
-    paths = usable.mapInPandas(_forecast_paths, schema)
-    steps = paths.select(*keys, "last_ts", F.posexplode("_path").alias("_i", "forecast"))
-    step = (F.col("_i") + 1).cast("int")
-    return steps.select(*keys, step.alias("step"), plus_hours("last_ts", step).alias("ts"), "forecast")
+    paths = usable.mapInPandas(_forecast_paths, schema).filter(F.col("_path").isNotNull())
+    each = paths.select(*keys, "last_ts", F.inline(F.arrays_zip("steps", "_path")).alias("step", "forecast"))
+    step = F.col("step").cast("int")
+    return each.select(*keys, step.alias("step"), plus_hours("last_ts", step).alias("ts"), "forecast")
 
 
 # ---------------------------------------------------------------------------

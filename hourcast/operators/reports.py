@@ -161,25 +161,26 @@ def export_quality(loaded: DataFrame) -> DataFrame:
 
     ``loaded`` is ``load_observations`` output.  Columns: rows, bad_time (no
     usable reading time), null_vehicles, readings (distinct usable readings),
+    usable reading time), null_vehicles, readings (distinct usable readings),
     copy_rows (usable rows merged into another reading) and conflict_instants
-    (junction-times with readings of different counts).  Everything is
-    aggregated per junction, or per junction and time, before the small
-    per-junction tables are joined.
+    (junction-times with readings of different counts).  Rows are counted once
+    by junction, time and count, and those counts are rolled up twice.
     """
-    per_row = loaded.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("ts").isNull(), 1)).alias("bad_time"),
-        F.count(F.when(F.col("Vehicles").isNull(), 1)).alias("null_vehicles"),
-        F.count(F.when(F.col("usable"), 1)).alias("_usable"),
+    n, usable = F.col("n"), F.col("ts").isNotNull() & F.col(KEY).isNotNull()
+    by_time = loaded.groupBy(KEY, "ts", "Vehicles").agg(F.count(F.lit(1)).alias("n")).groupBy(KEY, "ts").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("Vehicles").isNull(), n).otherwise(0)).alias("null_vehicles"),
+        F.count(F.lit(1)).alias("counts"),
     )
-    readings = loaded.filter("usable").select(KEY, "ts", "Vehicles").distinct()
-    per_instant = readings.groupBy(KEY, "ts").agg(F.count(F.lit(1)).alias("_n"))
-    per_junction = per_instant.groupBy(KEY).agg(
-        F.sum("_n").alias("readings"),
-        F.count(F.when(F.col("_n") > 1, 1)).alias("conflict_instants"),
+    joined = by_time.groupBy(KEY).agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("ts").isNull(), n).otherwise(0)).alias("bad_time"),
+        F.sum("null_vehicles").alias("null_vehicles"),
+        F.sum(F.when(usable, n).otherwise(0)).alias("_usable"),
+        F.sum(F.when(usable, F.col("counts")).otherwise(0)).alias("readings"),
+        F.count(F.when(usable & (F.col("counts") > 1), 1)).alias("conflict_instants"),
     )
-    joined = per_row.join(per_junction, per_row[KEY].eqNullSafe(per_junction[KEY]), "left").drop(per_junction[KEY])
-    readings_n = F.coalesce(F.col("readings"), F.lit(0)).cast("bigint")
+    readings_n = F.col("readings")
     return joined.select(
         KEY,
         "rows",

@@ -15,12 +15,14 @@ per junction-hour.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import comb
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.timefmt import hour_floor, plus_hours
+from hourcast.session import cut_lineage
 from hourcast.sources.observations import distinct_readings, usable_rows
 
 KEY = "Junction"
@@ -73,7 +75,7 @@ def positions(df: DataFrame, key: str, order: list[Column], bucket: Column, name
 
 def time_sort(raw: DataFrame) -> DataFrame:
     """Distinct readings per junction with row_id 1..n by (ts, Vehicles nulls first)."""
-    readings = distinct_readings(raw)
+    readings = cut_lineage(distinct_readings(raw))
     numbered = positions(
         readings,
         KEY,
@@ -153,14 +155,16 @@ def chronological_split(
     warmup: int = WARMUP_ROWS,
     train_share: float = TRAIN_SHARE,
     value: str = "Vehicles",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Per junction: drop ``warmup`` rows, number the rest 1..n, first floor(share*n) train."""
+    """Per junction: drop ``warmup`` rows, number the rest 1..n, first floor(share*n) train; ``keep`` names more columns."""
     w = by_time()
     whole = Window.partitionBy(KEY)
     framed = series.select(
         KEY,
         "ts",
         value,
+        *keep,
         (F.row_number().over(w) - warmup).alias("position"),
         (F.count(F.lit(1)).over(whole) - warmup).alias("_n"),
     ).filter(F.col("position") >= 1)
@@ -169,6 +173,7 @@ def chronological_split(
         KEY,
         "ts",
         value,
+        *keep,
         F.col("position").cast("bigint").alias("position"),
         (F.col("position") <= n_train).alias("is_train"),
     )
@@ -195,17 +200,9 @@ def future_timestamps(ends: DataFrame, horizon: int = 24) -> DataFrame:
     return steps.select(KEY, F.col("step").cast("int").alias("step"), plus_hours("last_ts", F.col("step")).alias("ts"))
 
 
-def row_count(raw: DataFrame, hourly: DataFrame, warmup: int = WARMUP_ROWS, train_share: float = TRAIN_SHARE) -> DataFrame:
+def row_count(hourly: DataFrame, warmup: int = WARMUP_ROWS, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Per junction: distinct readings, model-series hours and training rows of the split."""
-    readings = usable_rows(raw).select(KEY, "ts", "Vehicles").distinct().groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("readings")
-    )
-    hours = hourly.groupBy(KEY).agg(F.count("Vehicles").alias("hours"))
-    n = F.col("hours") - warmup
-    train = F.when(F.col("hours") > warmup, F.floor(F.lit(float(train_share)) * n)).otherwise(F.lit(0))
-    return readings.join(hours, KEY, "left").select(
-        KEY,
-        "readings",
-        F.coalesce("hours", F.lit(0)).cast("bigint").alias("hours"),
-        train.cast("bigint").alias("train"),
-    ).fillna({"train": 0})
+    sums = hourly.groupBy(KEY).agg(F.sum("readings").alias("readings"), F.count("Vehicles").alias("hours"))
+    share = F.floor(F.lit(float(train_share)) * (F.col("hours") - warmup))
+    train = F.when(F.col("hours") > warmup, share).otherwise(F.lit(0))
+    return sums.select(KEY, "readings", "hours", train.cast("bigint").alias("train"))

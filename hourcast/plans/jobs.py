@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.operators import arima, likelihood, reports, series
+from hourcast.functions.timefmt import plus_hours
+from hourcast.operators import arima, reports, series
 from hourcast.operators import feed_reports as fr
 from hourcast.operators.series import KEY
 from hourcast.sources import events as ev
@@ -89,8 +90,7 @@ def cast_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = _raw(spark, base_dir)
-    return series.row_count(raw, series.hourly_series(raw))
+    return series.row_count(_hourly(spark, base_dir))
 
 
 def profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -334,11 +334,6 @@ def fit_arima(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model_columns(models, "last_ts")
 
 
-def fit_arima_mle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ARIMA(2,1,1) per junction by exact maximum likelihood, with 24 hourly forecasts."""
-    return likelihood.fit_arima_mle(_model(spark, base_dir), ORDER_211, HORIZON)
-
-
 def forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     models = arima.fit_forecasting_models(_model(spark, base_dir), [ORDER_211])
     return arima.forecast(models, HORIZON)
@@ -362,8 +357,7 @@ def attach_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = rq.parse_requests(read_table(spark, base_dir, "forecast_requests"))
     steps = rq.request_steps(parsed, series.series_end(model))
     models = arima.fit_forecasting_models(model, [ORDER_211])
-    horizons = rq.needed_horizons(steps)
-    forecasts = arima.forecast(models.join(horizons, KEY), F.col("horizon"))
+    forecasts = arima.forecast(models.join(rq.needed_steps(steps), KEY), F.col("steps"))
     return rq.attach_forecasts(steps, forecasts)
 
 
@@ -378,10 +372,8 @@ def arima_naive_baselines(model: DataFrame, split: DataFrame, scores: DataFrame)
     w = Window.partitionBy(KEY).orderBy("ts")
     framed = split.select(KEY, "ts", "Vehicles", "is_train", F.lag("Vehicles", 1).over(w).alias("_prev"))
     val = framed.filter(~F.col("is_train"))
-    day_before = model.select(KEY, F.col("ts").alias("_ts_day"), F.col("Vehicles").alias("_day"))
-    val = val.join(
-        day_before, (val[KEY] == day_before[KEY]) & (day_before["_ts_day"] == val["ts"] - F.expr("INTERVAL 24 HOURS")), "left"
-    ).drop(day_before[KEY])
+    day_before = model.select(KEY, plus_hours("ts", 24).alias("ts"), F.col("Vehicles").alias("_day"))
+    val = val.join(day_before, [KEY, "ts"], "left")
     base = val.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n_val"),
         F.avg(F.abs(F.col("Vehicles") - F.col("_prev"))).cast("double").alias("mae_last"),
@@ -455,10 +447,10 @@ def events_hourly_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def events_minimum_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """ARIMA(1,1,0) per event type: fitted intercept and slope, holdout MAE and row counts."""
-    hourly = ev.events_hourly_series(read_table(spark, base_dir, "events"))
+    hourly = cut_lineage(ev.events_hourly_series(read_table(spark, base_dir, "events")))
     order = [(1, 1, 0)]
     frame = arima.model_frame(hourly, arima.frame_depth(order))
-    models = arima.fit_orders(frame, order)
+    models = cut_lineage(arima.fit_orders(frame, order))
     scores = arima.score_models(frame, models, [KEY], 1)
     return models.join(scores.select(KEY, "mae", "n_val"), KEY).select(
         KEY,

@@ -20,7 +20,7 @@ from hourcast.session import cut_lineage, run_dir
 from hourcast.sources import requests as rq
 from hourcast.sources import sinks
 from hourcast.sources.observations import usable_rows
-from hourcast.sources.tables import read_table
+from hourcast.sources.tables import read_table, table_path
 from hourcast.streaming import ingest as st
 
 GRID_MAX = (3, 1, 2)  # largest p, d and q of the order search
@@ -33,13 +33,12 @@ GRID_MAX = (3, 1, 2)  # largest p, d and q of the order search
 def forecast_requests_with_orders(model: DataFrame, requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Forecast each request row from a Hannan–Rissanen fit of its junction's order.
 
-    ``orders`` has Junction, p, d, q.  Each junction forecasts as many steps as
-    its furthest usable request needs.
+    ``orders`` has Junction, p, d, q.  Each junction forecasts only the hours
+    that its usable requests ask for.
     """
     steps = rq.request_steps(rq.parse_requests(requests), series.series_end(model))
     models = cut_lineage(arima.fit_forecasting_models(model, orders, max_order=GRID_MAX))
-    horizons = rq.needed_horizons(steps)
-    forecasts = arima.forecast(models.join(horizons, KEY), F.col("horizon"))
+    forecasts = arima.forecast(models.join(rq.needed_steps(steps), KEY), F.col("steps"))
     return rq.attach_forecasts(steps, forecasts), models
 
 
@@ -98,15 +97,14 @@ def global_lag_model(spark: SparkSession, base_dir: str) -> DataFrame:
     per junction on its validation rows.  Indicators drop hour 0 and Sunday,
     which the intercept covers.
     """
-    model = jobs._model(spark, base_dir)
-    lags = series.lag_features(model, 10)
-    split = series.chronological_split(model).select(KEY, "ts", "is_train")
-    rows = lags.join(split, [KEY, "ts"])
+    names = [f"lag_{i}" for i in range(1, 11)]
+    lags = [F.lag("Vehicles", i).over(series.by_time()).alias(name) for i, name in enumerate(names, start=1)]
+    rows = series.chronological_split(jobs._model(spark, base_dir).select("*", *lags), keep=names)
     hour, dow = F.hour("ts"), F.dayofweek("ts")
     indicators = [F.when(hour == h, 1.0).otherwise(0.0).alias(f"h{h}") for h in range(1, 24)]
     indicators += [F.when(dow == w, 1.0).otherwise(0.0).alias(f"w{w}") for w in range(2, 8)]
     lag_cols = [F.col(f"lag_{i}").cast("double").alias(f"lag_{i}") for i in range(1, 11)]
-    design = rows.select(KEY, "is_train", F.col("Vehicles").cast("double").alias("label"), *lag_cols, *indicators)
+    design = cut_lineage(rows.select(KEY, "is_train", F.col("Vehicles").cast("double").alias("label"), *lag_cols, *indicators))
     features = [c for c in design.columns if c not in (KEY, "is_train", "label")]
     fitted, _ = _linear_fit(design.filter("is_train"), features, "label")
     val = VectorAssembler(inputCols=features, outputCol="features").transform(design.filter(~F.col("is_train")))
@@ -128,7 +126,7 @@ def replay_feed(spark: SparkSession, base_dir: str, batch_size: int = 1000, outp
     """
     raw = read_table(spark, base_dir, "traffic_counts")
     sendable = usable_rows(raw).filter(F.col("Vehicles").isNotNull())
-    lines = cut_lineage(sinks.replay_lines(sendable, batch_size))
+    lines = sinks.replay_lines(sendable, batch_size)
     sinks.write_replay_batches(lines, f"{output_dir or run_dir(spark, 'replay_feed')}/batches")
     return lines
 
@@ -138,50 +136,58 @@ def replay_feed(spark: SparkSession, base_dir: str, batch_size: int = 1000, outp
 
 
 def _feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return st.read_feed_stream(spark, base_dir, "feed_lines.parquet")
+    # A stream's plain path must be a folder; as a pattern it may also be a single file.
+    return st.read_feed_stream(spark, table_path(base_dir, "{feed_lines}"))
 
 
-def land(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
-    """Drain the feed into accepted and quarantine tables; return their paths."""
-    out = run_dir(spark, name)
+def land(spark: SparkSession, base_dir: str, out: str) -> tuple[str, str]:
+    """Drain what is new in the feed into accepted and quarantine tables under ``out``; return their paths."""
     accepted, rejected = f"{out}/accepted", f"{out}/quarantine"
     st.drain(st.land_feed(_feed_stream(spark, base_dir), accepted, rejected, f"{out}/_checkpoints"))
     return accepted, rejected
 
 
-def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the feed as a stream and return the accepted records table."""
-    accepted, _ = land(spark, base_dir, "stream_ingest")
+def stream_ingest(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the feed as a stream and return the accepted records table.
+
+    Tables and checkpoints lie in ``output_dir``, a fresh run folder when not
+    given.  A later call with the same folder goes on where the last one
+    stopped.  This holds for all streaming jobs here.
+    """
+    accepted, _ = land(spark, base_dir, output_dir or run_dir(spark, "stream_ingest"))
     return st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
 
 
-def _run_keyed(spark: SparkSession, base_dir: str, name: str, updates, keys: list[str], schema: str) -> DataFrame:
+def _run_keyed(spark: SparkSession, base_dir: str, out: str, updates, keys: list[str], schema: str) -> DataFrame:
     """Land the feed, then keep a keyed running table over the landed records."""
-    out = run_dir(spark, name)
-    accepted = f"{out}/accepted"
-    st.drain(st.land_feed(_feed_stream(spark, base_dir), accepted, f"{out}/quarantine", f"{out}/_checkpoints"))
-    if st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA).isEmpty():
-        return spark.createDataFrame([], schema)
+    accepted, _ = land(spark, base_dir, out)
+    landed = st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
+    if landed.isEmpty():
+        return updates(landed)
     records = st.read_landed_stream(spark, accepted)
     st.drain([st.run_changelog(updates(records), f"{out}/changelog", f"{out}/_checkpoints/table")])
     return st.latest_version(spark, f"{out}/changelog", keys, schema)
 
 
-def stream_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_keyed(spark, base_dir, "stream_hourly_counts", st.hourly_counts_updates, [KEY, "ts"], st.HOURLY_SCHEMA)
+def stream_hourly_counts(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    out = output_dir or run_dir(spark, "stream_hourly_counts")
+    return _run_keyed(spark, base_dir, out, st.hourly_counts_updates, [KEY, "ts"], st.HOURLY_SCHEMA)
 
 
-def stream_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_keyed(spark, base_dir, "stream_dedupe", st.latest_record_updates, [KEY, "ts"], st.LATEST_SCHEMA)
+def stream_dedupe(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    out = output_dir or run_dir(spark, "stream_dedupe")
+    return _run_keyed(spark, base_dir, out, st.latest_record_updates, [KEY, "ts"], st.LATEST_SCHEMA)
 
 
-def stream_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_keyed(spark, base_dir, "stream_profile", st.profile_updates, [], st.PROFILE_SCHEMA)
+def stream_profile(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row, also for an empty feed."""
+    out = output_dir or run_dir(spark, "stream_profile")
+    return _run_keyed(spark, base_dir, out, st.profile_updates, [], st.PROFILE_SCHEMA)
 
 
-def train_when_complete(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_when_complete(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drain the feed, then release the records of sessions that closed cleanly."""
-    accepted, _ = land(spark, base_dir, "train_when_complete")
+    accepted, _ = land(spark, base_dir, output_dir or run_dir(spark, "train_when_complete"))
     records = st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
     return fr.train_when_complete(records, read_table(spark, base_dir, "feed_sessions"))
 
@@ -195,8 +201,7 @@ def ingest_and_forecast(spark: SparkSession, base_dir: str, output_dir: str | No
     Returns Junction, step, ts, forecast, mae.
     """
     out = output_dir or run_dir(spark, "ingest_and_forecast")
-    accepted, rejected = f"{out}/accepted", f"{out}/quarantine"
-    st.drain(st.land_feed(_feed_stream(spark, base_dir), accepted, rejected, f"{out}/_checkpoints"))
+    accepted, _ = land(spark, base_dir, out)
     records = st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
     released = fr.train_when_complete(records, read_table(spark, base_dir, "feed_sessions"))
     reports.profile(released.select(KEY, "ts", "Vehicles").distinct()).write.mode("overwrite").parquet(f"{out}/profile")

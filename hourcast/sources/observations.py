@@ -59,12 +59,11 @@ def dedupe_observations(raw: DataFrame) -> DataFrame:
     """Distinct readings with their copy count and a conflict flag.
 
     ``conflict`` is true when another distinct reading has the same junction
-    and time but a different count.  Rows are hash-partitioned once by
-    (Junction, ts): that placement serves both the merge of copies and the
-    conflict window, so the readings cross the network once, and a busy
-    junction still spreads over its many reading times.
+    and time but a different count.  Copies are merged before they cross the
+    network, so a reading that was resent very often is no burden for the task
+    that gets it.
     """
-    readings = _merge_copies(usable_rows(raw).repartition("Junction", "ts"))
+    readings = _merge_copies(usable_rows(raw))
     same_instant = Window.partitionBy("Junction", "ts")
     n_at_instant = F.count(F.lit(1)).over(same_instant)
     return readings.select(

@@ -50,7 +50,7 @@ def test_forecasts_attach_by_step_and_keep_repeats(spark):
     forecasts = spark.createDataFrame([(1, k, datetime(2024, 1, 1, 2 + k), float(k * 10)) for k in (1, 2, 3)], "Junction bigint, step int, ts timestamp, forecast double")
     out = sorted((r["ID"], r["forecast"]) for r in rq.attach_forecasts(steps, forecasts).collect())
     assert out == [("a", 30.0), ("a", 30.0), ("c", None)]
-    assert rq.needed_horizons(steps).first()["horizon"] == 3
+    assert rq.needed_steps(steps).first()["steps"][-1] == 3
 
 
 def test_replay_lines_are_numbered_in_send_order_and_batched(spark):
