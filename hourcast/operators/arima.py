@@ -53,10 +53,10 @@ from hourcast.session import cut_lineage
 # The 18 candidate orders of the order search: p 1..3, d 0..1, q 0..2.
 GRID = [(p, d, q) for p in (1, 2, 3) for d in (0, 1) for q in (0, 1, 2)]
 LONG_ORDER = 10
+# Rounding error of a mean of squares, relative to it.
+ROUNDING = 1e-12
 # Eigenvalues below this share of the largest one count as zero: the system is
 # singular and the minimum-norm solution is used.
-#: Rounding error of a mean of squares, relative to it.
-ROUNDING = 1e-12
 RCOND = 1e-12
 
 # The per-series solve and the forecast recursion run in Python workers.
@@ -322,7 +322,7 @@ def _finite(*arrays) -> bool:
 
 
 def _fit(levels: _Levels, p: int, d: int, q: int, s: int, k: int, fit_intercept: bool) -> dict:
-    result = {"intercept": None, "ar": None, "ma": None, "status": STATUS_OK, "c1": None, "a1": None, "b0": None, "beta": None}
+    result = {"intercept": None, "ar": None, "ma": None, "status": STATUS_OK, "c1": None, "a1": None, "b0": None, "beta": None, "sigma2": None}
     n2, mu2, cov2 = levels.z_stats(d, k)
     result["n_obs"] = n2
     singular = False
@@ -373,13 +373,17 @@ def _fit(levels: _Levels, p: int, d: int, q: int, s: int, k: int, fit_intercept:
     if not _finite(b, np.array([c2])):
         result["status"] = STATUS_NONFINITE
         return result
+    b0, beta = float(c2 + b @ const), (b @ tmat)[1:]
+    error = np.append(1.0, -beta)
+    sigma2 = float(error @ cov2 @ error + (error @ mu2 - b0) ** 2)
     result.update(
         intercept=c2 if fit_intercept else None,
         ar=[float(v) for v in b[:p]],
         ma=[float(v) for v in b[p:]],
         status=STATUS_RANK if singular else STATUS_OK,
-        b0=float(c2 + b @ const),
-        beta=[float(v) for v in (b @ tmat)[1:]],
+        b0=b0,
+        beta=[float(v) for v in beta],
+        sigma2=sigma2 if sigma2 > noise else 0.0,
     )
     return result
 
@@ -416,6 +420,7 @@ MODEL_FIELDS = [
     T.StructField("a1", T.ArrayType(T.DoubleType())),
     T.StructField("b0", T.DoubleType()),
     T.StructField("beta", T.ArrayType(T.DoubleType())),
+    T.StructField("sigma2", T.DoubleType()),
 ]
 STATE_FIELDS = [
     T.StructField("last_ts", T.TimestampType()),
@@ -466,7 +471,8 @@ def fit_orders(
     ``model_frame`` with at least ``frame_depth`` lags.  Returns one model row
     per key and order: p, d, q, intercept, ar, ma, n_obs (stage-2 training
     rows), status, and the internal columns c1, a1 (stage 1), b0 and beta
-    (the one-step predictor: a constant plus weights on z lags 1..K).  With
+    (the one-step predictor: a constant plus weights on z lags 1..K) and
+    sigma2 (its mean squared error on the stage-2 training rows).  With
     ``with_state`` it adds last_ts and the state a forecast starts from.
     """
     keys = list(keys)
@@ -536,6 +542,33 @@ def score_models(frame: DataFrame, models: DataFrame, keys: Sequence[str] = (KEY
     )
 
 
+def summed_mae(frame: DataFrame, models: DataFrame, keys: Sequence[str] = (KEY,), k_max: int = 5) -> DataFrame:
+    """``mae_summed`` per key: the holdout error when predicted changes are added up from the last training value.
+
+    Errors then build up over the validation rows.  For models with d = 1.
+    """
+    keys = list(keys)
+    rows = frame.filter("is_val").join(models.filter(F.col("status").isin(*USABLE)).select(*keys, "d", "b0", "beta"), keys)
+    so_far = Window.partitionBy(*keys).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("ys")[1]
+    level = F.first(before).over(so_far) + F.sum(one_step_prediction(k_max) - before).over(so_far)
+    return rows.select(*keys, F.abs(F.col("y") - level).alias("_err")).groupBy(*keys).agg(F.avg("_err").alias("mae_summed"))
+
+
+def score_later(models: DataFrame, history: DataFrame, later: DataFrame, k_max: int = 5) -> DataFrame:
+    """Score fitted models one step ahead on the hours of ``later`` that follow each series' ``history``.
+
+    Lags count rows and cross from one into the other.  Returns what
+    ``score_models`` does, for series that have both parts.
+    """
+    ends = history.groupBy(KEY).agg(F.max("ts").alias("last_ts"))
+    new = later.join(ends, KEY).filter("ts > last_ts").drop("last_ts")
+    both = history.select(KEY, "ts", "Vehicles").unionByName(new.select(KEY, "ts", "Vehicles"))
+    frame = model_frame(both, k_max + 2, with_split=False).join(ends, KEY)
+    frame = frame.withColumn("is_val", (F.col("pos") >= 1) & (F.col("ts") > F.col("last_ts")))
+    return score_models(frame, models.join(new, KEY, "left_semi"), [KEY], k_max)
+
+
 def best_order(scores: DataFrame, keys: Sequence[str] = (KEY,), digits: int = 6) -> DataFrame:
     """Winner per key: least mae rounded to ``digits``, then smallest p, d, q; nulls when none."""
     keys = list(keys)
@@ -626,6 +659,32 @@ def forecast(models: DataFrame, horizon: int | Column = 24, keys: Sequence[str]
     return each.select(*keys, step.alias("step"), plus_hours("last_ts", step).alias("ts"), "forecast")
 
 
+def shock_growth(ar: Sequence[float], ma: Sequence[float], d: int, horizon: int) -> np.ndarray:
+    """Error variance of forecasts 1..horizon steps ahead when shocks have variance 1."""
+    effect = np.zeros(horizon)
+    for i in range(horizon):
+        effect[i] = 1.0 if i == 0 else (ma[i - 1] if i <= len(ma) else 0.0)
+        effect[i] += sum(ar[j - 1] * effect[i - j] for j in range(1, min(i, len(ar)) + 1))
+    for _ in range(d):
+        effect = np.cumsum(effect)
+    return np.cumsum(effect**2)
+
+
+def forecast_ranges(models: DataFrame, horizon: int = 24, width: float = 1.96, keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """``forecast`` with ``lower`` and ``upper``, ``width`` standard errors away; 1.96 covers 95% of normal errors."""
+    keys = list(keys)
+    models = cut_lineage(models.filter(F.col("status").isin(*USABLE)))
+
+    @F.pandas_udf("array<double>")
+    def growth(ar: pd.Series, ma: pd.Series, d: pd.Series) -> pd.Series:
+        return pd.Series([shock_growth(*model, horizon) for model in zip(ar, ma, d)], dtype=object)
+
+    spread = models.select(*keys, "sigma2", growth("ar", "ma", "d").alias("growth"))
+    half = F.lit(width) * F.sqrt(F.col("sigma2") * F.col("growth")[F.col("step") - 1])
+    ahead = forecast(models, horizon, keys).join(spread, keys)
+    return ahead.select(*keys, "step", "ts", "forecast", (F.col("forecast") - half).alias("lower"), (F.col("forecast") + half).alias("upper"))
+
+
 # ---------------------------------------------------------------------------
 # Convenience wrappers used by the jobs
 

@@ -37,6 +37,24 @@ def approx_profile(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     return readings.agg(*_profile_aggs(F.approx_count_distinct(KEY, rsd).alias("junctions_approx")))
 
 
+def forecast_accuracy(answered: DataFrame, actual: DataFrame) -> DataFrame:
+    """Per junction: requested times, those forecast, those also counted later, and the mean and signed mean error.
+
+    ``answered`` has Junction, ts and forecast for each request; repeated
+    requests count once.  ``actual`` is the hourly series of a later export.
+    """
+    asked = answered.filter(F.col(KEY).isNotNull() & F.col("ts").isNotNull()).groupBy(KEY, "ts").agg(F.max("forecast").alias("forecast"))
+    finite = F.when(F.abs("forecast") < float("inf"), F.col("forecast"))
+    error = finite - F.col("Vehicles")
+    return asked.join(actual.select(KEY, "ts", "Vehicles"), [KEY, "ts"], "left").groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("requested"),
+        F.count(finite).alias("forecasted"),
+        F.count(error).alias("scored"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"),
+    )
+
+
 def seasonal_profile(series: DataFrame) -> DataFrame:
     """Mean volume per junction, day of week (Sunday 1) and hour of day."""
     return series.groupBy(KEY, F.dayofweek("ts").alias("dayofweek"), F.hour("ts").alias("hour")).agg(

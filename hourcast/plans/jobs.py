@@ -339,6 +339,11 @@ def forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return arima.forecast(models, HORIZON)
 
 
+def forecast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next 24 hours per junction with a range that holds 95% of outcomes."""
+    return arima.forecast_ranges(arima.fit_forecasting_models(_model(spark, base_dir), [ORDER_211]), HORIZON)
+
+
 def history_with_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     model = _model_written(spark, base_dir)
     models = arima.fit_forecasting_models(model, [ORDER_211])
@@ -382,6 +387,23 @@ def arima_naive_baselines(model: DataFrame, split: DataFrame, scores: DataFrame)
     return base.join(scores.select(KEY, F.col("mae").alias("mae_arima")), KEY, "left")
 
 
+def model_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of each junction's fitted model on a later export beside its holdout error, to see which to refit."""
+    history = _model_written(spark, base_dir)
+    later = cut_lineage(series.model_series(series.hourly_series(read_table(spark, base_dir, "later_counts"))))
+    models = cut_lineage(arima.fit_orders(arima.model_frame(history, arima.frame_depth([ORDER_211]), with_split=False), [ORDER_211]))
+    new = arima.score_later(models, history, later, arima.max_lag([ORDER_211]))
+    holdout = arima.holdout_scores(history, [ORDER_211]).select(KEY, F.col("mae").alias("mae_holdout"))
+    return new.join(holdout, KEY, "left").select(
+        KEY,
+        "status",
+        F.col("n_val").alias("n_new"),
+        F.col("mae").alias("mae_new"),
+        "mae_holdout",
+        F.when(F.col("mae_holdout") != 0, F.col("mae") / F.col("mae_holdout")).alias("ratio"),
+    )
+
+
 def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """ARIMA(2,1,1) holdout error at train shares 0.5..0.9, one fit per junction and share."""
     model = _model_written(spark, base_dir)

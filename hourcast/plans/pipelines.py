@@ -7,6 +7,8 @@ it returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from hourcast.session import cut_lineage, run_dir
 from hourcast.sources import requests as rq
 from hourcast.sources import sinks
 from hourcast.sources.observations import usable_rows
-from hourcast.sources.tables import read_table, table_path
+from hourcast.sources.tables import OBSERVATIONS, REQUESTS, read_csv, read_table, table_path
 from hourcast.streaming import ingest as st
 
 GRID_MAX = (3, 1, 2)  # largest p, d and q of the order search
@@ -42,26 +44,48 @@ def forecast_requests_with_orders(model: DataFrame, requests: DataFrame, orders:
     return rq.attach_forecasts(steps, forecasts), models
 
 
-def auto_forecast(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def answer_requests(export: DataFrame, requests: DataFrame, out: str) -> DataFrame:
     """Choose each junction's order from 18 candidates, refit it, forecast every request.
 
-    Steps: hourly model series (written once and reused), holdout scores of
-    all candidates, the winner per junction, the winner's Hannan–Rissanen fit
-    on the whole series, forecasts for each request row.  Writes the
-    predictions as CSV (header ID,Vehicles) and history plus forecasts for
-    charts under ``output_dir`` (a fresh run folder in the checkpoint folder
-    when not given), and returns (ID, Vehicles) per request row, repeats kept.
+    Steps: hourly model series of the ``export`` (written once and reused),
+    holdout scores of all candidates, the winner per junction, the winner's
+    Hannan–Rissanen fit on the whole series, forecasts for each request row.
+    Writes the predictions as CSV (header ID,Vehicles) and history plus
+    forecasts for charts under ``out``, and returns ID, Junction, ts and
+    forecast per request row, repeats kept.
     """
-    out = output_dir or run_dir(spark, "auto_forecast")
-    model = cut_lineage(jobs._model(spark, base_dir))
+    model = cut_lineage(series.model_series(series.hourly_series(export)))
     winners = cut_lineage(arima.best_order(arima.holdout_scores(model, arima.GRID)).filter(F.col("p").isNotNull()))
-    requests = read_table(spark, base_dir, "forecast_requests")
     attached, models = forecast_requests_with_orders(model, requests, winners)
-    predictions = cut_lineage(attached.select("ID", F.col("forecast").alias("Vehicles")))
-    sinks.write_predictions_csv(predictions, f"{out}/predictions")
+    answered = cut_lineage(attached)
+    sinks.write_predictions_csv(answered.select("ID", F.col("forecast").alias("Vehicles")), f"{out}/predictions")
     chart = jobs.arima_history_with_forecast(model, arima.forecast(models, jobs.HORIZON))
     chart.write.mode("overwrite").parquet(f"{out}/history_with_forecast")
-    return predictions
+    return answered
+
+
+def auto_forecast(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast every request and return (ID, Vehicles) per request row.
+
+    The files of ``answer_requests`` go to ``output_dir``, a fresh run folder
+    in the checkpoint folder when not given.
+    """
+    export, requests = read_table(spark, base_dir, "traffic_counts"), read_table(spark, base_dir, "forecast_requests")
+    answered = answer_requests(export, requests, output_dir or run_dir(spark, "auto_forecast"))
+    return answered.select("ID", F.col("forecast").alias("Vehicles"))
+
+
+def forecast_accuracy(
+    spark: SparkSession, export_csv: str, requests_csv: str, later: DataFrame, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast the requests in one CSV export from the readings in another, and score them on a ``later`` export.
+
+    Both are files or folders with a header row.  One row per junction that
+    was asked for; see ``reports.forecast_accuracy``.
+    """
+    export, requests = read_csv(spark, export_csv, OBSERVATIONS), read_csv(spark, requests_csv, REQUESTS)
+    answered = answer_requests(export, requests, output_dir or run_dir(spark, "forecast_accuracy"))
+    return reports.forecast_accuracy(answered, series.hourly_series(later))
 
 
 # ---------------------------------------------------------------------------
@@ -124,13 +148,15 @@ def replay_feed(spark: SparkSession, base_dir: str, batch_size: int = 1000, outp
 
     The batches go to ``output_dir/batches`` (a fresh run folder when not given).
     """
-    raw = read_table(spark, base_dir, "traffic_counts")
-    sendable = usable_rows(raw).filter(F.col("Vehicles").isNotNull())
-    lines = sinks.replay_lines(sendable, batch_size)
+    lines = sendable_lines(read_table(spark, base_dir, "traffic_counts"), batch_size)
     sinks.write_replay_batches(lines, f"{output_dir or run_dir(spark, 'replay_feed')}/batches")
     return lines
 
 
+def sendable_lines(export: DataFrame, batch_size: int) -> DataFrame:
+    return sinks.replay_lines(usable_rows(export).filter(F.col("Vehicles").isNotNull()), batch_size)
+
+
 # ---------------------------------------------------------------------------
 # Streaming feed jobs
 
@@ -140,11 +166,10 @@ def _feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.read_feed_stream(spark, table_path(base_dir, "{feed_lines}"))
 
 
-def land(spark: SparkSession, base_dir: str, out: str) -> tuple[str, str]:
-    """Drain what is new in the feed into accepted and quarantine tables under ``out``; return their paths."""
-    accepted, rejected = f"{out}/accepted", f"{out}/quarantine"
-    st.drain(st.land_feed(_feed_stream(spark, base_dir), accepted, rejected, f"{out}/_checkpoints"))
-    return accepted, rejected
+def land(lines: DataFrame, out: str) -> DataFrame:
+    """Drain what is new in a stream of feed lines into ``out/accepted`` and ``out/quarantine``; return all accepted records."""
+    st.drain(st.land_feed(lines, f"{out}/accepted", f"{out}/quarantine", f"{out}/_checkpoints"))
+    return st.read_landed(lines.sparkSession, f"{out}/accepted", st.ACCEPTED_SCHEMA)
 
 
 def stream_ingest(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -154,17 +179,15 @@ def stream_ingest(spark: SparkSession, base_dir: str, output_dir: str | None = N
     given.  A later call with the same folder goes on where the last one
     stopped.  This holds for all streaming jobs here.
     """
-    accepted, _ = land(spark, base_dir, output_dir or run_dir(spark, "stream_ingest"))
-    return st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
+    return land(_feed_stream(spark, base_dir), output_dir or run_dir(spark, "stream_ingest"))
 
 
 def _run_keyed(spark: SparkSession, base_dir: str, out: str, updates, keys: list[str], schema: str) -> DataFrame:
     """Land the feed, then keep a keyed running table over the landed records."""
-    accepted, _ = land(spark, base_dir, out)
-    landed = st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
+    landed = land(_feed_stream(spark, base_dir), out)
     if landed.isEmpty():
         return updates(landed)
-    records = st.read_landed_stream(spark, accepted)
+    records = st.read_landed_stream(spark, f"{out}/accepted")
     st.drain([st.run_changelog(updates(records), f"{out}/changelog", f"{out}/_checkpoints/table")])
     return st.latest_version(spark, f"{out}/changelog", keys, schema)
 
@@ -187,11 +210,24 @@ def stream_profile(spark: SparkSession, base_dir: str, output_dir: str | None =
 
 def train_when_complete(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drain the feed, then release the records of sessions that closed cleanly."""
-    accepted, _ = land(spark, base_dir, output_dir or run_dir(spark, "train_when_complete"))
-    records = st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
+    records = land(_feed_stream(spark, base_dir), output_dir or run_dir(spark, "train_when_complete"))
     return fr.train_when_complete(records, read_table(spark, base_dir, "feed_sessions"))
 
 
+def forecast_records(records: DataFrame, out: str, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Profile feed records, fit (2,1,1) per junction and forecast 24 hours, with what ``score`` finds for each model series.
+
+    Writes the profile and the forecasts (CSV under ``run_id=yyyyMMdd_HHmmss``) to ``out``.
+    """
+    reports.profile(records.select(KEY, "ts", "Vehicles").distinct()).write.mode("overwrite").parquet(f"{out}/profile")
+    model = cut_lineage(series.model_series(fr.feed_series(records)))
+    models = arima.fit_forecasting_models(model, [jobs.ORDER_211])
+    result = cut_lineage(arima.forecast(models, jobs.HORIZON).join(score(model), KEY, "left"))
+    stamp = records.sparkSession.range(1).select(sinks.run_stamp().alias("s")).first()["s"]
+    sinks.write_run_csv(result, f"{out}/forecasts", stamp)
+    return result
+
+
 def ingest_and_forecast(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the feed, keep complete sessions, profile, score (2,1,1) and forecast 24 hours.
 
@@ -201,16 +237,36 @@ def ingest_and_forecast(spark: SparkSession, base_dir: str, output_dir: str | No
     Returns Junction, step, ts, forecast, mae.
     """
     out = output_dir or run_dir(spark, "ingest_and_forecast")
-    accepted, _ = land(spark, base_dir, out)
-    records = st.read_landed(spark, accepted, st.ACCEPTED_SCHEMA)
+    records = land(_feed_stream(spark, base_dir), out)
     released = fr.train_when_complete(records, read_table(spark, base_dir, "feed_sessions"))
-    reports.profile(released.select(KEY, "ts", "Vehicles").distinct()).write.mode("overwrite").parquet(f"{out}/profile")
-    hourly = fr.feed_series(released)
-    model = cut_lineage(series.model_series(hourly))
-    scores = arima.holdout_scores(model, [jobs.ORDER_211]).select(KEY, "mae")
-    models = cut_lineage(arima.fit_forecasting_models(model, [jobs.ORDER_211]))
-    result = arima.forecast(models, jobs.HORIZON).join(scores, KEY, "left")
-    result = cut_lineage(result.select(KEY, "step", "ts", "forecast", "mae"))
-    stamp = spark.range(1).select(sinks.run_stamp().alias("s")).first()["s"]
-    sinks.write_run_csv(result, f"{out}/forecasts", stamp)
-    return result
+    return forecast_records(released, out, lambda model: arima.holdout_scores(model, [jobs.ORDER_211]).select(KEY, "mae"))
+
+
+def ingest_text_and_forecast(spark: SparkSession, lines_dir: str, output_dir: str) -> DataFrame:
+    """Ingest a finished feed of JSON text files and forecast 24 hours per junction.
+
+    ``lines_dir`` holds the files, in subfolders or not.  A later call with
+    the same ``output_dir`` takes in only files that are new.  Returns
+    Junction, step, ts, forecast, mae and mae_summed (see ``arima.summed_mae``).
+    """
+    return forecast_records(land(st.read_text_stream(spark, lines_dir, session_id=1), output_dir), output_dir, _both_errors)
+
+
+def _both_errors(model: DataFrame) -> DataFrame:
+    orders = [jobs.ORDER_211]
+    frame = arima.model_frame(model, arima.frame_depth(orders))
+    models = cut_lineage(arima.fit_orders(frame, orders))
+    scores = arima.score_models(frame, models, [KEY], arima.max_lag(orders)).select(KEY, "mae")
+    return scores.join(arima.summed_mae(frame, models, [KEY], arima.max_lag(orders)), KEY, "left")
+
+
+def replay_and_forecast(spark: SparkSession, export_csv: str, output_dir: str | None = None) -> DataFrame:
+    """Replay a CSV export as JSON text batches, then ingest these and forecast from them alone.
+
+    ``output_dir`` must not hold an earlier replay; after a break, go on with
+    ``ingest_text_and_forecast`` on its folder ``batches``.
+    """
+    out = output_dir or run_dir(spark, "replay_and_forecast")
+    lines = sendable_lines(read_csv(spark, export_csv, OBSERVATIONS), batch_size=1000)
+    sinks.write_replay_batches(lines, f"{out}/batches", mode="error")
+    return ingest_text_and_forecast(spark, f"{out}/batches", out)

@@ -91,9 +91,15 @@ def jsonl_scan(lines: DataFrame) -> DataFrame:
     return accepted_records(classify_lines(lines))
 
 
-def read_jsonl_text(spark, path: str) -> DataFrame:
-    """Read newline-delimited JSON files as a ``value`` column, one row per line.
+def text_lines(files: DataFrame, session_id: int) -> DataFrame:
+    """Lines of JSON text files, from a batch or streaming read with ``text``, as feed lines of one session.
 
-    A last line without a trailing newline is still a line.
+    A line counts as received when its file was written.  Text files don't
+    number their lines, so ``line_no`` is null.
     """
-    return spark.read.text(path)
+    return files.select(
+        F.lit(session_id).cast("bigint").alias("session_id"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp").alias("received_at"),
+        "value",
+    )

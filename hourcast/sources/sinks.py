@@ -72,13 +72,13 @@ def replay_lines(sendable: DataFrame, batch_size: int = 1000) -> DataFrame:
     )
 
 
-def write_replay_batches(lines: DataFrame, path: str) -> None:
+def write_replay_batches(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """One folder per batch (``batch=<n>``), its lines in order in one text file."""
     (
         lines.repartition("batch")
         .sortWithinPartitions("batch", "position")
         .select("batch", F.col("line").alias("value"))
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("batch")
         .text(path)
     )

@@ -75,6 +75,7 @@ EVENTS = T.StructType(
 
 SCHEMAS = {
     "traffic_counts": OBSERVATIONS,
+    "later_counts": OBSERVATIONS,
     "forecast_requests": REQUESTS,
     "junctions": JUNCTIONS,
     "feed_lines": FEED_LINES,
@@ -103,5 +104,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export with a header and a declared schema."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    """Read a CSV export with a header and a declared schema; quotes within a quoted value are doubled.
+
+    Values can't hold line breaks, so that one large file is read by many tasks.
+    """
+    return spark.read.options(header=True, escape='"').schema(schema).csv(path)
