@@ -4,11 +4,17 @@ Every word is hidden in turn and predicted from the words on both sides.  The
 sum of the log-probabilities is the document's score: fluent text scores high
 for its length, shuffled or foreign text low.
 
-The network predicts the class of the hidden word from the classes beside it,
-and the word itself by its share of its class, so a prediction is cheap.  The
-network sees every position of the corpus: Spark counts all triples of left
-class, hidden class and right class, and since there are only so many of them,
-numpy can train on the counts of the whole corpus at once.
+Two predictions are mixed.  The first is how often the word follows its left
+neighbour in the corpus.  Each pair's count is lowered by one, so a pair seen
+once, perhaps only in the scored text itself, doesn't predict itself.  What
+that takes away goes to the second prediction: a network gives the class of
+the hidden word from the classes on both sides, and the word has its share of
+its class.  Frequent words have a class each, other words share one by their
+ending, and there are more classes the more words the corpus has.
+
+Counts of words and pairs are exact and stay in a Spark table.  Its rows are
+ranges of words with packed arrays, and it grows with the corpus.  For scoring,
+documents are dealt into parts, and each part gets the counts that it needs.
 """
 
 from __future__ import annotations
@@ -22,50 +28,147 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourcast.llm.words import hash_words, slices
+from hourcast.llm.words import hash_words, mixed, slices
+from hourcast.session import cut_lineage
 
-#: Words are told apart by this many bits of their hash.
-WORD_BITS = 18
+#: Words are told apart by this many bits of their hash, and packed into as many.
+WORD_BITS = 48
 
-#: Classes: the most frequent words have one each, the others share bands of equal frequency, and the last is a text's edge.
-FREQUENT, BANDS = 48, 15
-CLASSES = FREQUENT + BANDS + 1
-EDGE = CLASSES - 1
+#: The word before the first and after the last one of a text.
+EDGE = 0
 
+#: Bytes of text in a part, about.
+PART_BYTES = 12 << 20
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The class of every word and the logarithm of the word's share of its class."""
-
-    word_class: np.ndarray
-    log_share: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray) -> Vocabulary:
-        """Sort words into classes by how often they occur; each count is raised by one, so any word is possible."""
-        counts = counts.astype(np.float64) + 1
-        order = np.argsort(-counts, kind="stable")
-        rare = np.cumsum(counts[order[FREQUENT:]])
-        word_class = np.empty(len(counts), dtype=np.int64)
-        word_class[order[:FREQUENT]] = np.arange(FREQUENT)
-        word_class[order[FREQUENT:]] = FREQUENT + np.minimum(rare / rare[-1] * BANDS, BANDS - 1).astype(np.int64)
-        total = np.bincount(word_class, weights=counts, minlength=CLASSES)
-        return cls(word_class, np.log(counts / total[word_class]))
-
-
-def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+#: Words without a class of their own share one by so many last bytes.
+ENDING = 3
+
+PAIRS = "bucket int, part int, left binary, right binary, n binary"
+COUNTS = "words binary, word_n binary, kept binary, left binary, right binary, n binary"
+
+
+def pack(words: np.ndarray) -> bytes:
+    return np.ascontiguousarray(words, dtype="<u8").view(np.uint8).reshape(-1, 8)[:, : WORD_BITS // 8].tobytes()
+
+
+def unpack(column: pa.ChunkedArray) -> np.ndarray:
+    packed = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, WORD_BITS // 8)
+    words = np.zeros((len(packed), 8), dtype=np.uint8)
+    words[:, : WORD_BITS // 8] = packed
+    return words.view("<u8").reshape(-1)
+
+
+def numbers(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype="<i8")
+
+
+def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, starts = hash_words(texts)
-    return (words >> np.uint64(64 - WORD_BITS)).astype(np.int64), starts
+    return words >> np.uint64(64 - WORD_BITS), starts
+
+
+def neighbours(words: np.ndarray, starts: np.ndarray, edge: int = EDGE) -> tuple[np.ndarray, np.ndarray]:
+    """What stands left and right of every word; texts end at edges."""
+    left, right = np.full_like(words, edge), np.full_like(words, edge)
+    left[1:], right[:-1] = words[:-1], words[1:]
+    filled = np.diff(starts) > 0
+    left[starts[:-1][filled]], right[starts[1:][filled] - 1] = edge, edge
+    return left, right
+
+
+def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mixed(mixed(left * np.uint64(0x9E3779B97F4A7C15)) + right)
+
+
+def sum_pairs(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair once, with the sum of its ``n``, in the order of ``left``."""
+    if not len(left):
+        return left, right, n
+    keys = pair_keys(left, right)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    n, order = np.add.reduceat(n[order], first), order[first]
+    by_left = np.argsort(left[order])
+    order = order[by_left]
+    return left[order], right[order], n[by_left]
+
+
+def text_pairs(texts: pa.Array, part: int, buckets: int) -> pa.RecordBatch:
+    """Count the neighbours in ``texts``, edges included; one row for each range of left words."""
+    words, starts = word_ids(texts)
+    left, right = neighbours(words, starts)
+    last = right == EDGE
+    left, right = np.concatenate((left, words[last])), np.concatenate((words, right[last]))
+    left, right, n = sum_pairs(left, right, np.ones(len(left), dtype=np.int64))
+    ends = np.searchsorted(left * np.uint64(buckets) >> np.uint64(WORD_BITS), np.arange(buckets + 1))
+    rows = [
+        (bucket, part, pack(left[a:b]), pack(right[a:b]), n[a:b].astype("<i8").tobytes())
+        for bucket, (a, b) in enumerate(zip(ends, ends[1:]))
+        if a < b
+    ]
+    columns = list(zip(*rows)) or [()] * 5
+    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["bucket", "part", "left", "right", "n"])
+
+
+def count_pairs(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
+    """For each range of words: the words with their counts, and all pairs that occur more than once.
+
+    ``kept`` is what a word's pairs with a following word still count when
+    each is lowered by one.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(0), PART_BYTES):
+                yield text_pairs(part, 0, buckets)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        left, right, n = sum_pairs(unpack(rows["left"]), unpack(rows["right"]), numbers(rows["n"]))
+        words, first = np.unique(left, return_index=True)
+        kept = np.add.reduceat(np.where(right == EDGE, 0, n - 1), first)
+        often = (n > 1) & (right != EDGE)
+        own = [pack(words), np.add.reduceat(n, first).tobytes(), kept.tobytes(), pack(left[often]), pack(right[often]), n[often].tobytes()]
+        names = [name.split()[0] for name in COUNTS.split(", ")]
+        return pa.table({"bucket": rows["bucket"][:1]} | {name: pa.array([x], pa.binary()) for name, x in zip(names, own)})
+
+    pairs = docs.select(text_col).mapInArrow(count, PAIRS)
+    return cut_lineage(pairs.groupBy("bucket").applyInArrow(merge, f"bucket int, {COUNTS}"))
+
+
+def frequent_words(counts: DataFrame, most: int) -> np.ndarray:
+    """The ``most`` frequent words, sorted by their number."""
 
+    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                words, n = unpack(batch.column(0)[i : i + 1]), numbers(batch.column(1)[i : i + 1])
+                best = np.argsort(-n, kind="stable")[: most + 1]
+                yield pa.record_batch({"word": words[best].astype(np.int64), "n": n[best]})
+
+    found = counts.select("words", "word_n").mapInArrow(top, "word bigint, n bigint").filter(F.col("word") != EDGE)
+    rows = found.orderBy(F.desc("n"), "word").limit(most).toArrow()
+    return np.sort(np.asarray(rows.column("word"), dtype=np.uint64))
+
+
+@dataclass(frozen=True)
+class Classes:
+    """Classes of words: the edge, one for each of the words in ``frequent``, and ``endings`` for all others."""
 
-def triples(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For every word one number for its left neighbour's class, its own and its right neighbour's; texts end at edges."""
-    left, right = np.full(len(classes), EDGE), np.full(len(classes), EDGE)
-    left[1:], right[:-1] = classes[:-1], classes[1:]
-    filled = starts[:-1][np.diff(starts) > 0]
-    ends = starts[1:][np.diff(starts) > 0]
-    left[filled], right[ends - 1] = EDGE, EDGE
-    return (left * CLASSES + classes) * CLASSES + right
+    frequent: np.ndarray
+    endings: int
+
+    def __len__(self) -> int:
+        return 1 + len(self.frequent) + self.endings
+
+    def of(self, texts: pa.Array, words: np.ndarray) -> np.ndarray:
+        """The class of each of the ``words`` of ``texts``."""
+        classes = (hash_words(texts, ENDING)[0] % np.uint64(self.endings)).astype(np.int64) + 1 + len(self.frequent)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+            classes = np.where(self.frequent[at] == words, at + 1, classes)
+        return classes
 
 
 def count_all(docs: DataFrame, text_col: str, numbers: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
@@ -86,61 +189,149 @@ def count_all(docs: DataFrame, text_col: str, numbers: Callable[[pa.Array], np.n
     return out
 
 
-def train_network(counts: np.ndarray, hidden: int = 32, steps: int = 300, rate: float = 0.03) -> np.ndarray:
-    """Log-probability of the middle class for each left, middle and right class, from a network trained on ``counts``.
+@dataclass(frozen=True)
+class Network:
+    """Log-probability of a hidden class: ``after[left, hidden] + before[right, hidden] - norm[left, right]``."""
+
+    after: np.ndarray
+    before: np.ndarray
+    norm: np.ndarray
+
+    def log_p(self, left: np.ndarray, hidden: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.after[left, hidden] + self.before[right, hidden] - self.norm[left, right]
+
+
+def train_network(counts: np.ndarray, size: int, hidden: int = 32, steps: int = 600, rate: float = 0.03) -> Network:
+    """Train on how often each class stands left of, right of and around a hidden word, in ``counts``.
 
-    Both sides have an embedding of their own.  Their sum goes through tanh to
-    a softmax over classes.  Adam runs on all counts at once.
+    Both sides have embeddings of their own, whose products with those of the
+    hidden class add up before the softmax.  So these three tables hold all that
+    the corpus says about the likelihood.  Only its normaliser is estimated
+    in each step, from contexts drawn by their frequency.
     """
-    weight = counts.reshape(CLASSES, CLASSES, CLASSES).transpose(0, 2, 1).astype(np.float64)
-    weight = weight / max(weight.sum(), 1.0)
-    seen = weight.sum(2, keepdims=True)
+    seen = counts.reshape(3, size, size) / max(counts[: size * size].sum(), 1)
     random = np.random.default_rng(11)
-    params = [random.normal(0, 0.3, (CLASSES, hidden)) for _ in range(3)] + [np.zeros(CLASSES)]
+    own = seen[0].sum(0)
+    params = [random.normal(0, 0.1, (size, hidden)) for _ in range(4)] + [np.log(own + 1e-9)]
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
-
-    def forward() -> tuple[np.ndarray, np.ndarray]:
-        left, right, out, bias = params
-        state = np.tanh(left[:, None] + right[None])
-        logits = state @ out.T + bias
-        logits -= logits.max(2, keepdims=True)
-        return state, logits - np.log(np.exp(logits).sum(2, keepdims=True))
-
-    for step in range(1, steps + 1):
-        state, log_p = forward()
-        slope = np.exp(log_p) * seen - weight
-        back = (slope @ params[2]) * (1 - state**2)
-        slopes = [back.sum(1), back.sum(0), np.einsum("lrc,lrh->ch", slope, state), slope.sum((0, 1))]
-        for p, g, m in zip(params, slopes, moments):
+    likely = np.cumsum(seen[2].reshape(-1))
+    for step in range(1, steps + 1 if likely[-1] else 1):
+        left, right, out_left, out_right, bias = params
+        drawn = np.searchsorted(likely, random.random(2048) * likely[-1], side="right")
+        a, b = np.divmod(np.minimum(drawn, size * size - 1), size)
+        p = left[a] @ out_left.T + right[b] @ out_right.T + bias
+        p = np.exp(p - p.max(1, keepdims=True))
+        p /= p.sum(1, keepdims=True) * len(p)
+        around_left, around_right = np.zeros((size, size)), np.zeros((size, size))
+        np.add.at(around_left, a, p)
+        np.add.at(around_right, b, p)
+        off_left, off_right = around_left - seen[0], around_right - seen[1]
+        slopes = [off_left @ out_left, off_right @ out_right, off_left.T @ left, off_right.T @ right, p.sum(0) - own]
+        for value, g, m in zip(params, slopes, moments):
             m[0] += 0.1 * (g - m[0])
             m[1] += 0.01 * (g * g - m[1])
-            p -= rate * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
-    return forward()[1].transpose(0, 2, 1).reshape(-1)
+            value -= rate * (1 - step / (steps + 1)) * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
+    left, right, out_left, out_right, bias = params
+    after, before = left @ out_left.T + bias, right @ out_right.T
+    after[:, EDGE] = -np.inf  # the edge is never hidden
+    tops = after.max(1), before.max(1)
+    sums = np.exp(after - tops[0][:, None]) @ np.exp(before - tops[1][:, None]).T
+    return Network(after, before, np.log(sums) + tops[0][:, None] + tops[1])
 
 
 @dataclass(frozen=True)
 class PseudoLikelihood:
-    """A trained model: the vocabulary, and the log-probability of each triple's middle class."""
+    """A trained model; ``counts`` is the table of ``count_pairs``, ``class_n`` has the words of each class."""
+
+    counts: DataFrame
+    buckets: int
+    n_words: int
+    classes: Classes
+    class_n: np.ndarray
+    network: Network
 
-    vocabulary: Vocabulary
-    log_class: np.ndarray
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Word count and summed log-probability of each text."""
-        words, starts = word_numbers(texts)
-        log_p = self.log_class[triples(self.vocabulary.word_class[words], starts)] + self.vocabulary.log_share[words]
-        return np.diff(starts), np.diff(np.concatenate(([0.0], np.cumsum(log_p)))[starts])
+def n_parts(docs: DataFrame, text_col: str) -> int:
+    return 1 + (docs.agg(F.sum(F.octet_length(text_col).cast("bigint"))).first()[0] or 0) // PART_BYTES
 
 
 def train(docs: DataFrame, text_col: str) -> PseudoLikelihood:
     """Train on all texts of ``docs``."""
-    vocabulary = Vocabulary.from_counts(count_all(docs, text_col, lambda texts: word_numbers(texts)[0], 1 << WORD_BITS))
-
-    def class_triples(texts: pa.Array) -> np.ndarray:
-        words, starts = word_numbers(texts)
-        return triples(vocabulary.word_class[words], starts)
-
-    return PseudoLikelihood(vocabulary, train_network(count_all(docs, text_col, class_triples, CLASSES**3)))
+    buckets = n_parts(docs, text_col)
+    counts = count_pairs(docs, text_col, buckets)
+    n_words = counts.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    n_words //= WORD_BITS // 8
+    more = 16 + 2 * round(n_words ** (1 / 3))
+    classes = Classes(frequent_words(counts, more), more)
+    size = len(classes)
+
+    def around(texts: pa.Array) -> np.ndarray:
+        words, starts = word_ids(texts)
+        own = classes.of(texts, words)
+        left, right = neighbours(own, starts)
+        return np.concatenate((left * size + own, (size + right) * size + own, (2 * size + left) * size + right))
+
+    seen = count_all(docs, text_col, around, 3 * size * size)
+    class_n = seen[: size * size].reshape(size, size).sum(0)
+    return PseudoLikelihood(counts, buckets, n_words, classes, class_n, train_network(seen, size))
+
+
+def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """For each part that asks, the counts of its words and pairs."""
+    words, word_n, kept = unpack(known["words"]), numbers(known["word_n"]), numbers(known["kept"])
+    keys, n = pair_keys(unpack(known["left"]), unpack(known["right"])), numbers(known["n"])
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+
+    def look_up(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(table, wanted)
+        found = at < len(table)
+        found[found] = table[at[found]] == wanted[found]
+        return found, at[found]
+
+    rows = []
+    for i in range(len(asked)):
+        left, right = unpack(asked["left"][i : i + 1]), unpack(asked["right"][i : i + 1])
+        own = np.unique(left)
+        found, at = look_up(words, own)
+        often, pair_at = look_up(keys, pair_keys(left, right))
+        rows.append([pack(own[found]), word_n[at].tobytes(), kept[at].tobytes(), pack(left[often]), pack(right[often]), n[pair_at].tobytes()])
+    names = [name.split()[0] for name in COUNTS.split(", ")]
+    return pa.table({"part": asked["part"]} | {name: pa.array(c, pa.binary()) for name, c in zip(names, zip(*rows) if rows else [()] * 6)})
+
+
+def log_likelihoods(texts: pa.Array, counts: pa.Table, model: PseudoLikelihood) -> tuple[np.ndarray, np.ndarray]:
+    """Word count and summed log-probability of each text, by the ``counts`` of its words and pairs."""
+    known, word_n, kept = unpack(counts["words"]), numbers(counts["word_n"]), numbers(counts["kept"])
+    order = np.argsort(known)
+    # One more entry, for words that the corpus doesn't have.
+    known, word_n, kept = known[order], np.append(word_n[order], 0), np.append(kept[order], 0)
+    keys, pair_n = pair_keys(unpack(counts["left"]), unpack(counts["right"])), numbers(counts["n"])
+    order = np.argsort(keys)
+    keys, pair_n = np.append(keys[order], np.uint64(0)), np.append(pair_n[order], 1)
+
+    def places(words: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(known, words)
+        return np.where(np.append(known, np.uint64(0))[at] == words, at, len(known)) if len(known) else at
+
+    n_words, totals = [], []
+    for part in slices(texts):
+        words, starts = word_ids(part)
+        left, _ = neighbours(words, starts)
+        classes = model.classes.of(part, words)
+        n, before = word_n[places(words)], places(left)
+        # Words that the corpus doesn't have count as one word together, in each class.
+        share = np.where(n > 0, n, 1 / (model.n_words + 1)) / (model.class_n[classes] + 1)
+        class_left, class_right = neighbours(classes, starts)
+        p = np.exp(model.network.log_p(class_left, classes, class_right)) * share
+        wanted = pair_keys(left, words)
+        at = np.searchsorted(keys[:-1], wanted)
+        pairs = np.where(keys[at] == wanted, pair_n[at] - 1, 0)
+        total = np.maximum(word_n[before], 1)
+        p = pairs / total + (1 - kept[before] / total) * p
+        n_words.append(np.diff(starts))
+        totals.append(np.diff(np.concatenate(([0.0], np.cumsum(np.log(p))))[starts]))
+    return np.concatenate(n_words), np.concatenate(totals)
 
 
 def score(docs: DataFrame, id_col: str, text_col: str, model: PseudoLikelihood) -> DataFrame:
@@ -149,11 +340,22 @@ def score(docs: DataFrame, id_col: str, text_col: str, model: PseudoLikelihood)
     Texts without words, and null ones, have a ``log_likelihood`` of 0 and a
     null ``per_word``.
     """
-
-    @F.arrow_udf(T.StructType().add("n_words", "long").add("log_likelihood", "double"))
-    def scored(texts: pa.Array) -> pa.Array:
-        n_words, total = (np.concatenate(own) for own in zip(*[model.score(part) for part in slices(texts)]))
-        return pa.StructArray.from_arrays([pa.array(n_words), pa.array(total)], names=["n_words", "log_likelihood"])
-
-    rows = docs.select(F.col(id_col), scored(F.col(text_col)).alias("own")).select(id_col, "own.*")
-    return rows.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+    buckets = model.buckets
+    own = PseudoLikelihood(None, buckets, model.n_words, model.classes, model.class_n, model.network)
+    part = F.pmod(F.xxhash64(id_col), F.lit(n_parts(docs, text_col))).cast("int")
+    parts = docs.select(part.alias("part"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartition("part")
+
+    def ask(rows: pa.Table) -> pa.Table:
+        pairs = text_pairs(pa.chunked_array(rows["text"]).combine_chunks(), rows["part"][0].as_py(), buckets)
+        return pa.Table.from_batches([pairs]).drop_columns(["n"])
+
+    def scored(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        n_words, total = log_likelihoods(pa.chunked_array(rows["text"]).combine_chunks(), counts, own)
+        return pa.table({"id": rows["id"], "n_words": n_words, "log_likelihood": total})
+
+    asked = parts.groupBy("part").applyInArrow(ask, PAIRS.removesuffix(", n binary"))
+    answers = asked.groupBy("bucket").cogroup(model.counts.groupBy("bucket")).applyInArrow(answer, f"part int, {COUNTS}")
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType)]).add("n_words", "long").add("log_likelihood", "double")
+    rows = parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(scored, schema)
+    per_word = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
+    return rows.select(F.col("id").alias(id_col), "n_words", "log_likelihood", per_word.alias("per_word"))

@@ -66,9 +66,11 @@ def _windows(letters: np.ndarray) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, last: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of all texts in order, and where each text's words begin and the last ones end.
 
+    Only the ``last`` bytes of each word are hashed; all, if not given.
+
     A word's hash is a polynomial in its bytes.  Running sums of the bytes
     times the powers of a base give it for every word by one subtraction.
     """
@@ -81,9 +83,10 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         part = letters[begin:end]
         inside = np.concatenate(([False], part != 0, [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        first, last = edges[::2], edges[1::2]
+        first, stop = edges[::2], edges[1::2]
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(part * _POWERS[: len(part)], out=sums[1:])
-        hashes.append(mixed((sums[last] - sums[first]) * _INVERSES[first]))
+        tail = np.maximum(first, stop - last)
+        hashes.append(mixed((sums[stop] - sums[tail]) * _INVERSES[tail]))
         starts.append(first + begin)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)

@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -74,12 +75,36 @@ def test_likelihood_equals_a_loop_and_prefers_order(spark):
     scored = {r.i: r for r in lm_scoring.score(spark.createDataFrame(rows + more, "i bigint, text string"), "i", "text", model).collect()}
     assert min(scored[i].per_word for i in range(50)) > max(scored[1000 + i].per_word for i in range(50))
     assert scored[-1].n_words == scored[-2].n_words == 0 and scored[-1].per_word is None
-    numbers, _ = lm_scoring.word_numbers(pa.array([rows[0][1]]))
-    classes = [lm_scoring.EDGE, *model.vocabulary.word_class[numbers].tolist(), lm_scoring.EDGE]
-    table = model.log_class.reshape([lm_scoring.CLASSES] * 3)
-    total = sum(table[classes[k], classes[k + 1], classes[k + 2]] + model.vocabulary.log_share[n] for k, n in enumerate(numbers))
+    # The same by a loop, from counts of the words as strings.
+    pairs = Counter(pair for words in texts for pair in zip(["", *words], [*words, ""]))
+    count, kept = Counter(), Counter()
+    for (left, right), n in pairs.items():
+        count[left] += n
+        kept[left] += (n - 1) * (right != "")
+    column = pa.array(list(follows))
+    word_class = dict(zip(follows, model.classes.of(column, lm_scoring.word_ids(column)[0]).tolist())) | {"": lm_scoring.EDGE}
+    size = len(model.classes)
+    chances = np.exp(model.network.log_p(*np.indices((size, size, size))))
+    assert chances.sum(1) == pytest.approx(1)
+    total = 0
+    for left, word, right in zip(["", *texts[0]], texts[0], [*texts[0][1:], ""]):
+        share = count[word] / (sum(count[w] for w in follows if word_class[w] == word_class[word]) + 1)
+        network = chances[word_class[left], word_class[word], word_class[right]] * share
+        total += np.log(max(pairs[left, word] - 1, 0) / count[left] + (1 - kept[left] / count[left]) * network)
     assert scored[0].log_likelihood == pytest.approx(total)
-    assert np.exp(table).sum(1) == pytest.approx(1)
+
+
+def test_likelihood_knows_rare_words_and_their_neighbours(spark):
+    rnd = random.Random(5)
+    # Made-up words for the test, which all have the same ending and occur equally often; each has one follower.
+    pairs = [(f"a{i}xyz", f"b{i}xyz") for i in range(3000)]
+    texts = [" ".join(word for pair in rnd.sample(pairs, len(pairs)) for word in pair) for _ in range(4)]
+    model = lm_scoring.train(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
+    assert model.n_words == 6001  # with the edge
+    new = ["a1xyz b1xyz a2xyz b2xyz", "a1xyz b2xyz a2xyz b1xyz", "a1xyz b1xyz a2xyz q2xyz"]
+    rows = lm_scoring.score(spark.createDataFrame(list(enumerate(new)), "i int, text string"), "i", "text", model).collect()
+    known, swapped, garbled = (r.log_likelihood for r in sorted(rows))
+    assert known > swapped + 5 > garbled + 5
 
 
 def test_cheapest_labels_equal_a_search_of_all():
