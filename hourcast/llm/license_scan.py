@@ -9,6 +9,7 @@ licence, or changes its terms, has another digest and isn't reported.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,9 @@ NOTICES = [
     for the in ("", "the ", "the terms of the ", "a ")
 ]
 
+#: Where the terms of a licence end and advice on how to apply them begins.
+ADVICE = re.compile(r"\n[ \t]*(END OF TERMS AND CONDITIONS|(APPENDIX: )?How to Apply These Terms to Your New|APPENDIX: How to apply)")
+
 #: Spellings that are read as one word, after punctuation has gone.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense",
@@ -83,9 +87,27 @@ def with_digest(texts: DataFrame, name: str) -> DataFrame:
     return texts.withColumn(name, F.unhex(F.sha2(F.when(found, changed).otherwise(text).cast("binary"), 256)))
 
 
+def usual_forms(key: str, text: str) -> set[str]:
+    """A licence text as it is commonly given: with and without titles, and with and without advice on how to apply it."""
+    names = [name for name in NAMES.get(key, []) if "License" in name]
+    titles = ["", *names, *[f"The {name}" for name in names], f"The {key} License ({key})"]
+    forms = set()
+    legal_code = max(re.split(r"\n=+\n", text), key=len)  # what Creative Commons puts between notes of its own
+    for whole in {text, legal_code, *[text[: found.start()] for found in ADVICE.finditer(text)]}:
+        forms.add(whole)
+        title, _, rest = whole.lstrip().partition("\n\n")
+        while rest and len(title) < 160 and not re.search(r"(?i)copyright|[.:]\s*$", title):
+            forms.add(rest)
+            whole = rest
+            title, _, rest = rest.lstrip().partition("\n\n")
+        forms |= {f"{own}\n\n{whole}" for own in titles}
+    return forms
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license`` and ``digest`` of the texts in the folder ``licenses`` beside this module, and of common notices."""
-    texts = [(path.stem, path.read_text(encoding="utf-8")) for path in (Path(__file__).parent / "licenses").glob("*.txt")]
+    files = (Path(__file__).parent / "licenses").glob("*.txt")
+    texts = [(path.stem, form) for path in files for form in usual_forms(path.stem, path.read_text(encoding="utf-8"))]
     texts += [(key, notice.format(name=name)) for key, names in NAMES.items() for name in names for notice in NOTICES]
     texts += [(key, f"SPDX-License-Identifier: {key}{more}") for key in NAMES for more in ("", "-only", "-or-later")]
     table = spark.createDataFrame(texts, "license string, text string")

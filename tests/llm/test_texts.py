@@ -158,6 +158,19 @@ def test_licenses_by_canonical_text(spark):
     assert not [r for r in found if r.i == 2 and r.line == 0]
 
 
+def test_whole_licenses_with_and_without_title(spark):
+    folder = license_scan.Path(license_scan.__file__).parent / "licenses"
+    texts = {path.stem: path.read_text() for path in folder.glob("*.txt")}
+    rows = [(key, text) for key, text in texts.items()]
+    rows += [(key, texts[key].partition("\n\n")[2]) for key in ("MIT", "ISC", "Zlib", "GPL-3.0")]
+    rows += [("BSD-3-Clause", "BSD 3-Clause License\n\n" + texts["BSD-3-Clause"]), ("MIT", "The " + texts["MIT"])]
+    rows += [("Apache-2.0", texts["Apache-2.0"].partition("   APPENDIX:")[0])]
+    docs = spark.createDataFrame([(f"{i} {key}", text) for i, (key, text) in enumerate(rows)], "i string, text string")
+    found = license_scan.scan(docs, "i", "text", license_scan.known_licenses(spark)).filter("line = 0").collect()
+    assert sorted((r.i, r.license) for r in found) == sorted((f"{i} {key}", key) for i, (key, _) in enumerate(rows))
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"} <= set(texts)
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.array(list(product(range(8), repeat=3)))
     keys = packing.hilbert_keys(cells, bits=3)
