@@ -1,8 +1,8 @@
 """Find licences by the digest of a canonical text.
 
 Known licence texts and notices are brought to one form, and so is every
-document and every line of it: case, punctuation, white space, copyright lines
-and spellings that mean the same don't count.  Texts that are then equal have
+document and every line of it: case, punctuation, white space, copyright
+statements and spellings that mean the same don't count.  Texts that are then equal have
 equal digests, which one hash join finds.  A text that merely resembles a
 licence, or changes its terms, has another digest and isn't reported.
 """
@@ -54,6 +54,15 @@ SPELLINGS = {
 }
 
 
+#: A copyright statement at the start of a canonical line: a sign, or the word before a year, a sign or a placeholder.
+#: It ends where a sentence of a licence begins.  Publishers' street addresses change, so they don't count either.
+STATEMENT = (
+    r"(?m)^ ?(?:copyright (?=c |©|\d{4}|year|yyyy|copyright|name of)|©|c (?=\d{4})|all rights reserved|\d+ (?=franklin st|temple pl))[^\n]*?"
+    r"(?=$| (?:this \w+ is )?(?:licen[sc]ed|released|distributed|available|published) under "
+    r"| permission (?:is hereby granted|to use)| redistribution and use| everyone is permitted| this software is provided| spdx licen[sc]e)"
+)
+
+
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Set column ``name`` through a generator of one row, which keeps later uses from computing it again."""
     others = [F.col(f"`{column}`") for column in df.columns if column != name]
@@ -64,14 +73,14 @@ def with_canonical_lines(texts: DataFrame, name: str) -> DataFrame:
     """Bring the lines of column ``name`` to canonical form; null stays null.
 
     Letters and digits stay, in lower case, and all between them on a line
-    becomes one space.  Lines that begin with a copyright sign or word are
-    left empty.
+    becomes one space.  Copyright statements at the start of a line go, but not
+    what a licence says of copyright, nor a licence's sentence behind them.
     """
     text = F.col(name)
     texts = _once(texts, name, F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " "))
     marks = F.contains(text, F.lit("copyright")) | F.contains(text, F.lit("all rights reserved"))
     marks |= F.contains(text, F.lit("©")) | F.contains(text, F.lit("c 1")) | F.contains(text, F.lit("c 2"))
-    rest = F.regexp_replace(text, r"(?m)^ ?(copyright|©|c \d|all rights reserved)[^\n]*$", "")
+    rest = F.regexp_replace(text, STATEMENT, "")
     return _once(texts, name, F.when(marks, F.regexp_replace(rest, "©", "")).otherwise(text))
 
 

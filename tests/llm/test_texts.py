@@ -171,6 +171,21 @@ def test_whole_licenses_with_and_without_title(spark):
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"} <= set(texts)
 
 
+def test_only_copyright_statements_are_left_out_of_licenses(spark):
+    isc = (license_scan.Path(license_scan.__file__).parent / "licenses" / "ISC.txt").read_text()
+    wrapped = isc.replace("above copyright notice", "above\ncopyright notice").replace("<year> <copyright holders>", "2020 A. Nobody")
+    rows = [
+        (1, wrapped),
+        (2, wrapped.replace("copyright notice and this permission notice", "copyright notice and a fee")),
+        (3, "text\n© 2020 A. Licensed under the MIT License."),
+        (4, "text\nCopyright (c) 2020 A. All rights reserved. This file is licensed under the MIT License."),
+    ]
+    docs = spark.createDataFrame(rows, "i int, text string")
+    found = license_scan.scan(docs, "i", "text", license_scan.known_licenses(spark)).collect()
+    assert sorted((r.i, r.line, r.license) for r in found if r.i != 2 and (r.i != 1 or r.line == 0)) == [(1, 0, "ISC"), (3, 2, "MIT"), (4, 2, "MIT")]
+    assert not [r for r in found if r.i == 2 and r.line == 0]
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.array(list(product(range(8), repeat=3)))
     keys = packing.hilbert_keys(cells, bits=3)
