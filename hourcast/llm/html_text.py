@@ -51,15 +51,18 @@ _NAME = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
-def _element_cost(tag: str, attrs: list[tuple[str, str | None]], inside: float) -> float:
-    """Cost of blocks in an element whose parent's blocks cost ``inside``: boilerplate stays so, whatever lies in it."""
-    cost = TAG_COSTS.get(tag, 0.0)
+def _element_cost(tag: str, attrs: list[tuple[str, str | None]], inside: float, wraps_page: bool = False) -> float:
+    """Cost of blocks in an element whose parent's blocks cost ``inside``: boilerplate stays so, whatever lies in it.
+
+    If the element ``wraps_page``, it isn't boilerplate for being a form or for its names.
+    """
+    cost = 0.0 if wraps_page and tag == "form" else TAG_COSTS.get(tag, 0.0)
     if tag == "header" and inside > 0:
         cost = 0.0  # the heading of an article
     for name, value in attrs:
         if value and name in ("class", "id", "role"):
             words = set(_NAME.findall(value.lower()))
-            if words & BOILERPLATE_NAMES and tag not in WHOLE_TAGS:
+            if words & BOILERPLATE_NAMES and tag not in WHOLE_TAGS and not wraps_page:
                 cost = min(cost, NAMED_BOILERPLATE)
             elif words & CONTENT_NAMES:
                 cost = max(cost, NAMED_CONTENT) if cost >= 0 else cost
@@ -70,6 +73,10 @@ def _element_cost(tag: str, attrs: list[tuple[str, str | None]], inside: float)
     return max(inside, cost)
 
 
+def _has_boilerplate_name(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(value and name in ("class", "id", "role") and set(_NAME.findall(value.lower())) & BOILERPLATE_NAMES for name, value in attrs)
+
+
 class PageBlocks(HTMLParser):
     """Blocks of a page in order: ``texts``, ``costs`` and ``parents`` (a number for the element around each)."""
 
@@ -78,13 +85,48 @@ class PageBlocks(HTMLParser):
         self.texts: list[str] = []
         self.costs: list[float] = []
         self.parents: list[int] = []
-        self._open: list[tuple[str, float, int]] = [("", 0.0, 0)]  # tag, cost of blocks inside, number
-        self._n = self._hidden = self._links = 0
+        self._open: list[tuple[str, int]] = [("", 0)]  # tag and number
+        self._elements: list[tuple[str, list[tuple[str, str | None]], int]] = [("", [], 0)]  # tag, attributes, parent's number
+        self._inside: list[int] = []  # the element of each block
+        self._hidden = self._links = 0
         self._parts: list[str] = []
         self._linked = 0
         self.feed(html)
         self.close()
         self._end_block()
+        inside = self._element_costs()
+        self.costs = [cost + inside[at] for cost, at in zip(self.costs, self._inside)]
+
+    def _element_costs(self) -> list[float]:
+        """Cost of the blocks in each element.
+
+        If no article or main element with text is content, some wrapper is
+        taken for boilerplate wrongly: first those that hold most of the page's
+        text no longer count, then none around an article or main element that
+        is a form or has a name.
+        """
+        held = [0] * len(self._elements)
+        for text, at in zip(self.texts, self._inside):
+            held[at] += len(text)
+        for at in range(len(held) - 1, 0, -1):
+            held[self._elements[at][2]] += held[at]
+        costs: list[float] = []
+        for step in range(3):
+            costs, firm, found = [0.0], [False], False  # firm: in an element whose tag or attributes leave no doubt
+            for at in range(1, len(held)):
+                tag, attrs, parent = self._elements[at]
+                cost, sure = costs[parent], firm[parent]
+                if attrs or tag in TAG_COSTS:
+                    if step == 2 and tag in ("article", "main") and not sure and not _has_boilerplate_name(attrs):
+                        cost = 0.0
+                    cost = _element_cost(tag, attrs, cost, step > 0 and 2 * held[at] > held[0])
+                    sure = sure or (tag != "form" and TAG_COSTS.get(tag, 0.0) < 0) or any(name in ("hidden", "aria-hidden") for name, _ in attrs)
+                costs.append(cost)
+                firm.append(sure)
+                found |= tag in ("article", "main") and cost > 0 and held[at] > 0
+            if found:
+                break
+        return costs
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Pass over sections like ``<![if ...]>``, known or not."""
@@ -105,11 +147,10 @@ class PageBlocks(HTMLParser):
             self._parts.append(" ")
         if tag in VOID_TAGS:
             return
-        self._n += 1
         self._hidden += tag in HIDDEN_TAGS
         self._links += tag == "a"
-        cost = self._open[-1][1]
-        self._open.append((tag, _element_cost(tag, attrs, cost) if attrs or tag in TAG_COSTS else cost, self._n))
+        self._elements.append((tag, attrs, self._open[-1][1]))
+        self._open.append((tag, len(self._elements) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -119,7 +160,7 @@ class PageBlocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self._open) - 1, 0, -1):
             if self._open[at][0] == tag:
-                if any(t in BLOCK_TAGS for t, _, _ in self._open[at:]):
+                if any(t in BLOCK_TAGS for t, _ in self._open[at:]):
                     self._end_block()
                 self._close(at)
                 return
@@ -131,7 +172,7 @@ class PageBlocks(HTMLParser):
                 self._linked += len(data)
 
     def _close(self, at: int) -> None:
-        for tag, _, _ in self._open[at:]:
+        for tag, _ in self._open[at:]:
             self._hidden -= tag in HIDDEN_TAGS
             self._links -= tag == "a"
         del self._open[at:]
@@ -139,13 +180,14 @@ class PageBlocks(HTMLParser):
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self._parts)).strip()
         if text:
-            tag, cost, _ = next(x for x in reversed(self._open) if x[0] in BLOCK_TAGS or not x[0])
+            tag, inside = next(x for x in reversed(self._open) if x[0] in BLOCK_TAGS or not x[0])
             level = next((k for k in range(len(self._open) - 1, 0, -1) if self._open[k][0] in BLOCK_TAGS), 1)
             # Long texts with few links are content, short ones and lists of links are not.
-            cost += min(len(text), 300) / 100 - 1 - 3 * min(1.0, self._linked / len(text)) + (tag in ("p", "h1", "h2", "h3"))
+            cost = min(len(text), 300) / 100 - 1 - 3 * min(1.0, self._linked / len(text)) + (tag in ("p", "h1", "h2", "h3"))
             self.texts.append(text)
             self.costs.append(cost)
-            self.parents.append(self._open[level - 1][2])
+            self._inside.append(inside)
+            self.parents.append(self._open[level - 1][1])
         self._parts.clear()
         self._linked = 0
 

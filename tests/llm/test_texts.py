@@ -141,6 +141,20 @@ def test_main_text_of_a_page(spark):
     assert texts[:4] == [expected, "", "", ""]
 
 
+@pytest.mark.parametrize("wrapper", ['form action="/page.aspx"', 'div class="page has-sidebar"'])
+def test_main_text_inside_a_wrapper_of_the_whole_page(wrapper):
+    start, end = PAGE.index("<header>"), PAGE.index("</body>")
+    wrapped = f"{PAGE[:start]}<{wrapper}>{PAGE[start:end]}</{wrapper.split()[0]}>{PAGE[end:]}"
+    assert html_text.main_text(wrapped) == html_text.main_text(PAGE) != ""
+    plain, wrapped = (page.replace("article>", "div>").replace("First", "First " * 60) for page in (PAGE, wrapped))
+    assert html_text.main_text(wrapped) == html_text.main_text(plain) != ""
+    # An article that holds little of the page's text, and a teaser that has a better one beside it.
+    short = f"<{wrapper}><article><p>A short text, which is all that the page is about.</p></article></{wrapper.split()[0]}>"
+    assert html_text.main_text(short + "<footer>" + "Terms of use. " * 50 + "</footer>").startswith("A short text")
+    teaser = '<div class="related"><article><p>Another text that you may like to read after this one.</p></article></div>'
+    assert html_text.main_text(PAGE.replace("<aside>", teaser + "<aside>")) == html_text.main_text(PAGE)
+
+
 def test_licenses_by_canonical_text(spark):
     known = license_scan.known_licenses(spark)
     mit = (license_scan.Path(license_scan.__file__).parent / "licenses" / "MIT.txt").read_text()
