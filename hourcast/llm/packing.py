@@ -100,7 +100,8 @@ class WordTokenizer(dict):
     A text's ids are then those of its words, and a word's are those of the
     parts that the pattern cuts it into.  Both are remembered: most words of a
     corpus are rare forms with common parts.  Words are bytes without ASCII
-    white space, with A-Z in lower case.
+    white space, with A-Z in lower case; those with ``<|`` keep their case, since
+    special tokens are only special as they are written.
     """
 
     def __init__(self, definition: str):
@@ -129,7 +130,12 @@ class WordTokenizer(dict):
             self.clear()
         if len(self.parts) > 2 * WORDS_KEPT:
             self.parts.clear()
-        return b"".join(map(self.__getitem__, text.encode().lower().split()))
+        words = text.encode()
+        if b"<|" in words:
+            words = [word if b"<|" in word else word.lower() for word in words.split()]
+        else:
+            words = words.lower().split()
+        return b"".join(map(self.__getitem__, words))
 
 
 def _as_bytes(ids: list[int]) -> bytes:

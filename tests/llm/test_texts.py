@@ -210,7 +210,7 @@ def test_hilbert_curve_visits_neighbours():
 
 def test_packed_ids_make_the_documents_again(spark):
     rnd = random.Random(3)
-    texts = ["Hello, World! it's 42 <|endoftext|> Ärger ΣΑΣ İx  y", None, "", "word " * 9000, "á ﬁn 日本語 \x1c z"]
+    texts = ["Hello, World! it's 42 <|endoftext|> Ärger ΣΑΣ İx  y", None, "", "word " * 9000, "á ﬁn 日本語 \x1c z", "An <|ENDOFTEXT|> <|endoftext|>END"]
     texts += [" ".join(rnd.choice(["red", "Green.", "blue's", "(x)"]) for _ in range(rnd.randrange(900))) for _ in range(60)]
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, place int, Part string")
     pieces = packing.pack(docs, "doc_id", "text", TOKENIZER, partitions=3).toPandas()
