@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import html_text, license_scan, lm_scoring, mixing, packing, sharding, simhash_dedup, toxicity, vector_search
+from hourcast.llm import html_text, lexical_search, license_scan, lm_scoring, mixing, packing, sharding, simhash_dedup, toxicity, vector_search
 from hourcast.llm.exact_dedup import DigestIndex
 from hourcast.session import cut_lineage, run_dir
 from hourcast.sources.tables import table_path
@@ -115,3 +115,11 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents, and lines of documents, that are a known licence text or notice."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     return license_scan.scan(docs, "doc_id", "text", license_scan.known_licenses(spark))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to see where benchmark texts leaked into the corpus."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    found = lexical_search.search(docs, "doc_id", "text", items, "item_id", "text")
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
