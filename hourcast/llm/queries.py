@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import html_text, lexical_search, license_scan, lm_scoring, mixing, packing, sharding, simhash_dedup, toxicity, vector_search
+from hourcast.llm import html_text, lexical_search, license_scan, lm_scoring, mixing, packing, repeated_passages, sharding, simhash_dedup, toxicity, vector_search
 from hourcast.llm.exact_dedup import DigestIndex
 from hourcast.session import cut_lineage, run_dir
 from hourcast.sources.tables import table_path
@@ -123,3 +123,17 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
     found = lexical_search.search(docs, "doc_id", "text", items, "item_id", "text")
     return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without the passages of 100 bytes or more that occurred earlier in the corpus."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
+    cut = repeated_passages.remove_repeats(docs, "doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
