@@ -13,8 +13,8 @@ reach, are a dictionary that is small where text repeats.
 Phrases are sorted by trigger, content and place.  A phrase that came before is
 a repeat from end to end.  Only dictionary entries that share a trigger but
 differ somewhere can hold further repeats: the suffixes that begin in them are
-sorted in turn, by their first ``LENGTH`` bytes.  A phrase whose trigger occurs
-once is done.
+sorted in turn, by their first ``LENGTH`` bytes and then by place.  A phrase
+whose trigger occurs once is done.
 """
 
 from __future__ import annotations
@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.rows import free_names
 from hourcast.llm.words import mixed, text_bytes
-from hourcast.session import cut_lineage
+from hourcast.session import run_dir
 
 LENGTH = 100
 #: Bytes of a trigger string.
 TRIGGER = 24
+#: Phrases with one trigger that are compared in one task; the strings of more are dealt out.
+CROWD = 50_000
 #: Bytes hashed at a time.
 WINDOW = 1 << 20
 
@@ -105,20 +107,6 @@ def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _strings(data: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Every string that starts in the given phrases, in the form of ``phrases``."""
-    first = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-    found = [tuple(np.zeros(0, dtype=t) for t in (np.uint64, np.uint64, np.int64, np.int64))]
-    order = np.sort(first)
-    while len(order):
-        now = order[: np.searchsorted(order, order[0] + WINDOW)]
-        order = order[len(now) :]
-        hashes, at = Hashes(data[now[0] : now[-1] + LENGTH]), now - now[0]
-        half = LENGTH // 2
-        found.append((hashes.of(at, at + half), hashes.of(at + half, at + LENGTH), now, np.ones(len(now), dtype=np.int64)))
-    return tuple(np.concatenate(column) for column in zip(*found))
-
-
 _ROWS = "trigger bigint, content bigint, doc bigint, start bigint, count int, others array<struct<doc: bigint, start: bigint>>"
 
 
@@ -146,39 +134,57 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _as_rows(batch["doc"].to_numpy(), offsets, phrases(data, offsets))
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = text_bytes(batch["text"])
-        places = batch["phrases"].flatten()
-        owner = np.repeat(np.arange(len(batch)), batch["phrases"].value_lengths().to_numpy())
-        start, count = places.field("start").to_numpy() + offsets[owner], places.field("count").to_numpy()
-        yield _as_rows(batch["doc"].to_numpy(), offsets, _strings(data, start, count.astype(np.int64)))
-
-
-def _sorted_out(rows: DataFrame) -> DataFrame:
-    """What is known of each row (doc, start, count): whether it is a ``repeat``, or else ``open``, with a trigger that other content has too."""
+def _judge(phrases_: DataFrame) -> DataFrame:
+    """Phrases that are a ``repeat``, and the first ones of others that have the trigger in common, ``crowd`` phrases in all."""
     same = Window.partitionBy("trigger", "content").orderBy("doc", "start")
     alike = Window.partitionBy("trigger")
-    judged = rows.repartition("trigger").select("*", (F.rank().over(same) > 1).alias("repeat"))
-    judged = judged.select("*", (F.min("content").over(alike) < F.max("content").over(alike)).alias("open"))
+    judged = phrases_.repartition("trigger").select("*", (F.rank().over(same) > 1).alias("repeat"))
+    judged = judged.select("*", (F.min("content").over(alike) < F.max("content").over(alike)).alias("open"), F.count("doc").over(alike).alias("crowd"))
     judged = judged.filter(F.col("repeat") | F.col("open") | F.col("others").isNotNull())
-    own = F.array(F.struct("doc", "start", "repeat"))
     first = F.struct("doc", "start")
+    own = F.array(F.struct("doc", "start", "repeat"))
     # An equal place is the same document, delivered again.
     others = F.transform(F.filter("others", lambda o: o != first), lambda o: F.struct(o["doc"], o["start"], F.lit(True).alias("repeat")))
     places = F.concat(own, F.coalesce(others, F.array().cast("array<struct<doc: bigint, start: bigint, repeat: boolean>>")))
-    return judged.select("count", "open", F.inline(places)).filter("repeat or open")
+    return judged.select("trigger", "crowd", "count", "open", F.inline(places)).filter("repeat or open").drop("open")
+
+
+def _repeated_strings(entries: DataFrame) -> DataFrame:
+    """The first and last string of each dictionary entry (trigger, doc, start, data) that occurs earlier in another one."""
+    each = F.transform(
+        F.sequence(F.lit(1), F.octet_length("data") - LENGTH + 1),
+        lambda i: F.struct((F.col("start") + i - 1).alias("at"), F.xxhash64(F.substring("data", i, F.lit(LENGTH))).alias("content")),
+    )
+    suffixes = entries.select("trigger", "doc", "start", F.inline(each))
+    same = Window.partitionBy("trigger", "content").orderBy("doc", "at")
+    repeats = suffixes.select("*", F.rank().over(same).alias("n")).filter("n > 1")
+    # Strings of one entry overlap, so those between the first and last one reach no further bytes.
+    ends = repeats.groupBy("trigger", "doc", "start").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    return ends.select("doc", F.col("first").alias("start"), (F.col("last") - F.col("first") + 1).cast("int").alias("count"))
 
 
 def find_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Where strings start that occurred earlier: doc, start (a byte of its text) and count, how many start there in a row."""
+    """Where strings start that occurred earlier: doc, start (a byte of its text) and count, so that all bytes from the first string to the ``count``-th go."""
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text")).filter("doc is not null and text is not null")
-    parsed = cut_lineage(_sorted_out(texts.mapInArrow(_parse, _ROWS)))
-    # Entries of the dictionary that share a trigger with others.
-    unsure = parsed.filter("not repeat").groupBy(F.col("doc").alias("owner")).agg(F.collect_set(F.struct("start", "count")).alias("phrases"))
-    held = texts.join(unsure, F.col("doc") == F.col("owner")).select("doc", "text", "phrases")
-    strings = _sorted_out(held.mapInArrow(_suffixes, _ROWS))
-    return parsed.filter("repeat").select("doc", "start", "count").unionByName(strings.filter("repeat").select("doc", "start", "count"))
+    folder = run_dir(spark, "phrases")
+    _judge(texts.mapInArrow(_parse, _ROWS)).write.parquet(folder)
+    judged = spark.read.parquet(folder)
+    found = judged.filter("repeat").select("doc", "start", "count")
+
+    def entries(unsure: DataFrame) -> DataFrame:
+        places = unsure.groupBy(F.col("doc").alias("owner")).agg(F.collect_set(F.struct("trigger", "start", "count")).alias("places"))
+        data = F.col("text").cast("binary")
+        cut = F.transform("places", lambda p: F.struct(p["trigger"], p["start"], F.substring(data, (p["start"] + 1).cast("int"), p["count"] + LENGTH - 1).alias("data")))
+        return texts.join(places, F.col("doc") == F.col("owner")).select("doc", F.inline(cut))
+
+    unsure = judged.filter("not repeat")
+    found = found.unionByName(_repeated_strings(entries(unsure.filter(F.col("crowd") <= CROWD)).repartition("trigger")))
+    crowded = unsure.filter(F.col("crowd") > CROWD)
+    if not crowded.isEmpty():
+        # Not dealt by trigger, the strings of a frequent one are spread by their content.
+        found = found.unionByName(_repeated_strings(entries(crowded)))
+    return found
 
 
 def remove_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

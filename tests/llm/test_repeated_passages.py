@@ -42,8 +42,9 @@ def made_up(rnd):
     return docs + [(4000, prose(3000)), (4001, prose(10) + docs[3][1] * 3)]
 
 
-@pytest.mark.parametrize("window", [1 << 20, 3000])
-def test_removes_what_the_definition_removes(spark, monkeypatch, window):
+@pytest.mark.parametrize("window, crowd", [(1 << 20, 50_000), (3000, 5)])
+def test_removes_what_the_definition_removes(spark, monkeypatch, window, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     monkeypatch.setattr(repeated_passages, "WINDOW", window)
     docs = made_up(random.Random(window))
     table = spark.createDataFrame([(i, text, 1) for i, text in docs], "id bigint, body string, kept int").repartition(6)
