@@ -115,7 +115,6 @@ def model_frame(
         (F.col("_count") - warmup).cast("bigint").alias("n"),
         ys.alias("ys"),
         "shift",
-        (F.col("_position") == 1).alias("first_row"),
     )
     if with_split:
         return with_train_share(framed, F.lit(float(train_share)))
@@ -204,8 +203,6 @@ def level_moments(frame: DataFrame, keys: Sequence[str], depth: int, with_tail:
     train = F.col("is_train")
     w = [ys[i] - F.col("shift") for i in range(depth + 1)]
     values: list[tuple[str, Column]] = [
-        ("shift", F.when(F.col("first_row"), F.col("shift"))),
-        ("n_train", F.when(pos == 1, F.col("n_train"))),
         ("total", F.when(train, w[0])),
     ]
     values += [(f"lagsum_{h}", F.when(train & ys[h].isNotNull(), w[0] * w[h])) for h in range(depth + 1)]
@@ -215,7 +212,8 @@ def level_moments(frame: DataFrame, keys: Sequence[str], depth: int, with_tail:
         last = pos == (F.col("n") if tail_at == "end" else F.col("n_train"))
         values += [(f"last_{k}", F.when(last, ys[k])) for k in range(depth + 1)]
         values += [("last_epoch", F.when(last, F.unix_micros("ts")))]
-    sums = frame.groupBy(*keys).agg(*[F.sum(v).alias(name) for name, v in values])
+    constant = [F.max(name).alias(name) for name in ("shift", "n_train")]
+    sums = frame.groupBy(*keys).agg(*constant, *[F.sum(v).alias(name) for name, v in values])
     cols = [
         *keys,
         "shift",
@@ -486,8 +484,93 @@ def fit_orders(
         plan = list(orders)
         depth = frame_depth(plan, long_order)
         moments = level_moments(frame, keys, depth, with_state, tail_at)
+    return fit_moments(moments, keys, depth, plan, long_order, intercept, with_state)
+
+
+def fit_moments(
+    moments: DataFrame,
+    keys: Sequence[str],
+    depth: int,
+    orders: list[tuple[int, int, int]] | None,
+    long_order: int | None = None,
+    intercept: str = "always",
+    with_state: bool = False,
+) -> DataFrame:
+    """``fit_orders`` from the sums of ``level_moments``; without ``orders``, each row's own p, d and q."""
     schema = T.StructType([moments.schema[k] for k in keys] + MODEL_FIELDS + (STATE_FIELDS if with_state else []))
-    return moments.mapInPandas(_solver(keys, depth, plan, long_order, intercept, with_state), schema)
+    return moments.mapInPandas(_solver(list(keys), depth, orders, long_order, intercept, with_state), schema)
+
+
+# ---------------------------------------------------------------------------
+# Going on from stored sums
+
+
+def frame_after(sums: DataFrame, later: DataFrame, depth: int, keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """The rows of ``model_frame`` for those hours of ``later`` that follow each series' end in ``sums``.
+
+    ``sums`` comes from ``level_moments`` with its tail, of at least this
+    depth.  Lags and positions go on from there, so the earlier rows aren't
+    needed.  Every row counts as a training and as a validation row.  A series
+    that ``sums`` doesn't know begins here.
+    """
+    keys = list(keys)
+    kept = F.filter("tail", lambda v: v.isNotNull() & (F.col("n_train") > 0))
+    ends = sums.select(
+        *keys, "last_ts", F.col("shift").alias("_shift"), F.col("n_train").alias("_before"), kept.alias("_tail"), F.size(kept).alias("_held")
+    )
+    back = ends.select(*keys, "last_ts", F.posexplode("_tail").alias("_back", "Vehicles"))
+    # Any times before the new hours will do, as lags count rows.
+    back = back.select(*keys, plus_hours("last_ts", -F.col("_back")).alias("ts"), "Vehicles")
+    known = F.coalesce(F.col("ts") <= F.col("last_ts"), F.lit(False))
+    new = later.join(ends, keys, "left").filter(~known).select(*keys, "ts", F.col("Vehicles").cast("double").alias("Vehicles"))
+    rows = model_frame(back.unionByName(new), depth, 0, keys, with_split=False).join(ends, keys, "left").filter(~known)
+    moved = F.coalesce(F.col("_before") - F.col("_held"), F.lit(0))
+    return rows.select(
+        *keys,
+        "ts",
+        "y",
+        (F.col("pos") + moved).alias("pos"),
+        (F.col("n") + moved).alias("n"),
+        "ys",
+        F.coalesce("_shift", "shift").alias("shift"),
+        F.lit(True).alias("is_train"),
+        F.lit(True).alias("is_val"),
+        (F.col("n") + moved).alias("n_train"),
+    )
+
+
+def extend_moments(sums: DataFrame, later: DataFrame, depth: int, keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """``sums`` as if each series had gone on with ``later``, equal to those of all rows together.
+
+    ``added`` says which series got rows.
+    """
+    keys = list(keys)
+    more = level_moments(frame_after(sums, later, depth, keys), keys, depth, with_tail=True)
+    old, new = sums.alias("old"), more.alias("new")
+
+    def either(name: str) -> Column:
+        return F.coalesce(f"new.{name}", f"old.{name}")
+
+    def both(name: str, merge) -> Column:
+        merged = F.zip_with(f"old.{name}", f"new.{name}", merge)
+        return F.coalesce(merged, f"new.{name}", f"old.{name}").alias(name)
+
+    def total(a: Column, b: Column) -> Column:
+        return F.coalesce(a + b, a, b)
+
+    shift = F.coalesce("old.shift", "new.shift")
+    return old.join(new, keys, "full_outer").select(
+        *keys,
+        shift.alias("shift"),
+        F.greatest("old.n_train", "new.n_train").alias("n_train"),
+        total(F.col("old.total"), F.col("new.total")).alias("total"),
+        both("lagsum", total),
+        both("head", lambda a, b: F.coalesce(a, b)),
+        F.transform(either("tail"), lambda v: v - shift).alias("tail_w"),
+        either("last_ts").alias("last_ts"),
+        either("tail").alias("tail"),
+        F.col("new.n_train").isNotNull().alias("added"),
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -555,18 +638,13 @@ def summed_mae(frame: DataFrame, models: DataFrame, keys: Sequence[str] = (KEY,)
     return rows.select(*keys, F.abs(F.col("y") - level).alias("_err")).groupBy(*keys).agg(F.avg("_err").alias("mae_summed"))
 
 
-def score_later(models: DataFrame, history: DataFrame, later: DataFrame, k_max: int = 5) -> DataFrame:
-    """Score fitted models one step ahead on the hours of ``later`` that follow each series' ``history``.
+def score_later(models: DataFrame, sums: DataFrame, later: DataFrame, depth: int, k_max: int = 5) -> DataFrame:
+    """Score fitted models one step ahead on the hours of ``later`` that follow each series' end in ``sums``.
 
-    Lags count rows and cross from one into the other.  Returns what
-    ``score_models`` does, for series that have both parts.
+    Returns what ``score_models`` does, for series that have both parts.
     """
-    ends = history.groupBy(KEY).agg(F.max("ts").alias("last_ts"))
-    new = later.join(ends, KEY).filter("ts > last_ts").drop("last_ts")
-    both = history.select(KEY, "ts", "Vehicles").unionByName(new.select(KEY, "ts", "Vehicles"))
-    frame = model_frame(both, k_max + 2, with_split=False).join(ends, KEY)
-    frame = frame.withColumn("is_val", (F.col("pos") >= 1) & (F.col("ts") > F.col("last_ts")))
-    return score_models(frame, models.join(new, KEY, "left_semi"), [KEY], k_max)
+    frame = cut_lineage(frame_after(sums, later, depth))
+    return score_models(frame, models.join(frame, KEY, "left_semi"), [KEY], k_max)
 
 
 def best_order(scores: DataFrame, keys: Sequence[str] = (KEY,), digits: int = 6) -> DataFrame:
@@ -722,3 +800,47 @@ def fit_forecasting_models(
     return fit_orders(
         frame, orders, keys, long_order=long_order, intercept="when_undifferenced", with_state=True, max_order=max_order
     )
+
+
+def radius(coefficients: pd.Series) -> pd.Series:
+    """The greatest absolute root of x^n = c_1 x^(n-1) + ... + c_n for each list of coefficients; 0 for an empty one.
+
+    A recursion with these weights dies out if it is below 1.
+    """
+
+    def greatest(weights) -> float | None:
+        if weights is None:
+            return None
+        if not len(weights):
+            return 0.0
+        companion = np.eye(len(weights), k=-1)
+        companion[0] = weights
+        return float(np.abs(np.linalg.eigvals(companion)).max())
+
+    return coefficients.map(greatest)
+
+
+def stability(models: DataFrame, horizon: int = 24) -> DataFrame:
+    """How each model behaves in the long run: Junction, p, d, q, ar_radius, ma_radius and verdict.
+
+    The verdict is the first that applies: no_model, non_finite (one of the
+    next ``horizon`` forecasts isn't a finite number), explosive (the weights
+    of earlier values don't die out), not_invertible (those of earlier shocks
+    don't), stable.  ``models`` come with the state that forecasts start from.
+    """
+    root = F.pandas_udf(radius, "double")
+    usable = F.col("status").isin(*USABLE)
+    finite = ~F.isnan("forecast") & (F.abs("forecast") != float("inf"))
+    wild = forecast(models, horizon).filter(~F.coalesce(finite, F.lit(False))).select(KEY, F.lit(True).alias("wild")).distinct()
+    rooted = models.select(
+        KEY, "p", "d", "q", usable.alias("usable"), root("ar").alias("ar_radius"), root(F.transform("ma", lambda w: -w)).alias("ma_radius")
+    )
+    verdict = (
+        F.when(~F.coalesce("usable", F.lit(False)), "no_model")
+        .when(F.col("wild"), "non_finite")
+        .when(F.col("ar_radius") >= 1, "explosive")
+        .when(F.col("ma_radius") >= 1, "not_invertible")
+        .otherwise("stable")
+    )
+    roots = [F.when(F.col("usable"), F.col(c)).alias(c) for c in ("ar_radius", "ma_radius")]
+    return rooted.join(wild, KEY, "left").select(KEY, "p", "d", "q", *roots, verdict.alias("verdict"))

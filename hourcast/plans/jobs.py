@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.timefmt import plus_hours
-from hourcast.operators import arima, reports, series
+from hourcast.operators import arima, clusters, long_series, regular, reports, series
 from hourcast.operators import feed_reports as fr
 from hourcast.operators.series import KEY
 from hourcast.sources import events as ev
@@ -387,23 +387,6 @@ def arima_naive_baselines(model: DataFrame, split: DataFrame, scores: DataFrame)
     return base.join(scores.select(KEY, F.col("mae").alias("mae_arima")), KEY, "left")
 
 
-def model_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Error of each junction's fitted model on a later export beside its holdout error, to see which to refit."""
-    history = _model_written(spark, base_dir)
-    later = cut_lineage(series.model_series(series.hourly_series(read_table(spark, base_dir, "later_counts"))))
-    models = cut_lineage(arima.fit_orders(arima.model_frame(history, arima.frame_depth([ORDER_211]), with_split=False), [ORDER_211]))
-    new = arima.score_later(models, history, later, arima.max_lag([ORDER_211]))
-    holdout = arima.holdout_scores(history, [ORDER_211]).select(KEY, F.col("mae").alias("mae_holdout"))
-    return new.join(holdout, KEY, "left").select(
-        KEY,
-        "status",
-        F.col("n_val").alias("n_new"),
-        F.col("mae").alias("mae_new"),
-        "mae_holdout",
-        F.when(F.col("mae_holdout") != 0, F.col("mae") / F.col("mae_holdout")).alias("ratio"),
-    )
-
-
 def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """ARIMA(2,1,1) holdout error at train shares 0.5..0.9, one fit per junction and share."""
     model = _model_written(spark, base_dir)
@@ -459,6 +442,27 @@ def residual_anomalies(spark: SparkSession, base_dir: str, k: float = 4.0) -> Da
     return flagged.drop("mae")
 
 
+def regular_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every hour of each junction's reporting period, short outages filled from the same hour of other days."""
+    return regular.regular_series(_model(spark, base_dir))
+
+
+def seasonal_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next week per junction from its weekly rhythm, with the error over the last week beside that of plain ARIMA."""
+    return regular.seasonal_forecast(_model_written(spark, base_dir))
+
+
+def junction_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four groups of junctions with a similar day, each of which can share a pooled model."""
+    return clusters.cluster_profiles(clusters.daily_profiles(_model(spark, base_dir)))
+
+
+def whole_table_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast all readings of the export as one series, ordered by time, junction and count."""
+    known = _readings(spark, base_dir).filter(F.col("Vehicles").isNotNull())
+    return long_series.forecast_long(long_series.numbered(known, ["ts", KEY, "Vehicles"]), ORDER_211, HORIZON)
+
+
 # ---------------------------------------------------------------------------
 # Events stand-in series
 

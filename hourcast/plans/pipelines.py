@@ -22,7 +22,8 @@ from hourcast.session import cut_lineage, run_dir
 from hourcast.sources import requests as rq
 from hourcast.sources import sinks
 from hourcast.sources.observations import usable_rows
-from hourcast.sources.tables import OBSERVATIONS, REQUESTS, read_csv, read_table, table_path
+from hourcast.sources.tables import OBSERVATIONS, REQUESTS, read_csv, read_csv_records, read_table, table_path
+from hourcast.sources.versions import finished_folders
 from hourcast.streaming import ingest as st
 
 GRID_MAX = (3, 1, 2)  # largest p, d and q of the order search
@@ -242,13 +243,19 @@ def ingest_and_forecast(spark: SparkSession, base_dir: str, output_dir: str | No
     return forecast_records(released, out, lambda model: arima.holdout_scores(model, [jobs.ORDER_211]).select(KEY, "mae"))
 
 
-def ingest_text_and_forecast(spark: SparkSession, lines_dir: str, output_dir: str) -> DataFrame:
+def ingest_text_and_forecast(spark: SparkSession, lines_dir: str, output_dir: str, finished_only: bool = False) -> DataFrame:
     """Ingest a finished feed of JSON text files and forecast 24 hours per junction.
 
     ``lines_dir`` holds the files, in subfolders or not.  A later call with
-    the same ``output_dir`` takes in only files that are new.  Returns
-    Junction, step, ts, forecast, mae and mae_summed (see ``arima.summed_mae``).
+    the same ``output_dir`` takes in only files that are new.  With
+    ``finished_only``, only subfolders count whose writer left an empty file
+    ``_SUCCESS`` at its end; without any, nothing is trained.  Returns Junction, step, ts, forecast, mae and mae_summed (see ``arima.summed_mae``).
     """
+    if finished_only:
+        ready = finished_folders(spark, lines_dir)
+        if not ready:
+            return forecast_records(st.read_landed(spark, f"{output_dir}/accepted", st.ACCEPTED_SCHEMA), output_dir, _both_errors)
+        lines_dir = f"{lines_dir}/{{{','.join(ready)}}}"
     return forecast_records(land(st.read_text_stream(spark, lines_dir, session_id=1), output_dir), output_dir, _both_errors)
 
 
@@ -270,3 +277,51 @@ def replay_and_forecast(spark: SparkSession, export_csv: str, output_dir: str |
     lines = sendable_lines(read_csv(spark, export_csv, OBSERVATIONS), batch_size=1000)
     sinks.write_replay_batches(lines, f"{out}/batches", mode="error")
     return ingest_text_and_forecast(spark, f"{out}/batches", out)
+
+
+# ---------------------------------------------------------------------------
+# Feeds that arrive day by day
+
+
+def forecast_revisions(spark: SparkSession, days_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How late records changed the hourly totals from one arrival day to the next.
+
+    ``days_dir`` holds the feed lines of each day in a Parquet file of its own.
+    They are taken in as a stream, one file after the other by time of
+    writing; see ``streaming.ingest.revisions`` for the result.  A later call
+    with the same ``output_dir`` goes on with the days that are new.
+    """
+    out = output_dir or run_dir(spark, "forecast_revisions")
+    records = st.feed_records_stream(st.read_feed_stream(spark, days_dir, files_per_batch=1))
+    st.drain([st.run_changelog(st.daily_total_updates(records), f"{out}/totals", f"{out}/_checkpoints/totals")])
+    return st.revisions(spark, f"{out}/totals")
+
+
+def feed_progress(spark: SparkSession, days_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Records accepted and rejected per arrival day and so far, and the rate; also logged while the feed arrives.
+
+    Takes in ``days_dir`` as ``forecast_revisions`` does, and lands the lines.
+    A call without new files logs that and adds no row.
+    """
+    out = output_dir or run_dir(spark, "feed_progress")
+    lines = st.read_feed_stream(spark, days_dir, files_per_batch=1)
+    queries = st.land_feed(lines, f"{out}/accepted", f"{out}/quarantine", f"{out}/_checkpoints", progress_path=f"{out}/progress")
+    st.drain(queries)
+    received = sum(progress["numInputRows"] for query in queries for progress in query.recentProgress)
+    if not received:
+        st.logger.info("0 records accepted and 0 rejected: no new lines")
+    return st.read_progress(spark, f"{out}/progress")
+
+
+def csv_quarantine(spark: SparkSession, export_csv: str, output_dir: str | None = None) -> DataFrame:
+    """Load a CSV export whose records may be damaged, and list those that don't fit, with their fields and the reason.
+
+    Writes the records that fit to ``output_dir/clean``, as text exactly as
+    they were, and the others to ``output_dir/quarantine``.
+    """
+    out = output_dir or run_dir(spark, "csv_quarantine")
+    records = read_csv_records(spark, export_csv, OBSERVATIONS)
+    clean = [F.col("fields")[i].alias(name) for i, name in enumerate(OBSERVATIONS.names)]
+    records.filter("reason is null").select(*clean).write.parquet(f"{out}/clean")
+    records.filter("reason is not null").write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")

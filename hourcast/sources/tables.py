@@ -7,7 +7,8 @@ digits is never turned into a number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OBSERVATIONS = T.StructType(
@@ -79,6 +80,7 @@ SCHEMAS = {
     "forecast_requests": REQUESTS,
     "junctions": JUNCTIONS,
     "feed_lines": FEED_LINES,
+    "quarter_lines": FEED_LINES,
     "feed_sessions": FEED_SESSIONS,
     "events": EVENTS,
 }
@@ -109,3 +111,34 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Values can't hold line breaks, so that one large file is read by many tasks.
     """
     return spark.read.options(header=True, escape='"').schema(schema).csv(path)
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every record of a CSV export with a header as text: ``fields``, and ``reason``, why it doesn't fit ``schema``.
+
+    A record fits (null) if it has a field for each column, and those of
+    numeric columns are empty or whole numbers that the type can hold; else the
+    reason is ``field_count`` or ``bad_value``.  Quoted values may hold line
+    breaks, so one file is read by one task.
+    """
+    names = [f.name for f in schema.fields]
+    texts = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "_record"]])
+    options = {"header": True, "escape": '"', "multiLine": True, "columnNameOfCorruptRecord": "_record"}
+    rows = spark.read.options(**options).schema(texts).csv(path)
+    # Spark keeps the text of records with too few or too many fields.
+    own = F.array(*[F.coalesce(n, F.lit("")) for n in names])
+    records = rows.select(F.col("_record").isNull().alias("whole"), F.when(F.col("_record").isNull(), own).otherwise(_split_record("_record")).alias("fields"))
+    numeric = [(i, f.dataType.simpleString()) for i, f in enumerate(schema.fields) if isinstance(f.dataType, T.IntegralType)]
+    bad = F.lit(False)
+    for i, kind in numeric:
+        value = F.get("fields", F.lit(i))
+        bad = bad | ((value != "") & ~(value.rlike(r"\A-?[0-9]+\z") & value.try_cast(kind).isNotNull()))
+    return records.select("fields", F.when(~F.col("whole"), "field_count").when(bad, "bad_value").alias("reason"))
+
+
+def _split_record(record: str) -> Column:
+    """The fields of a CSV record without their quotes."""
+    quoted = r'"[^"]*+(?:""[^"]*+)*+"'
+    fields = F.regexp_extract_all(record, F.lit(f"(?:^|,)({quoted}|[^,]*+)"), F.lit(1))
+    inner = lambda field: F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda field: F.when(field.startswith('"') & (F.length(field) > 1), inner(field)).otherwise(field))

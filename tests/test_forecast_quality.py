@@ -51,8 +51,10 @@ def test_later_hours_are_scored_like_validation_rows(spark):
     border = START + timedelta(hours=10 + n_train)
     history = whole.filter(F.col("ts") < F.lit(border)).unionByName(hourly(spark, {2: y}))
     later = hourly(spark, {1: np.concatenate([[-1.0] * 3, y[10 + n_train :]])}, start=border - timedelta(hours=3))
-    models = arima.fit_orders(arima.model_frame(history, arima.frame_depth(ORDER), with_split=False), ORDER)
-    got = arima.score_later(models, history, later.unionByName(hourly(spark, {3: y})), arima.max_lag(ORDER)).collect()
+    depth = arima.frame_depth(ORDER)
+    sums = arima.level_moments(arima.model_frame(history, depth, with_split=False), ["Junction"], depth, with_tail=True)
+    models = arima.fit_moments(sums, ["Junction"], depth, ORDER)
+    got = arima.score_later(models, sums, later.unionByName(hourly(spark, {3: y})), depth, arima.max_lag(ORDER)).collect()
     assert [(r.Junction, r.n_val) for r in got] == [(1, 28)] and expected.n_val == 28
     assert got[0].mae == pytest.approx(expected.mae)
 
