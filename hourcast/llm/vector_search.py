@@ -34,6 +34,8 @@ CELL_ROWS, MOST_CELLS = 2048, 4096
 SAMPLED = 50_000
 #: Candidates verified between two tests.
 STEP = 128
+#: Squared distances below this are rounding errors between vectors of one direction.
+LEAST_REACH = 1e-12
 
 
 def chi_square_quantile(p: float, freedom: int) -> float:
@@ -93,35 +95,36 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def search_cell(
-    queries: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, projector: np.ndarray, k: int, quantile: float
+    queries: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, ids: np.ndarray, projector: np.ndarray, k: int, quantile: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Up to ``k`` nearest vectors of a cell for each query: query numbers, vector numbers and cosines.
 
-    ``bounds`` are squared distances within which each query already knows ``k`` vectors.
+    ``bounds`` are squared distances within which each query already knows
+    ``k`` vectors.  Equal cosines are ranked by ``ids``.
     """
     of_query, of_vector, cosines = [], [], []
-    unit_queries, unit_vectors = _unit(queries), _unit(vectors)
-    projected_queries, projected_vectors = unit_queries @ projector, unit_vectors @ projector
+    projected_queries, projected_vectors = _unit(queries) @ projector, _unit(vectors) @ projector
+    squares = (vectors**2).sum(1)
     for i, query in enumerate(queries):
         away = ((projected_vectors - projected_queries[i]) ** 2).sum(1)
         near = np.flatnonzero(away <= quantile * bounds[i])
         order = near[np.argsort(away[near], kind="stable")]
+        own = (query**2).sum()
         reach, best, at = bounds[i], np.zeros(0), np.zeros(0, dtype=np.int64)
         for start in range(0, len(order), STEP):
             if away[order[start]] > quantile * reach:
-                break  # with the chance asked for, none of the rest is nearer than what is known
+                break  # with the chance asked for, none of the rest is as near as what is known
             step = order[start : start + STEP]
-            at, distance = np.append(at, step), np.append(best, 2 - 2 * (unit_vectors[step] @ unit_queries[i]))
-            least = np.argsort(distance, kind="stable")[:k]
-            at, best = at[least], distance[least]
+            # One row at a time, so equal vectors get equal cosines whatever lies around them.
+            at, best = np.append(at, step), np.append(best, (vectors[step] * query).sum(1) / np.sqrt(squares[step] * own))
+            first = np.lexsort((ids[at], -best))[:k]
+            at, best = at[first], best[first]
             if len(best) == k:
-                reach = min(reach, best[-1])
+                reach = min(reach, max(2 - 2 * best[-1], LEAST_REACH))
         if len(at):
-            # One row at a time, so equal vectors get equal cosines whatever lies around them.
-            cosine = (vectors[at] * query).sum(1) / np.sqrt((vectors[at] ** 2).sum(1) * (query**2).sum())
             of_query.append(np.full(len(at), i))
             of_vector.append(at)
-            cosines.append(cosine)
+            cosines.append(best)
     if not of_query:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     return np.concatenate(of_query), np.concatenate(of_vector), np.concatenate(cosines)
@@ -166,7 +169,7 @@ def nearest(
     smallest = F.row_number().over(Window.partitionBy("key").orderBy("id"))
     ids = rows.select("key", "id", smallest.alias("place")).filter(F.col("place") <= k + 1)
     ids = cut_lineage(ids.groupBy("key").agg(F.array_sort(F.collect_list("id")).alias("ids")))
-    distinct = rows.groupBy("key").agg(F.first("vector").alias("vector"), F.coalesce(F.max("asks"), F.lit(False)).alias("asks"))
+    distinct = rows.groupBy("key").agg(F.first("vector").alias("vector"), F.coalesce(F.max("asks"), F.lit(False)).alias("asks"), F.min("id").alias("least"))
 
     total = rows.count()
     cells = 1 << max(0, min(MOST_CELLS, total // CELL_ROWS).bit_length() - 1) if total >= CELL_ROWS else 1
@@ -184,7 +187,7 @@ def nearest(
     # Blocks keep what one task holds of a cell, and the queries it holds at a time, within a few times CELL_ROWS.
     blocks = 1 + total // (cells * CELL_ROWS * 8)
     indexed = entries.select(
-        "cell", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int").alias("block"), F.col("key").alias("near_key"), "vector"
+        "cell", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int").alias("block"), F.col("key").alias("near_key"), "vector", "least"
     )
 
     def search(asked: DataFrame) -> DataFrame:
@@ -201,6 +204,7 @@ def nearest(
                 _unpacked(asking["vector"], dimension),
                 np.asarray(asking["reach"]),
                 _unpacked(there["vector"], dimension),
+                np.unique(np.array(there["least"].to_pylist()), return_inverse=True)[1],
                 projector,
                 k + 1,
                 quantile,
@@ -213,7 +217,7 @@ def nearest(
     at_home = cut_lineage(search(queries.withColumn("reach", F.lit(float("inf")))))
     by_score = Window.partitionBy("key").orderBy(F.desc("score"))
     kth = at_home.select("key", "score", F.row_number().over(by_score).alias("place")).filter(F.col("place") == k + 1)
-    reach = kth.select("key", F.greatest(2 - 2 * F.col("score"), F.lit(1e-12)).alias("reach"))
+    reach = kth.select("key", F.greatest(2 - 2 * F.col("score"), F.lit(LEAST_REACH)).alias("reach"))
 
     @F.arrow_udf("array<bigint>")
     def other_cells(column: pa.Array, own: pa.Array, reaches: pa.Array) -> pa.Array:

@@ -113,3 +113,15 @@ def test_few_and_no_vectors(spark):
     rows = vector_search.nearest(few, "id", "v", "id = 0").orderBy("rank").collect()
     assert [r.id for r in rows] == [2, 1]
     assert vector_search.nearest(few.limit(0), "id", "v", "id = 0").count() == 0
+
+
+def test_equal_cosines_are_ranked_by_id(spark):
+    rnd = np.random.default_rng(8)
+    direction = rnd.normal(size=16)
+    # Powers of two change a vector's length but no digit of its direction.
+    rows = [(i, [float(x) for x in direction * 2.0 ** (i % 9 - 4)]) for i in range(1, 400)] + [(i, rnd.normal(size=16).tolist()) for i in range(500, 3500)]
+    rnd.shuffle(rows)
+    table = spark.createDataFrame([(int(i), v) for i, v in rows], "id bigint, v array<double>")
+    found = vector_search.nearest(table, "id", "v", "id in (3, 50)").orderBy("query_id", "rank").collect()
+    assert [r["id"] for r in found] == [1, 2, 4, 5, 6, 1, 2, 3, 4, 5]
+    assert len({r["score"] for r in found}) == 1
