@@ -94,13 +94,18 @@ def sum_pairs(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.nd
     return left[order], right[order], n[by_left]
 
 
-def text_pairs(texts: pa.Array, part: int, buckets: int) -> pa.RecordBatch:
-    """Count the neighbours in ``texts``, edges included; one row for each range of left words."""
+def distinct_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every pair of neighbours in ``texts`` once, edges included, with its count, in the order of the left word."""
     words, starts = word_ids(texts)
     left, right = neighbours(words, starts)
     last = right == EDGE
     left, right = np.concatenate((left, words[last])), np.concatenate((words, right[last]))
-    left, right, n = sum_pairs(left, right, np.ones(len(left), dtype=np.int64))
+    return sum_pairs(left, right, np.ones(len(left), dtype=np.int64))
+
+
+def text_pairs(texts: pa.Array, part: int, buckets: int) -> pa.RecordBatch:
+    """Count the neighbours in ``texts``; one row for each range of left words."""
+    left, right, n = distinct_pairs(texts)
     ends = np.searchsorted(left * np.uint64(buckets) >> np.uint64(WORD_BITS), np.arange(buckets + 1))
     rows = [
         (bucket, part, pack(left[a:b]), pack(right[a:b]), n[a:b].astype("<i8").tobytes())
@@ -277,27 +282,43 @@ def train(docs: DataFrame, text_col: str) -> PseudoLikelihood:
 
 
 def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-    """For each part that asks, the counts of its words and pairs."""
+    """For each part that asks, the counts of its left words and of its pairs, in the order asked; 0 for unknown ones."""
     words, word_n, kept = unpack(known["words"]), numbers(known["word_n"]), numbers(known["kept"])
     keys, n = pair_keys(unpack(known["left"]), unpack(known["right"])), numbers(known["n"])
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
 
-    def look_up(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(table, wanted)
-        found = at < len(table)
-        found[found] = table[at[found]] == wanted[found]
-        return found, at[found]
+    def look_up(table: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[bytes]:
+        at = np.minimum(np.searchsorted(table, wanted), max(len(table) - 1, 0))
+        found = table[at] == wanted if len(table) else np.zeros(len(wanted), dtype=bool)
+        counts = [np.zeros(len(wanted), dtype="<i8") for _ in values]
+        for count, value in zip(counts, values):
+            count[found] = value[at[found]]
+        return [count.tobytes() for count in counts]
 
     rows = []
     for i in range(len(asked)):
         left, right = unpack(asked["left"][i : i + 1]), unpack(asked["right"][i : i + 1])
-        own = np.unique(left)
-        found, at = look_up(words, own)
-        often, pair_at = look_up(keys, pair_keys(left, right))
-        rows.append([pack(own[found]), word_n[at].tobytes(), kept[at].tobytes(), pack(left[often]), pack(right[often]), n[pair_at].tobytes()])
-    names = [name.split()[0] for name in COUNTS.split(", ")]
-    return pa.table({"part": asked["part"]} | {name: pa.array(c, pa.binary()) for name, c in zip(names, zip(*rows) if rows else [()] * 6)})
+        rows.append(look_up(words, np.unique(left), word_n, kept) + look_up(keys, pair_keys(left, right), n))
+    columns = {name: pa.array(c, pa.binary()) for name, c in zip(("word_n", "kept", "n"), zip(*rows) if rows else [()] * 3)}
+    return pa.table({"part": asked["part"], "bucket": asked["bucket"]} | columns)
+
+
+def named_counts(texts: pa.Array, answers: pa.Table) -> pa.Table:
+    """Put the words and pairs of ``texts`` to the counts that ``answer`` gave for them."""
+    answers = answers.sort_by("bucket")  # ranges of left words, so their order is that of the pairs
+    left, right, _ = distinct_pairs(texts)
+    n = numbers(answers["n"])
+    often = n > 1
+    columns = {
+        "words": pack(np.unique(left)),
+        "word_n": numbers(answers["word_n"]).tobytes(),
+        "kept": numbers(answers["kept"]).tobytes(),
+        "left": pack(left[often]),
+        "right": pack(right[often]),
+        "n": n[often].tobytes(),
+    }
+    return pa.table({name: pa.array([column], pa.binary()) for name, column in columns.items()})
 
 
 def log_likelihoods(texts: pa.Array, counts: pa.Table, model: PseudoLikelihood) -> tuple[np.ndarray, np.ndarray]:
@@ -349,12 +370,13 @@ def score(docs: DataFrame, id_col: str, text_col: str, model: PseudoLikelihood)
         pairs = text_pairs(pa.chunked_array(rows["text"]).combine_chunks(), rows["part"][0].as_py(), buckets)
         return pa.Table.from_batches([pairs]).drop_columns(["n"])
 
-    def scored(rows: pa.Table, counts: pa.Table) -> pa.Table:
-        n_words, total = log_likelihoods(pa.chunked_array(rows["text"]).combine_chunks(), counts, own)
+    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = pa.chunked_array(rows["text"]).combine_chunks()
+        n_words, total = log_likelihoods(texts, named_counts(texts, answers), own)
         return pa.table({"id": rows["id"], "n_words": n_words, "log_likelihood": total})
 
     asked = parts.groupBy("part").applyInArrow(ask, PAIRS.removesuffix(", n binary"))
-    answers = asked.groupBy("bucket").cogroup(model.counts.groupBy("bucket")).applyInArrow(answer, f"part int, {COUNTS}")
+    answers = asked.groupBy("bucket").cogroup(model.counts.groupBy("bucket")).applyInArrow(answer, "part int, bucket int, word_n binary, kept binary, n binary")
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType)]).add("n_words", "long").add("log_likelihood", "double")
     rows = parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(scored, schema)
     per_word = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
