@@ -25,7 +25,7 @@ BLOCK_TAGS = frozenset(
 #: Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of the page's text.
-HIDDEN_TAGS = frozenset("script style title noscript template textarea select button svg math iframe object canvas".split())
+HIDDEN_TAGS = frozenset("script style title noscript template textarea select button svg iframe object canvas".split())
 #: Elements that end an open element of the same kind when they begin.
 SIBLING_TAGS = frozenset("li dt dd tr td th option".split())
 
@@ -42,6 +42,11 @@ BOILERPLATE_NAMES = frozenset(
     "comments reply replies disqus respond share sharing social related recommended newsletter subscribe subscription "
     "signup login search pagination pager widget copyright masthead toolbar".split()
 )
+#: Words that name a part of a layout and say nothing of what it holds, as in ``share-buttons``.
+LAYOUT_NAMES = frozenset(
+    "area bar block body box button buttons card column container content div entry feed form group header icons inner item "
+    "items left link links list main module outer panel post posts right row section slot unit wrap wrapper zone".split()
+)
 CONTENT_NAMES = frozenset("article content post entry story main body text".split())
 NAMED_BOILERPLATE, NAMED_CONTENT = -8.0, 2.0
 #: What it costs to part two neighbours, and two blocks of one parent.
@@ -51,6 +56,21 @@ _NAME = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
+def _names_boilerplate(value: str) -> bool:
+    """Whether one of the names in an attribute is that of boilerplate.
+
+    The last word of a name counts, behind any words for a part of the layout:
+    ``site-footer`` and ``social-links`` do, ``social-history`` doesn't.
+    """
+    for name in value.lower().split():
+        words = _NAME.findall(name)
+        while len(words) > 1 and words[-1] in LAYOUT_NAMES:
+            words.pop()
+        if words and words[-1] in BOILERPLATE_NAMES:
+            return True
+    return False
+
+
 def _element_cost(tag: str, attrs: list[tuple[str, str | None]], inside: float, wraps_page: bool = False) -> float:
     """Cost of blocks in an element whose parent's blocks cost ``inside``: boilerplate stays so, whatever lies in it.
 
@@ -61,10 +81,9 @@ def _element_cost(tag: str, attrs: list[tuple[str, str | None]], inside: float,
         cost = 0.0  # the heading of an article
     for name, value in attrs:
         if value and name in ("class", "id", "role"):
-            words = set(_NAME.findall(value.lower()))
-            if words & BOILERPLATE_NAMES and tag not in WHOLE_TAGS and not wraps_page:
+            if tag not in WHOLE_TAGS and not wraps_page and _names_boilerplate(value):
                 cost = min(cost, NAMED_BOILERPLATE)
-            elif words & CONTENT_NAMES:
+            elif CONTENT_NAMES.intersection(_NAME.findall(value.lower())):
                 cost = max(cost, NAMED_CONTENT) if cost >= 0 else cost
         elif name == "hidden" or (name == "aria-hidden" and value == "true"):
             cost = NAMED_BOILERPLATE
@@ -74,7 +93,7 @@ def _element_cost(tag: str, attrs: list[tuple[str, str | None]], inside: float,
 
 
 def _has_boilerplate_name(attrs: list[tuple[str, str | None]]) -> bool:
-    return any(value and name in ("class", "id", "role") and set(_NAME.findall(value.lower())) & BOILERPLATE_NAMES for name, value in attrs)
+    return any(value and name in ("class", "id", "role") and _names_boilerplate(value) for name, value in attrs)
 
 
 class PageBlocks(HTMLParser):
@@ -240,7 +259,7 @@ def _source_side(room: dict[int, dict[int, float]], source: int, sink: int) -> d
                     queue.append(j)
         if sink not in level:
             return level
-        ahead = {i: iter([j for j in room[i] if level.get(j) == level[i] + 1]) for i in level}
+        ahead = {i: [j for j in room[i] if level.get(j) == level[i] + 1] for i in level}
         path = [source]
         while path:
             i = path[-1]
@@ -249,14 +268,18 @@ def _source_side(room: dict[int, dict[int, float]], source: int, sink: int) -> d
                 for a, b in zip(path, path[1:]):
                     room[a][b] -= sent
                     room[b][a] += sent
-                ahead = {k: iter([j for j in room[k] if level.get(j) == level[k] + 1]) if k in path else v for k, v in ahead.items()}
-                path = [source]
+                # Go on from where the path is full.
+                full = next(n for n, (a, b) in enumerate(zip(path, path[1:])) if room[a][b] <= 1e-9)
+                del path[full + 1 :]
                 continue
-            step = next((j for j in ahead[i] if room[i][j] > 1e-9), None)
-            if step is None:
-                path.pop()
+            while ahead[i] and room[i][ahead[i][-1]] <= 1e-9:
+                ahead[i].pop()
+            if ahead[i]:
+                path.append(ahead[i][-1])
             else:
-                path.append(step)
+                path.pop()
+                if path:
+                    ahead[path[-1]].pop()
 
 
 def main_text(html: str) -> str:

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from itertools import product
@@ -155,6 +156,21 @@ def test_main_text_inside_a_wrapper_of_the_whole_page(wrapper):
     assert html_text.main_text(PAGE.replace("<aside>", teaser + "<aside>")) == html_text.main_text(PAGE)
 
 
+def test_names_and_formulas_within_an_article():
+    words = "and enough further words to tell that this is a paragraph"
+    page = f'<article><p>First {words}.</p><p class="social-history">Second {words}.</p><p>So <math><mi>x</mi></math> it is.</p></article>'
+    more = "".join(f'<div class="{name}">Not this</div>' for name in ("social-links", "site-footer", "cookie_banner", "widget box"))
+    assert html_text.main_text(page + more) == f"First {words}.\nSecond {words}.\nSo x it is."
+
+
+def test_a_very_long_page_takes_seconds():
+    rnd = random.Random(4)
+    blocks = [f"<div>{'<a href=x>' * rnd.randrange(2)}Block {i} {'word ' * rnd.randrange(120)}</a></div>" for i in range(40_000)]
+    start = time.process_time()
+    assert html_text.main_text("".join(blocks))
+    assert time.process_time() - start < 30
+
+
 def test_licenses_by_canonical_text(spark):
     known = license_scan.known_licenses(spark)
     mit = (license_scan.Path(license_scan.__file__).parent / "licenses" / "MIT.txt").read_text()
