@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.timefmt import plus_hours
-from hourcast.operators import arima, clusters, long_series, regular, reports, series
+from hourcast.operators import arima, clusters, long_series, neighbours, regular, reports, series
 from hourcast.operators import feed_reports as fr
 from hourcast.operators.series import KEY
 from hourcast.sources import events as ev
@@ -457,6 +457,11 @@ def junction_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return clusters.cluster_profiles(clusters.daily_profiles(_model(spark, base_dir)))
 
 
+def traffic_spillover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether unusual traffic at a junction's five nearest neighbours shows up there an hour later."""
+    return neighbours.traffic_spillover(_model_written(spark, base_dir), read_table(spark, base_dir, "junctions"))
+
+
 def whole_table_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast all readings of the export as one series, ordered by time, junction and count."""
     known = _readings(spark, base_dir).filter(F.col("Vehicles").isNotNull())

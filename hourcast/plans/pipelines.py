@@ -103,15 +103,18 @@ def pooled_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """One (2,1,1) second-stage regression over the training rows of every junction pooled.
 
     MLlib's normal-equation solver aggregates the Gram matrix in one
-    distributed pass; the solve is a 4x4 system.
+    distributed pass; the solve is a 4x4 system.  Without training rows, the
+    coefficients are null.
     """
-    feats = jobs.arima_features(spark, base_dir).filter("is_train")
+    feats = cut_lineage(jobs.arima_features(spark, base_dir).filter("is_train"))
+    columns = "intercept double, ar_1 double, ar_2 double, ma_1 double, n_obs bigint"
+    if feats.isEmpty():
+        return spark.createDataFrame([(None, None, None, None, 0)], columns)
     fitted, _ = _linear_fit(feats, ["ar_1", "ar_2", "ma_1"], "target")
     coef = fitted.coefficients.toArray()
     n = fitted.summary.numInstances
     return spark.createDataFrame(
-        [(float(fitted.intercept), float(coef[0]), float(coef[1]), float(coef[2]), int(n))],
-        "intercept double, ar_1 double, ar_2 double, ma_1 double, n_obs bigint",
+        [(float(fitted.intercept), float(coef[0]), float(coef[1]), float(coef[2]), int(n))], columns
     )
 
 
@@ -120,7 +123,7 @@ def global_lag_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Trained on the pooled training rows of the split; reports next-hour MAE
     per junction on its validation rows.  Indicators drop hour 0 and Sunday,
-    which the intercept covers.
+    which the intercept covers.  Without training rows, there is no result.
     """
     names = [f"lag_{i}" for i in range(1, 11)]
     lags = [F.lag("Vehicles", i).over(series.by_time()).alias(name) for i, name in enumerate(names, start=1)]
@@ -131,6 +134,8 @@ def global_lag_model(spark: SparkSession, base_dir: str) -> DataFrame:
     lag_cols = [F.col(f"lag_{i}").cast("double").alias(f"lag_{i}") for i in range(1, 11)]
     design = cut_lineage(rows.select(KEY, "is_train", F.col("Vehicles").cast("double").alias("label"), *lag_cols, *indicators))
     features = [c for c in design.columns if c not in (KEY, "is_train", "label")]
+    if design.filter("is_train").isEmpty():
+        return spark.createDataFrame([], f"{KEY} bigint, n_val bigint, mae double")
     fitted, _ = _linear_fit(design.filter("is_train"), features, "label")
     val = VectorAssembler(inputCols=features, outputCol="features").transform(design.filter(~F.col("is_train")))
     scored = fitted.transform(val)

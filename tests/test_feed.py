@@ -185,3 +185,15 @@ def test_rate_is_null_for_a_zero_length_session(spark):
     lines = spark.createDataFrame(rows, "session_id bigint, line_no bigint, received_at timestamp, value string")
     m = fr.ingest_metrics(feed.classify_lines(lines)).first()
     assert (m["lines"], m["accepted"], m["rate"]) == (2, 2, None)
+
+
+def test_only_whole_values_are_json(spark):
+    """Made up for the test: lines that a parser could take for JSON if it looked at their start only."""
+    fine = '{"Junction": 1, "DateTime": "2024-01-01 00:00:00", "ID": "}"}'
+    good = [fine, fine + " \t", '{"Junction": 1, "DateTime": "2024-01-01 00:00:00", "note": {"a": [1]}}']
+    other = ["1", "[1, 2]", '"a"', "null"]
+    bad = [fine + "}", fine + "]", fine + " x", fine + "," + fine, '1}', '1,"w":2', '{"a":1}}{', "1]", "1,2", '{"Junction": 1, "Junction": 1}', "{", "}"]
+    rows = [(1, i, datetime(2024, 1, 1), line) for i, line in enumerate(good + other + bad)]
+    table = spark.createDataFrame(rows, "session_id bigint, line_no bigint, received_at timestamp, value string")
+    got = {r["line_no"]: r["reason"] for r in feed.classify_lines(table).collect()}
+    assert [got[i] for i in range(len(rows))] == [None] * len(good) + ["not_object"] * len(other) + ["not_json"] * len(bad)
