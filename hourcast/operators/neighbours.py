@@ -75,6 +75,8 @@ def traffic_spillover(series: DataFrame, junctions: DataFrame, k: int = 5) -> Da
     before = deviations.select(F.col(KEY).alias("neighbour"), plus_hours("ts", 1).alias("ts"), F.col("d").alias("before"))
     pairs = near.select(KEY, "neighbour").join(deviations, KEY).join(before, ["neighbour", "ts"])
     varies = (F.min("d") < F.max("d")) & (F.min("before") < F.max("before"))
-    related = pairs.groupBy(KEY, "neighbour").agg(F.count(F.lit(1)).alias("n"), F.when(varies, F.corr("d", "before")).alias("correlation"))
+    # ``corr`` fails where a side never changes.
+    correlation = F.try_divide(F.covar_pop("d", "before"), F.stddev_pop("d") * F.stddev_pop("before"))
+    related = pairs.groupBy(KEY, "neighbour").agg(F.count(F.lit(1)).alias("n"), F.when(varies, correlation).alias("correlation"))
     joined = near.join(related, [KEY, "neighbour"], "left")
     return joined.select(KEY, "rank", "neighbour", "distance_m", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "correlation")
