@@ -136,4 +136,4 @@ def scan(docs: DataFrame, id_col: str, text_col: str, known: DataFrame) -> DataF
     # Position 0 is the whole text, the others are its lines.
     parts = texts.select("id", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "digest"))
     digests = with_digest(parts.filter(F.length("digest") > 1), "digest")
-    return digests.join(known, "digest").select(F.col("id").alias(id_col), "line", "license")
+    return digests.join(F.broadcast(known), "digest").select(F.col("id").alias(id_col), "line", "license")
