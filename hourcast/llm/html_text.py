@@ -33,7 +33,7 @@ SIBLING_TAGS = frozenset("li dt dd tr td th option".split())
 TAG_COSTS = {
     "nav": -8.0, "footer": -8.0, "aside": -8.0, "menu": -8.0, "dialog": -8.0, "form": -6.0, "header": -5.0,
     "article": 4.0, "main": 3.0,
-}
+}
 #: Names on these speak of what a page has, as in ``has-sidebar``.
 WHOLE_TAGS = frozenset("html body article main".split())
 BOILERPLATE_NAMES = frozenset(

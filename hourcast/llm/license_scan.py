@@ -51,7 +51,7 @@ SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense",
     "non commercial": "noncommercial", "non infringement": "noninfringement", "acknowledgement": "acknowledgment",
     "recognise": "recognize", "whilst": "while", "http": "https",
-}
+}
 
 
 #: A copyright statement at the start of a canonical line: a sign, or the word before a year, a sign or a placeholder.
