@@ -8,6 +8,7 @@ it returns the job's result as a DataFrame.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -23,7 +24,7 @@ from hourcast.sources import requests as rq
 from hourcast.sources import sinks
 from hourcast.sources.observations import usable_rows
 from hourcast.sources.tables import OBSERVATIONS, REQUESTS, read_csv, read_csv_records, read_table, table_path
-from hourcast.sources.versions import finished_folders
+from hourcast.sources.versions import VersionedTable, finished_folders
 from hourcast.streaming import ingest as st
 
 GRID_MAX = (3, 1, 2)  # largest p, d and q of the order search
@@ -318,6 +319,46 @@ def feed_progress(spark: SparkSession, days_dir: str, output_dir: str | None = N
     return st.read_progress(spark, f"{out}/progress")
 
 
+DAY_FORECASTS = "Junction bigint, batch_date date, last_ts timestamp, ts timestamp, forecast double, version int"
+
+
+def daily_forecast_cycle(spark: SparkSession, days_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast 24 hours after each arrival day of a feed, and score the forecasts against what was counted in the end.
+
+    ``days_dir`` holds a folder ``day=yyyy-MM-dd`` of feed lines for each day.
+    A day is taken in once its folder holds an empty file ``_SUCCESS`` and
+    those before it do.  Its models see only what had arrived by then, however
+    many days are caught up with in one call.  A later call with the same
+    ``output_dir`` goes on with the days that are new.
+
+    ``output_dir`` gets the accepted records, the quarantine with reasons, and
+    a version (yyyyMMdd) of ``models`` and of ``forecasts`` for each day.
+    Returns Junction, batch_date, last_ts, scored (forecast hours with a count
+    by now) and mae.
+    """
+    out = output_dir or run_dir(spark, "daily_forecast_cycle")
+    models, forecasts = VersionedTable(spark, f"{out}/models"), VersionedTable(spark, f"{out}/forecasts")
+    days = {name: date.fromisoformat(name.removeprefix("day=")) for name in finished_folders(spark, days_dir, in_turn=True)}
+    done = set(models.versions())
+    new = {name: day for name, day in days.items() if int(f"{day:%Y%m%d}") not in done}
+    if new:
+        records = land(st.read_feed_stream(spark, f"{days_dir}/{{{','.join(new)}}}"), out)
+        keys = [KEY, "batch_date"]
+        version = F.date_format("batch_date", "yyyyMMdd").cast("int").alias("version")
+        fitted = arima.fit_forecasting_models(fr.series_by_day(records, list(new.values())), [jobs.ORDER_211], keys)
+        fitted = cut_lineage(fitted.select("*", version))
+        ahead = arima.forecast(fitted, jobs.HORIZON, keys).join(fitted.select(*keys, "last_ts"), keys)
+        # The models come last, as they mark a day as done.
+        forecasts.save_each(ahead.select(*keys, "last_ts", "ts", "forecast", version))
+        models.save_each(fitted)
+    published = st.read_landed_versions(spark, forecasts.path, DAY_FORECASTS)
+    counted = series.model_series(fr.feed_series(st.read_landed(spark, f"{out}/accepted", st.ACCEPTED_SCHEMA)))
+    error = F.abs(F.col("forecast") - F.col("Vehicles"))
+    return published.join(counted, [KEY, "ts"], "left").groupBy(KEY, "batch_date").agg(
+        F.first("last_ts").alias("last_ts"), F.count("Vehicles").alias("scored"), F.avg(error).alias("mae")
+    )
+
+
 def csv_quarantine(spark: SparkSession, export_csv: str, output_dir: str | None = None) -> DataFrame:
     """Load a CSV export whose records may be damaged, and list those that don't fit, with their fields and the reason.
 

@@ -5,8 +5,10 @@ import logging
 import os
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from hourcast.operators import arima
 from hourcast.plans import pipelines
 from hourcast.sources.tables import OBSERVATIONS, read_csv_records
 from tests.helpers import START, by_key
@@ -79,6 +81,53 @@ def test_folders_count_once_they_are_finished(spark, scratch_dir):
         assert run().agg(F.min("ts")).first()[0] == START + timedelta(hours=last + 1)
 
 
+def test_each_day_forecasts_from_what_had_arrived(spark, scratch_dir):
+    days, out, values = f"{scratch_dir}/days", f"{scratch_dir}/out", np.random.default_rng(3).integers(5, 90, 200)
+    # Made-up counts by junction and hour, with their arrival day: every tenth comes a day late, and junction 2 falls silent.
+    feed = {(j, h): (h // 24 + (h % 10 == 0), int(values[100 * j - 100 + h])) for j, last in ((1, 96), (2, 60)) for h in range(last)}
+    folder = lambda day: f"{days}/day={(START + day * DAY).date()}"
+    for day in range(5):
+        sent = [(key, v) for key, (arrived, v) in feed.items() if arrived == day or (day == 3 and key == (1, 5))]
+        lines = [{"ID": "x", "DateTime": str(START + timedelta(hours=h)), "Junction": j, "Vehicles": v} for (j, h), v in sent]
+        send(spark, days, day, [*lines, "{cut off"])
+        os.rename(f"{days}/day={day}", folder(day))
+        if day >= 2:
+            os.rename(f"{folder(day)}/_SUCCESS", f"{folder(day)}/unfinished")
+
+    # What each day knew of each junction, as a series of its own.
+    known = {10 * day + j: [h for (k, h), (arrived, _) in feed.items() if k == j and arrived <= day][:-1] for day in range(5) for j in (1, 2)}
+    past = [(key, START + timedelta(hours=h), float(feed[key % 10, h][1])) for key, hours in known.items() for h in hours]
+    models = arima.fit_forecasting_models(spark.createDataFrame(past, "Junction bigint, ts timestamp, Vehicles double"), [(2, 1, 1)])
+    ahead = arima.forecast(models, 24).collect()
+
+    def check(got, n):
+        misses = {(r.Junction % 10, r.Junction // 10): [] for r in ahead if r.Junction // 10 < n}
+        for r in ahead:
+            arrived, count = feed.get((r.Junction % 10, (r.ts - START) // timedelta(hours=1)), (n, 0))
+            if r.Junction // 10 < n and arrived < n:
+                misses[r.Junction % 10, r.Junction // 10].append(abs(r.forecast - count))
+        rows = {(r.Junction, (r.batch_date - START.date()).days): r for r in got.collect()}
+        assert rows.keys() == misses.keys()
+        for (junction, day), row in rows.items():
+            found = misses[junction, day]
+            assert row.last_ts == START + timedelta(hours=known[10 * day + junction][-1]) and row.scored == len(found)
+            assert abs(row.mae - np.mean(found)) < 1e-6 if found else row.mae is None
+
+    run = lambda: pipelines.daily_forecast_cycle(spark, days, out)
+    finish = lambda day: os.rename(f"{folder(day)}/unfinished", f"{folder(day)}/_SUCCESS")
+    finish(3)  # has to wait for the day before it
+    check(run(), 2)
+    published = spark.read.parquet(f"{out}/forecasts").collect()
+    finish(2)
+    check(run(), 4)
+    finish(4)
+    check(run(), 5)
+    check(run(), 5)
+    check(pipelines.daily_forecast_cycle(spark, days), 5)
+    assert published and set(published) <= set(spark.read.parquet(f"{out}/forecasts").collect())
+    assert spark.read.parquet(f"{out}/quarantine").count() == 5
+
+
 def test_damaged_csv_records_keep_their_fields(spark, scratch_dir):
     # Made up for the test: records with missing, extra and malformed fields.
     text = 'ID,DateTime,Junction,Vehicles\nx,t,1,2\nshort,t\n"a\nb""q,",t,,n/a\n"line\nbreak",t2\n1,2,3,4,5\n,,,\n"",x,"5",\n sp , t ,3,4\n'
