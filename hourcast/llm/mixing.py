@@ -5,7 +5,8 @@ laid end to end, one random offset is added, and a document is taken once for
 each whole number that its stretch crosses.  Documents lie in order of size,
 so any stretch of the line holds short and long documents in their true
 proportion, and a source's total stays within about one document of its
-target.
+target.  Sizes rise along the line and fall again, so that what is taken too
+much on the way up is mostly taken too little on the way down.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from hourcast.sources.sinks import global_positions
 
 WEIGHTS = (5, 2, 1)
 
-#: Evenly spaced offsets, all moved by one random number, of which a source takes the one that comes nearest its target.
-OFFSETS = 16
-
 #: Tasks that share the rows of one source in a join.
 SPREAD = 32
 
@@ -98,21 +96,11 @@ def draw_copies(
         targets.join(starts, targets["source"].eqNullSafe(starts["source"])).drop(starts["source"]).withColumn("rate", rate)
     )
     rank = F.col("position") - F.col("start")
-    placed = _match_source(ordered, sources).withColumn("line_end", rank * F.col("rate"))
-
-    def crossed(offset: Column) -> Column:
-        return F.floor(F.col("line_end") + offset) - F.floor(F.col("line_end") - F.col("rate") + offset)
-
-    first = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(1 << 20)) / F.lit(float(OFFSETS << 20))
-    offsets = [first + F.lit(i / OFFSETS) for i in range(OFFSETS)]
-    totals = placed.groupBy("source").agg(
-        F.first("target").alias("aim"), *[F.sum(F.col("size") * crossed(x)).alias(f"total_{i}") for i, x in enumerate(offsets)]
-    )
-    misses = [F.struct(F.abs(F.col(f"total_{i}") - F.col("aim")), x.alias("offset")) for i, x in enumerate(offsets)]
-    chosen = cut_lineage(totals.select("source", F.array_min(F.array(*misses))["offset"].alias("offset")))
-    return _match_source(placed, chosen).select(
-        "id", "key", "size", "source_size", "target", crossed(F.col("offset")).cast("int").alias("copies")
-    )
+    # Every other document goes to the falling side of the line.
+    place = F.when(rank % 2 == 1, F.floor((rank + 1) / 2)).otherwise(F.col("n_rows") + 1 - F.floor(rank / 2))
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    crossed = F.floor(place * F.col("rate") + offset) - F.floor((place - 1) * F.col("rate") + offset)
+    return _match_source(ordered, sources).select("id", "key", "size", "source_size", "target", crossed.cast("int").alias("copies"))
 
 
 def _match_source(rows: DataFrame, sources: DataFrame) -> DataFrame:

@@ -68,6 +68,15 @@ def test_mix_comes_near_its_targets(spark):
     assert drawn.sort_values(order)[order].values.tolist() == again.sort_values(order)[order].values.tolist()
 
 
+def test_every_document_has_the_same_chance(spark):
+    # Sources of equal documents, each with an offset of its own.
+    rows = [(20 * s + i, "w " * (i + 1) ** 2, f"s{s:03}") for s in range(300) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    drawn = mixing.draw_copies(docs, "doc_id", "text", "source", weights=(1,), share=0.7).toPandas()
+    assert (drawn.copies - 0.7).abs().max() < 1
+    assert (drawn.groupby(drawn.id % 20).copies.mean() - 0.7).abs().max() < 0.11  # four standard errors
+
+
 def test_mixed_corpus_repeats_rows(spark):
     docs = mixed_docs(spark)
     drawn = mixing.draw_copies(docs, "doc_id", "text", "source")
