@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.timefmt import plus_hours
-from hourcast.operators import arima, clusters, long_series, neighbours, regular, reports, series
+from hourcast.operators import arima, clusters, likelihood, long_series, neighbours, regular, reports, series
 from hourcast.operators import feed_reports as fr
 from hourcast.operators.series import KEY
 from hourcast.sources import events as ev
@@ -339,6 +339,13 @@ def forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return arima.forecast(models, HORIZON)
 
 
+def fit_arima_mle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next 24 hours per junction from the most likely (2,1,1) model, with its weights; one row without a forecast if there is no model."""
+    models = cut_lineage(likelihood.fit_models(_model(spark, base_dir), ORDER_211))
+    about = models.select(KEY, "status", "n_obs", "ar", "ma", "sigma2", "log_likelihood")
+    return about.join(arima.forecast(models, HORIZON), KEY, "left")
+
+
 def forecast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """The next 24 hours per junction with a range that holds 95% of outcomes."""
     return arima.forecast_ranges(arima.fit_forecasting_models(_model(spark, base_dir), [ORDER_211]), HORIZON)
