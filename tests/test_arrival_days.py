@@ -1,5 +1,6 @@
 """Feeds that arrive day by day, restarts between days, finished folders, and damaged CSV exports."""
 
+import glob
 import json
 import logging
 import os
@@ -50,6 +51,8 @@ def test_late_records_revise_totals_whenever_the_stream_restarts(spark, scratch_
         assert revised(step) == [row for row in expected if row[2] <= day + 1]
     assert revised(pipelines.forecast_revisions(spark, f"{scratch_dir}/days/*", f"{scratch_dir}/steps")) == expected
     assert revised(pipelines.forecast_revisions(spark, f"{scratch_dir}/days/*")) == expected
+    # A day's cost doesn't depend on the days before it.
+    assert os.listdir(f"{scratch_dir}/steps/_checkpoints") and not glob.glob(f"{scratch_dir}/steps/_checkpoints/*/state")
 
 
 def test_progress_goes_on_after_a_restart(spark, scratch_dir, caplog):
