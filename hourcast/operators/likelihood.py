@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,7 @@ def shocks(rows: np.ndarray, ma: np.ndarray) -> np.ndarray:
     for weight in roots:
         back = 1
         while back < len(e) and abs(weight) > 1e-17:
-            e[back:] = e[back:] + weight * e[:-back]
+            e[back:] += weight * e[:-back]
             weight, back = weight * weight, 2 * back
     return e.real
 
@@ -82,6 +83,45 @@ def exact_likelihood(z: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: b
     return log_likelihood, mean, variance, own - before @ (known @ (before.T @ own))
 
 
+def likelihood_of_weights(z: np.ndarray, p: int, q: int, with_mean: bool) -> Callable[[np.ndarray, np.ndarray], float]:
+    """The first value of ``exact_likelihood`` as a function of the weights, for a search that asks for many of them.
+
+    All columns there are sums of a few lagged series that depend on ``ma``
+    alone.  Their products are found once for each ``ma``; what remains for
+    each ``ar`` doesn't grow with the length of ``z``.
+    """
+    n, starts = len(z), max(p, q)
+    # A constant shift only moves the mean, and small numbers keep the products exact.
+    plain = np.zeros((n, 2 + with_mean))
+    plain[:, 0], plain[:1, 1], plain[:, 2:] = z - z.mean() * with_mean, 1.0, 1.0
+
+    @lru_cache(maxsize=2 * q + 2)
+    def products(ma: tuple[float, ...]) -> np.ndarray:
+        found = shocks(plain, np.array(ma)).T
+        lagged = np.zeros((starts + (1 + with_mean) * (p + 1), n))
+        lags = [(1, i) for i in range(starts)] + [(column, i) for column in (0, 2)[: 1 + with_mean] for i in range(p + 1)]
+        for row, (column, back) in zip(lagged, lags, strict=True):
+            row[back:] = found[column, : n - back]
+        return lagged @ lagged.T
+
+    def log_likelihood(ar: np.ndarray, ma: np.ndarray) -> float:
+        size = p + q
+        parts = np.zeros((starts + (1 + with_mean) * (p + 1), size + 1 + with_mean))
+        for first, weights in ((0, ar), (p, ma)):
+            for back in range(len(weights)):
+                parts[: len(weights) - back, first + back] = -weights[back:]
+        for i in range(1 + with_mean):
+            parts[starts + i * (p + 1) : starts + (i + 1) * (p + 1), size + i] = np.append(1.0, -ar)
+        together = parts.T @ products(tuple(ma)) @ parts
+        covariance = start_covariance(ar, ma)
+        spread = np.eye(size) + covariance @ together[:size, :size]
+        own = together[size:, size:] - together[size:, :size] @ np.linalg.solve(spread, covariance) @ together[:size, size:]
+        variance = (own[0, 0] - (own[0, 1] ** 2 / own[1, 1] if with_mean else 0.0)) / n
+        return -0.5 * (n * (np.log(2 * np.pi * variance) + 1) + np.linalg.slogdet(spread)[1])
+
+    return log_likelihood
+
+
 def stable_weights(free: np.ndarray) -> np.ndarray:
     """Weights of a recursion that dies out, from any numbers: each sets a partial autocorrelation between -1 and 1."""
     weights = np.zeros(0)
@@ -99,7 +139,10 @@ def least(f: Callable[[np.ndarray], float], x: np.ndarray, passes: int = 100) ->
         step = -inverse @ g
         if step @ g >= 0:
             inverse, step = np.eye(len(x)), -g
-        size = min(1.0, 2.0 / max(np.abs(step).max(), 1e-300))
+        if step @ g > -1e-13:
+            break  # what is left to gain is lost in rounding
+        # Weights near the edge of stability lie far out, so steps may grow on the way there.
+        size = min(1.0, (2.0 + np.abs(x).max()) / max(np.abs(step).max(), 1e-300))
         while size > 1e-10 and not f(x + size * step) <= value + 1e-4 * size * (step @ g):
             size /= 2
         if size <= 1e-10 or np.abs(g).max() < 1e-8:
@@ -130,7 +173,8 @@ def fit_series(y: np.ndarray, p: int, d: int, q: int) -> dict:
         ar, ma, mean, variance, e, log_likelihood = np.zeros(p), np.zeros(q), z[0] if d == 0 else 0.0, 0.0, np.zeros(len(z)), None
     else:
         unpack = lambda x: (stable_weights(x[:p]), -stable_weights(x[p:]))
-        loss = lambda x: -exact_likelihood(z / scale, *unpack(x), d == 0)[0] / len(z)
+        log_likelihood_at = likelihood_of_weights(z / scale, p, q, d == 0)
+        loss = lambda x: -log_likelihood_at(*unpack(x)) / len(z)
         # The likelihood may have several maxima, mostly where AR and MA parts nearly cancel out.
         starts = [np.append(np.zeros(p), np.full(q, at)) for at in ((0.0, 1.0, -1.0) if q else (0.0,))]
         _, best = min((least(loss, start) for start in starts), key=lambda found: found[0])

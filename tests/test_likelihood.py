@@ -37,6 +37,17 @@ def test_likelihood_equals_the_dense_density(ar, ma, with_mean):
         assert dense(z, ar, ma, other_mean, other) < value
 
 
+@pytest.mark.parametrize("ar, ma", [([0.5, 0.3], [0.4]), ([0.9], [-0.6, 0.3]), ([], [0.7]), ([1.1, -0.5], []), ([0.2, 0.1, -0.4], [0.5, 0.5])])
+@pytest.mark.parametrize("with_mean", [False, True])
+def test_search_passes_over_the_series_once_for_each_moving_average(ar, ma, with_mean, monkeypatch):
+    z, passes, shocks = simulated(400, ar, ma) + 50 * with_mean, [], likelihood.shocks
+    others = [np.array(ar) * scale for scale in (1.0, 0.9, 0.5, 0.0)]
+    expected = [likelihood.exact_likelihood(z, other, np.array(ma), with_mean)[0] for other in others]
+    monkeypatch.setattr(likelihood, "shocks", lambda *given: passes.append(1) or shocks(*given))
+    found = likelihood.likelihood_of_weights(z, len(ar), len(ma), with_mean)
+    assert [found(other, np.array(ma)) for other in others] == pytest.approx(expected, abs=1e-7) and len(passes) == 1
+
+
 def test_fit_finds_the_model_and_its_top():
     z = simulated(6000, [0.5, 0.3], [-0.7], seed=4)
     model = likelihood.fit_series(np.cumsum(z), 2, 1, 1)
