@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.timefmt import plus_hours
 from hourcast.operators import arima
 from hourcast.operators.series import KEY, by_time
-from hourcast.session import cut_lineage
+from hourcast.session import cut_lineage, deal_out
 
 HOUR = 3600
 WEEK = 168
@@ -52,7 +52,7 @@ def _between(a: str, b: str) -> Column:
 
 def weekly_forecast(series: DataFrame, horizon: int = WEEK) -> DataFrame:
     """Forecasts of up to a week: what was a week earlier, plus the ARIMA(2,0,1) forecast of the change from week to week."""
-    hours = cut_lineage(regular_series(series, limit=None))
+    hours = deal_out(cut_lineage(regular_series(series, limit=None)), KEY)
     change = F.col("Vehicles") - F.lag("Vehicles", WEEK).over(by_time())
     changes = hours.select(KEY, "ts", change.alias("Vehicles")).filter(F.col("Vehicles").isNotNull())
     ahead = arima.forecast(arima.fit_forecasting_models(changes, [(2, 0, 1)]), horizon)
@@ -66,7 +66,7 @@ def seasonal_forecast(series: DataFrame) -> DataFrame:
     For the errors, both forecast the last week from the hours before it.
     """
     last = series.groupBy(KEY).agg(F.max("ts").alias("last_ts"))
-    earlier = cut_lineage(series.join(last, KEY).filter(F.col("ts") <= plus_hours("last_ts", -WEEK)).drop("last_ts"))
+    earlier = deal_out(cut_lineage(series.join(last, KEY).filter(F.col("ts") <= plus_hours("last_ts", -WEEK)).drop("last_ts")), KEY)
 
     def error(forecasts: DataFrame, name: str) -> DataFrame:
         miss = F.abs(F.col("forecast") - F.col("Vehicles"))
