@@ -59,7 +59,7 @@ def test_lags_cross_the_split_but_not_the_warmup(spark):
     assert split.filter("is_train").count() == 24
 
 
-@pytest.mark.parametrize("name, merged", [("hourly_series", 0), ("ar_terms", 0), ("regular_series", 0)])
+@pytest.mark.parametrize("name, merged", [("hourly_series", 0), ("ar_terms", 0), ("regular_series", 0), ("export_quality", 1)])
 def test_readings_are_grouped_in_a_set_number_of_parts(spark, data_dir, name, merged):
     # Spark may merge the parts of other exchanges until each core has one, which then grows with the table.
     plan = physical_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
