@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from hourcast.llm.words import hash_words, mixed, slices
 from hourcast.session import cut_lineage
 
-#: Words are told apart by this many bits of their hash, and packed into as many.
+#: Words are told apart by this many bits of their hash.
 WORD_BITS = 48
 
 #: The word before the first and after the last one of a text.
@@ -43,23 +43,36 @@ PART_BYTES = 12 << 20
 #: Words without a class of their own share one by so many last bytes.
 ENDING = 3
 
-PAIRS = "bucket int, part int, left binary, right binary, n binary"
-COUNTS = "words binary, word_n binary, kept binary, left binary, right binary, n binary"
+#: Numbers counted in one row.
+BLOCK = 1 << 12
 
+PAIRS = "bucket int, part int, words binary, follows binary, right binary, n binary"
+COUNTS = "n_words bigint, words binary, word_n binary, kept binary, left binary, right binary, n binary"
 
-def pack(words: np.ndarray) -> bytes:
-    return np.ascontiguousarray(words, dtype="<u8").view(np.uint8).reshape(-1, 8)[:, : WORD_BITS // 8].tobytes()
 
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 in as few bytes as the largest needs, after how many those are.
 
-def unpack(column: pa.ChunkedArray) -> np.ndarray:
-    packed = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, WORD_BITS // 8)
-    words = np.zeros((len(packed), 8), dtype=np.uint8)
-    words[:, : WORD_BITS // 8] = packed
-    return words.view("<u8").reshape(-1)
+    The lowest byte of all comes first, then the next one of all: like bytes
+    side by side compress well when they are sent.
+    """
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + np.ascontiguousarray(values, dtype="<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """The numbers of all rows of a column, one row after the other."""
+    out = [np.zeros(0, dtype="<u8")]
+    for packed in column.to_pylist():
+        places = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(packed[0], -1)
+        values = np.zeros((places.shape[1], 8), dtype=np.uint8)
+        values[:, : packed[0]] = places.T
+        out.append(values.view("<u8").reshape(-1))
+    return np.concatenate(out)
 
 
-def numbers(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype="<i8")
+def numbers(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return unpack(column).view(np.int64)
 
 
 def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,27 +107,55 @@ def sum_pairs(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.nd
     return left[order], right[order], n[by_left]
 
 
-def distinct_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every pair of neighbours in ``texts`` once, edges included, with its count, in the order of the left word."""
-    words, starts = word_ids(texts)
-    left, right = neighbours(words, starts)
-    last = right == EDGE
-    left, right = np.concatenate((left, words[last])), np.concatenate((words, right[last]))
-    return sum_pairs(left, right, np.ones(len(left), dtype=np.int64))
-
+@dataclass(frozen=True)
+class Pairs:
+    """Every pair of neighbours in some texts once, edges included.
+
+    ``words`` are the different left words in order.  The first ``follows[0]``
+    pairs have the first of them on the left, and so on; ``right`` and ``n``
+    are each pair's right word and count.  For every word of the texts, ``own``
+    and ``before`` are the places of itself and its left neighbour in ``words``,
+    and ``pair`` is that of both in ``right``.
+    """
 
-def text_pairs(texts: pa.Array, part: int, buckets: int) -> pa.RecordBatch:
-    """Count the neighbours in ``texts``; one row for each range of left words."""
-    left, right, n = distinct_pairs(texts)
-    ends = np.searchsorted(left * np.uint64(buckets) >> np.uint64(WORD_BITS), np.arange(buckets + 1))
+    words: np.ndarray
+    follows: np.ndarray
+    right: np.ndarray
+    n: np.ndarray
+    own: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+    starts: np.ndarray
+
+
+def text_pairs(texts: pa.Array) -> Pairs:
+    found, starts = word_ids(texts)
+    words, own = np.unique(found, return_inverse=True)
+    if len(words):
+        words, own = np.insert(words, 0, EDGE), own + 1
+    before, after = neighbours(own, starts, 0)
+    last = after == 0
+    # Places are in the order of words, so pairs come in the order of the left word.
+    codes = np.concatenate((before, own[last])) * len(words) + np.concatenate((own, after[last]))
+    codes, pair, n = np.unique(codes, return_inverse=True, return_counts=True)
+    left, right = np.divmod(codes, max(len(words), 1))
+    small = [x.astype(np.int32) for x in (own, before, pair[: len(own)])]
+    return Pairs(words, np.bincount(left, minlength=len(words)), words[right], n, *small, starts)
+
+
+def in_ranges(pairs: Pairs, part: int, buckets: int) -> pa.RecordBatch:
+    """One row for each range of left words."""
+    ends = np.searchsorted(pairs.words * np.uint64(buckets) >> np.uint64(WORD_BITS), np.arange(buckets + 1))
+    at = np.concatenate(([0], np.cumsum(pairs.follows)))[ends]
     rows = [
-        (bucket, part, pack(left[a:b]), pack(right[a:b]), n[a:b].astype("<i8").tobytes())
-        for bucket, (a, b) in enumerate(zip(ends, ends[1:]))
+        (bucket, part, pack(pairs.words[a:b]), pack(pairs.follows[a:b]), pack(pairs.right[c:d]), pack(pairs.n[c:d]))
+        for bucket, (a, b, c, d) in enumerate(zip(ends, ends[1:], at, at[1:]))
         if a < b
     ]
-    columns = list(zip(*rows)) or [()] * 5
-    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["bucket", "part", "left", "right", "n"])
+    columns = list(zip(*rows)) or [()] * 6
+    types = [pa.int32(), pa.int32()] + [pa.binary()] * 4
+    names = [name.split()[0] for name in PAIRS.split(", ")]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
 def count_pairs(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
@@ -127,19 +168,21 @@ def count_pairs(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0), PART_BYTES):
-                yield text_pairs(part, 0, buckets)
+                yield in_ranges(text_pairs(part), 0, buckets)
 
     def merge(rows: pa.Table) -> pa.Table:
-        left, right, n = sum_pairs(unpack(rows["left"]), unpack(rows["right"]), numbers(rows["n"]))
+        left = np.repeat(unpack(rows["words"]), numbers(rows["follows"]))
+        left, right, n = sum_pairs(left, unpack(rows["right"]), numbers(rows["n"]))
         words, first = np.unique(left, return_index=True)
         kept = np.add.reduceat(np.where(right == EDGE, 0, n - 1), first)
         often = (n > 1) & (right != EDGE)
-        own = [pack(words), np.add.reduceat(n, first).tobytes(), kept.tobytes(), pack(left[often]), pack(right[often]), n[often].tobytes()]
-        names = [name.split()[0] for name in COUNTS.split(", ")]
-        return pa.table({"bucket": rows["bucket"][:1]} | {name: pa.array([x], pa.binary()) for name, x in zip(names, own)})
+        own = [words, np.add.reduceat(n, first), kept, left[often], right[often], n[often]]
+        names = [name.split()[0] for name in COUNTS.split(", ")[1:]]
+        packed = {name: pa.array([pack(x)], pa.binary()) for name, x in zip(names, own)}
+        return pa.table({"bucket": rows["bucket"][:1], "n_words": [len(words)]} | packed)
 
     pairs = docs.select(text_col).mapInArrow(count, PAIRS)
-    return cut_lineage(pairs.groupBy("bucket").applyInArrow(merge, f"bucket int, {COUNTS}"))
+    return cut_lineage(pairs.groupBy("bucket").applyInArrow(merge, f"bucket int, {COUNTS}"), free_shuffles=True)
 
 
 def frequent_words(counts: DataFrame, most: int) -> np.ndarray:
@@ -176,21 +219,26 @@ class Classes:
         return classes
 
 
-def count_all(docs: DataFrame, text_col: str, numbers: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
-    """Count the numbers from 0 to ``size`` that the texts of all of ``docs`` give; each task sends one row for each number."""
+def count_all(docs: DataFrame, text_col: str, found: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+    """Count the numbers from 0 to ``size`` that the texts of all of ``docs`` give; each task sends one row for each block of numbers."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for part in slices(batch.column(0)):
-                total += np.bincount(numbers(part), minlength=size)
-        found = np.flatnonzero(total)
-        yield pa.record_batch({"number": found, "n": total[found]})
+                total += np.bincount(found(part), minlength=size)
+        blocks = [(i // BLOCK, pack(total[i : i + BLOCK])) for i in range(0, size, BLOCK) if total[i : i + BLOCK].any()]
+        yield pa.record_batch([pa.array([b[0] for b in blocks], pa.int32()), pa.array([b[1] for b in blocks], pa.binary())], names=["block", "n"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = numbers(rows["n"]).reshape(len(rows), -1).sum(0)
+        return pa.table({"block": rows["block"][:1], "n": pa.array([pack(total)], pa.binary())})
 
-    sums = docs.select(text_col).mapInArrow(count, "number bigint, n bigint").groupBy("number").agg(F.sum("n").alias("n"))
+    sums = docs.select(text_col).mapInArrow(count, "block int, n binary").groupBy("block").applyInArrow(add, "block int, n binary")
     rows = sums.toArrow()
     out = np.zeros(size, dtype=np.int64)
-    out[np.asarray(rows.column("number"), dtype=np.int64)] = np.asarray(rows.column("n"), dtype=np.int64)
+    for i, block in enumerate(rows["block"].to_pylist()):
+        out[block * BLOCK : (block + 1) * BLOCK] = numbers(rows["n"][i : i + 1])
     return out
 
 
@@ -264,8 +312,7 @@ def train(docs: DataFrame, text_col: str) -> PseudoLikelihood:
     """Train on all texts of ``docs``."""
     buckets = n_parts(docs, text_col)
     counts = count_pairs(docs, text_col, buckets)
-    n_words = counts.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    n_words //= WORD_BITS // 8
+    n_words = counts.agg(F.sum("n_words")).first()[0] or 0
     more = 16 + 2 * round(n_words ** (1 / 3))
     classes = Classes(frequent_words(counts, more), more)
     size = len(classes)
@@ -291,68 +338,41 @@ def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
     def look_up(table: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[bytes]:
         at = np.minimum(np.searchsorted(table, wanted), max(len(table) - 1, 0))
         found = table[at] == wanted if len(table) else np.zeros(len(wanted), dtype=bool)
-        counts = [np.zeros(len(wanted), dtype="<i8") for _ in values]
+        counts = [np.zeros(len(wanted), dtype=np.int64) for _ in values]
         for count, value in zip(counts, values):
             count[found] = value[at[found]]
-        return [count.tobytes() for count in counts]
+        return [pack(count) for count in counts]
 
     rows = []
     for i in range(len(asked)):
-        left, right = unpack(asked["left"][i : i + 1]), unpack(asked["right"][i : i + 1])
-        rows.append(look_up(words, np.unique(left), word_n, kept) + look_up(keys, pair_keys(left, right), n))
+        own, follows, right = (unpack(asked[name][i : i + 1]) for name in ("words", "follows", "right"))
+        left = np.repeat(own, follows.view(np.int64))
+        rows.append(look_up(words, own, word_n, kept) + look_up(keys, pair_keys(left, right), n))
     columns = {name: pa.array(c, pa.binary()) for name, c in zip(("word_n", "kept", "n"), zip(*rows) if rows else [()] * 3)}
     return pa.table({"part": asked["part"], "bucket": asked["bucket"]} | columns)
 
 
-def named_counts(texts: pa.Array, answers: pa.Table) -> pa.Table:
-    """Put the words and pairs of ``texts`` to the counts that ``answer`` gave for them."""
+def log_likelihoods(texts: pa.Array, answers: pa.Table, model: PseudoLikelihood) -> tuple[np.ndarray, np.ndarray]:
+    """Word count and summed log-probability of each text, by what ``answer`` gave for its words and pairs."""
     answers = answers.sort_by("bucket")  # ranges of left words, so their order is that of the pairs
-    left, right, _ = distinct_pairs(texts)
-    n = numbers(answers["n"])
-    often = n > 1
-    columns = {
-        "words": pack(np.unique(left)),
-        "word_n": numbers(answers["word_n"]).tobytes(),
-        "kept": numbers(answers["kept"]).tobytes(),
-        "left": pack(left[often]),
-        "right": pack(right[often]),
-        "n": n[often].tobytes(),
-    }
-    return pa.table({name: pa.array([column], pa.binary()) for name, column in columns.items()})
-
-
-def log_likelihoods(texts: pa.Array, counts: pa.Table, model: PseudoLikelihood) -> tuple[np.ndarray, np.ndarray]:
-    """Word count and summed log-probability of each text, by the ``counts`` of its words and pairs."""
-    known, word_n, kept = unpack(counts["words"]), numbers(counts["word_n"]), numbers(counts["kept"])
-    order = np.argsort(known)
-    # One more entry, for words that the corpus doesn't have.
-    known, word_n, kept = known[order], np.append(word_n[order], 0), np.append(kept[order], 0)
-    keys, pair_n = pair_keys(unpack(counts["left"]), unpack(counts["right"])), numbers(counts["n"])
-    order = np.argsort(keys)
-    keys, pair_n = np.append(keys[order], np.uint64(0)), np.append(pair_n[order], 1)
-
-    def places(words: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(known, words)
-        return np.where(np.append(known, np.uint64(0))[at] == words, at, len(known)) if len(known) else at
-
-    n_words, totals = [], []
+    word_n, kept, pair_n = (numbers(answers[name]) for name in ("word_n", "kept", "n"))
+    found = text_pairs(texts)
+    totals, row = [], 0
     for part in slices(texts):
-        words, starts = word_ids(part)
-        left, _ = neighbours(words, starts)
-        classes = model.classes.of(part, words)
-        n, before = word_n[places(words)], places(left)
+        starts = found.starts[row : row + len(part) + 1]
+        row += len(part)
+        here, starts = slice(starts[0], starts[-1]), starts - starts[0]
+        own, before = found.own[here], found.before[here]
+        classes = model.classes.of(part, found.words[own])
+        n = word_n[own]
         # Words that the corpus doesn't have count as one word together, in each class.
         share = np.where(n > 0, n, 1 / (model.n_words + 1)) / (model.class_n[classes] + 1)
         class_left, class_right = neighbours(classes, starts)
         p = np.exp(model.network.log_p(class_left, classes, class_right)) * share
-        wanted = pair_keys(left, words)
-        at = np.searchsorted(keys[:-1], wanted)
-        pairs = np.where(keys[at] == wanted, pair_n[at] - 1, 0)
         total = np.maximum(word_n[before], 1)
-        p = pairs / total + (1 - kept[before] / total) * p
-        n_words.append(np.diff(starts))
+        p = np.maximum(pair_n[found.pair[here]] - 1, 0) / total + (1 - kept[before] / total) * p
         totals.append(np.diff(np.concatenate(([0.0], np.cumsum(np.log(p))))[starts]))
-    return np.concatenate(n_words), np.concatenate(totals)
+    return np.diff(found.starts), np.concatenate(totals)
 
 
 def score(docs: DataFrame, id_col: str, text_col: str, model: PseudoLikelihood) -> DataFrame:
@@ -367,12 +387,12 @@ def score(docs: DataFrame, id_col: str, text_col: str, model: PseudoLikelihood)
     parts = docs.select(part.alias("part"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartition("part")
 
     def ask(rows: pa.Table) -> pa.Table:
-        pairs = text_pairs(pa.chunked_array(rows["text"]).combine_chunks(), rows["part"][0].as_py(), buckets)
-        return pa.Table.from_batches([pairs]).drop_columns(["n"])
+        pairs = text_pairs(pa.chunked_array(rows["text"]).combine_chunks())
+        return pa.Table.from_batches([in_ranges(pairs, rows["part"][0].as_py(), buckets)]).drop_columns(["n"])
 
     def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
         texts = pa.chunked_array(rows["text"]).combine_chunks()
-        n_words, total = log_likelihoods(texts, named_counts(texts, answers), own)
+        n_words, total = log_likelihoods(texts, answers, own)
         return pa.table({"id": rows["id"], "n_words": n_words, "log_likelihood": total})
 
     asked = parts.groupBy("part").applyInArrow(ask, PAIRS.removesuffix(", n binary"))

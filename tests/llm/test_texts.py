@@ -95,6 +95,20 @@ def test_likelihood_equals_a_loop_and_prefers_order(spark):
     assert scored[0].log_likelihood == pytest.approx(total)
 
 
+def test_word_pairs_are_sent_once_and_in_few_bytes():
+    rnd = random.Random(6)
+    texts = [" ".join(rnd.choices([f"w{i}" for i in range(300)], k=200)) for _ in range(100)] + [None, ""]
+    pairs = Counter(pair for text in texts if text for pair in zip(["", *text.split()], [*text.split(), ""]))
+    rows = lm_scoring.in_ranges(lm_scoring.text_pairs(pa.array(texts)), 7, 5)
+    assert rows.nbytes < 9 * len(pairs)
+    left, right, n = lm_scoring.numbers(rows["follows"]), lm_scoring.unpack(rows["right"]), lm_scoring.numbers(rows["n"])
+    left = np.repeat(lm_scoring.unpack(rows["words"]), left)
+    names = [f"w{i}" for i in range(300)]
+    name = dict(zip(lm_scoring.word_ids(pa.array(names))[0].tolist(), names)) | {lm_scoring.EDGE: ""}
+    sent = [((name[a], name[b]), c) for a, b, c in zip(left.tolist(), right.tolist(), n.tolist())]
+    assert len(sent) == len(pairs) and dict(sent) == pairs
+
+
 def test_likelihood_knows_rare_words_and_their_neighbours(spark):
     rnd = random.Random(5)
     # Made-up words for the test, which all have the same ending and occur equally often; each has one follower.
