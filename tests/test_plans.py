@@ -65,3 +65,15 @@ def test_readings_are_grouped_in_a_set_number_of_parts(spark, data_dir, name, me
     plan = physical_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert "REPARTITION_BY_NUM" in plan and plan.count("ENSURE_REQUIREMENTS") == merged
     assert "Aggregate" not in plan[plan.rindex("REPARTITION_BY_NUM") :]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "seasonal_forecast",
+    ],
+)
+def test_jobs_on_hourly_series_keep_the_parts_of_a_set_number(spark, data_dir, name, monkeypatch):
+    # The memory of a task then depends on spark.sql.shuffle.partitions, not on the number of cores.
+    monkeypatch.setattr(arima, "cut_lineage", lambda df: df)  # a plan doesn't show what was written before it
+    assert "REPARTITION_BY_NUM" in physical_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
