@@ -74,6 +74,7 @@ def test_readings_are_grouped_in_a_set_number_of_parts(spark, data_dir, name, me
         "regular_series",
         "row_count",
         "ar_residuals",
+        "ar_terms",
     ],
 )
 def test_jobs_on_hourly_series_keep_the_parts_of_a_set_number(spark, data_dir, name, monkeypatch):
