@@ -78,6 +78,7 @@ def test_readings_are_grouped_in_a_set_number_of_parts(spark, data_dir, name, me
         "arima_features",
         "attach_forecast",
         "calendar_features",
+        "chronological_split",
     ],
 )
 def test_jobs_on_hourly_series_keep_the_parts_of_a_set_number(spark, data_dir, name, monkeypatch):
