@@ -82,6 +82,7 @@ def test_readings_are_grouped_in_a_set_number_of_parts(spark, data_dir, name, me
         "city_hourly_totals",
         "difference",
         "fit_arima",
+        "fit_regression",
     ],
 )
 def test_jobs_on_hourly_series_keep_the_parts_of_a_set_number(spark, data_dir, name, monkeypatch):
