@@ -85,6 +85,7 @@ def test_readings_are_grouped_in_a_set_number_of_parts(spark, data_dir, name, me
         "fit_regression",
         "forecast",
         "forecast_intervals",
+        "request_coverage",
     ],
 )
 def test_jobs_on_hourly_series_keep_the_parts_of_a_set_number(spark, data_dir, name, monkeypatch):
