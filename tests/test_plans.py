@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast.operators import arima, series
-from hourcast.plans import jobs
+from hourcast.plans import jobs, pipelines
 from tests.helpers import by_key, hourly
 
 
@@ -92,3 +92,21 @@ def test_jobs_on_hourly_series_keep_the_parts_of_a_set_number(spark, data_dir, n
     # The memory of a task then depends on spark.sql.shuffle.partitions, not on the number of cores.
     monkeypatch.setattr(arima, "cut_lineage", lambda df: df)  # a plan doesn't show what was written before it
     assert "REPARTITION_BY_NUM" in physical_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+
+
+def test_many_batch_folders_are_listed_in_few_tasks(spark, scratch_dir):
+    # The lines are made up for the test.
+    line = F.format_string('{"ID": "%d", "DateTime": "2024-01-01 00:00:00", "Junction": 1, "Vehicles": 3}', "id")
+    spark.range(60).select(F.col("id").alias("batch"), line.alias("value")).write.partitionBy("batch").text(f"{scratch_dir}/batches")
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        pipelines.ingest_text_and_forecast(spark, f"{scratch_dir}/batches", f"{scratch_dir}/out")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 1 < max(stage.numTasks for stage in stages if stage) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(name) == before
+    assert spark.read.parquet(f"{scratch_dir}/out/accepted").count() == 60
