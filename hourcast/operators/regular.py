@@ -52,11 +52,12 @@ def _between(a: str, b: str) -> Column:
 
 def weekly_forecast(series: DataFrame, horizon: int = WEEK) -> DataFrame:
     """Forecasts of up to a week: what was a week earlier, plus the ARIMA(2,0,1) forecast of the change from week to week."""
-    hours = deal_out(cut_lineage(regular_series(series, limit=None)), KEY)
+    written = cut_lineage(regular_series(series, limit=None))
+    hours = deal_out(written, KEY)
     change = F.col("Vehicles") - F.lag("Vehicles", WEEK).over(by_time())
     changes = hours.select(KEY, "ts", change.alias("Vehicles")).filter(F.col("Vehicles").isNotNull())
     ahead = arima.forecast(arima.fit_forecasting_models(changes, [(2, 0, 1)]), horizon)
-    week_ago = hours.select(KEY, plus_hours("ts", WEEK).alias("ts"), "Vehicles")
+    week_ago = deal_out(written.select(KEY, plus_hours("ts", WEEK).alias("ts"), "Vehicles"), KEY, "ts")
     return ahead.join(week_ago, [KEY, "ts"]).select(KEY, "step", "ts", (F.col("forecast") + F.col("Vehicles")).alias("forecast"))
 
 
@@ -70,7 +71,7 @@ def seasonal_forecast(series: DataFrame) -> DataFrame:
 
     def error(forecasts: DataFrame, name: str) -> DataFrame:
         miss = F.abs(F.col("forecast") - F.col("Vehicles"))
-        return forecasts.join(series, [KEY, "ts"]).groupBy(KEY).agg(F.avg(miss).alias(name))
+        return forecasts.join(deal_out(series, KEY, "ts"), [KEY, "ts"]).groupBy(KEY).agg(F.avg(miss).alias(name))
 
     plain = arima.forecast(arima.fit_forecasting_models(earlier, [(2, 1, 1)]), WEEK)
     errors = error(weekly_forecast(earlier), "mae").join(error(plain, "mae_plain"), KEY, "full_outer")

@@ -1,5 +1,7 @@
 """Plan properties: keyed work stays keyed, Python runs only Arrow-batched, results ignore partitioning."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,12 @@ def test_jobs_on_hourly_series_keep_the_parts_of_a_set_number(spark, data_dir, n
     assert "REPARTITION_BY_NUM" in physical_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
 
 
+@pytest.mark.parametrize("name, keys, exchanges", [("seasonal_forecast", "Junction, ts", 4)])
+def test_steps_that_regroup_all_hours_keep_a_set_number_of_parts(spark, data_dir, name, keys, exchanges):
+    plan = re.sub(r"#\d+L?", "", physical_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")))
+    assert len(re.findall(rf"hashpartitioning\({keys}, \d+\), REPARTITION_BY_NUM", plan)) == exchanges
+
+
 def test_many_batch_folders_are_listed_in_few_tasks(spark, scratch_dir):
     # The lines are made up for the test.
     line = F.format_string('{"ID": "%d", "DateTime": "2024-01-01 00:00:00", "Junction": 1, "Vehicles": 3}', "id")
