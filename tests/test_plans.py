@@ -96,7 +96,7 @@ def test_jobs_on_hourly_series_keep_the_parts_of_a_set_number(spark, data_dir, n
     assert "REPARTITION_BY_NUM" in physical_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
 
 
-@pytest.mark.parametrize("name, keys, exchanges", [("seasonal_forecast", "Junction, ts", 4)])
+@pytest.mark.parametrize("name, keys, exchanges", [("seasonal_forecast", "Junction, ts", 4), ("city_hourly_totals", "city, ts", 1)])
 def test_steps_that_regroup_all_hours_keep_a_set_number_of_parts(spark, data_dir, name, keys, exchanges):
     plan = re.sub(r"#\d+L?", "", physical_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")))
     assert len(re.findall(rf"hashpartitioning\({keys}, \d+\), REPARTITION_BY_NUM", plan)) == exchanges
